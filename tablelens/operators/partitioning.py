@@ -25,3 +25,19 @@ def range_partitions(spark: SparkSession, requested: int | None = None) -> int:
 
 def session_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` and return the stored copy.
+
+    Used where a plan reads one physically partitioned table in two branches
+    (partition totals and the rows themselves) and derives values from the
+    physical partition: both branches must see exactly the same partitions,
+    which independent re-planning (each branch sampling its own range bounds)
+    would not guarantee. The copy lives in the session's checkpoint folder,
+    so it also survives the loss of the executors that computed it.
+    """
+    from tablelens.sources.writers import checkpoint_folder
+
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,7 +13,8 @@ The plan here is fully distributed:
    repeated values collapse before any shuffle;
 2. range-partition the distinct values on ``(key, value)``; Spark samples the
    split points, and a key holding a third of all rows is spread over many
-   partitions;
+   partitions. The partitioned table is checkpointed, so every later branch
+   sees the same partitions;
 3. total the counts per ``(key, partition)`` - at most one row per key and
    partition - and cumulate them in partition order to get each partition's
    rank range;
@@ -35,7 +36,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.partitioning import range_partitions
+from tablelens.operators.partitioning import materialize, range_partitions
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,9 @@ def keyed_quantiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    ranged = counted.repartitionByRange(nparts, *keys, value).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(
+        counted.repartitionByRange(nparts, *keys, value).withColumn("_part", F.spark_partition_id())
+    )
 
     parts = ranged.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_pcnt"))
     by_key = Window.partitionBy(*keys)

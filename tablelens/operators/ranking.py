@@ -7,7 +7,8 @@ are split across partitions), sorted inside each partition, and numbered by
 ``monotonically_increasing_id``, whose low 33 bits are the row's position
 inside its partition and whose high bits are the partition index. The rows per
 partition - one small row per partition - are cumulated into offsets and
-broadcast back, giving every row its exact global rank.
+broadcast back, giving every row its exact global rank. The numbered table is
+checkpointed so the offsets and the rows come from the same partitions.
 
 Tiles follow SQL ``ntile``: with ``n`` rows, ``q = n div k`` and
 ``r = n mod k``, the first ``r`` tiles hold ``q + 1`` rows and the rest ``q``.
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.partitioning import range_partitions
+from tablelens.operators.partitioning import materialize, range_partitions
 
 _LOCAL_BITS = 33
 
@@ -34,7 +35,7 @@ def global_rank(df: DataFrame, order_by: Sequence[Column | str], partitions: int
     spark = df.sparkSession
     nparts = range_partitions(spark, partitions)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    numbered = (
+    numbered = materialize(
         df.repartitionByRange(nparts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
