@@ -101,3 +101,27 @@ def run_monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_town_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return L.town_ranking(read_listing_tables(spark, folder), METRO_ID, TOWN_TYPE_ID, MIN_LISTINGS)
+
+
+def run_listing_joined_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the clean listing table, write it and return the written copy."""
+    from tablelens.sources.writers import output_folder, write_parquet
+
+    table = L.listing_joined_table(read_listing_tables(spark, folder))
+    return write_parquet(table, output_folder(spark, "listing_joined_table"))
+
+
+def run_listing_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tablelens.plans.reports import listing_quality_report
+
+    return listing_quality_report(read_listing_tables(spark, folder), METRO_ID)
+
+
+def run_listing_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tablelens.plans.reports import listing_market_report
+    from tablelens.sources.writers import output_folder
+
+    return listing_market_report(
+        spark, read_listing_tables(spark, folder), output_folder(spark, "listing_market_report"),
+        METRO_ID, TOWN_TYPE_ID, FIRST_YEAR, LAST_YEAR, MIN_LISTINGS,
+    )

@@ -234,3 +234,14 @@ SELECT CAST(i AS INTEGER) bin, lo + (i - 1) * wd lower, CASE WHEN i = 25 THEN hi
        CAST(coalesce(cnt, 0) AS BIGINT) count
 FROM w, range(1, 26) t(i) LEFT JOIN c ON c.bin = t.i
 """
+
+LISTING_JOINED_TABLE_SQL = """
+WITH pubs AS (SELECT DISTINCT * FROM advertisement)
+SELECT id, first_day_exposition, days_exposition, last_price, city_id, c.city, type_id, s.type,
+       total_area, rooms, balcony, ceiling_height, floor,
+       last_price / NULLIF(total_area, 0) AS price_per_meter,
+       days_exposition IS NOT NULL AS is_sold,
+       CASE WHEN days_exposition IS NOT NULL
+            THEN first_day_exposition + CAST(round_even(days_exposition, 0) AS INTEGER) END AS closing_date
+FROM pubs JOIN flats USING (id) LEFT JOIN city c USING (city_id) LEFT JOIN settlement_type s USING (type_id)
+"""

@@ -160,3 +160,28 @@ def run_venue_phik_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_venue_rating_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_rating_drivers(_venues(spark, folder))
+
+
+def run_venue_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the combined venue table, write it and return the written copy."""
+    from tablelens.sources.writers import output_folder, write_parquet
+
+    return write_parquet(_venues(spark, folder), output_folder(spark, "venue_table"))
+
+
+def load_venue_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a venue catalogue exported as CSV, with the declared ``rest_info`` schema."""
+    from tablelens.sources.readers import read_csv
+    from tablelens.sources.schemas import REST_INFO
+
+    return read_csv(spark, path, REST_INFO)
+
+
+def run_venue_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tablelens.plans.reports import venue_market_report
+    from tablelens.sources.writers import output_folder
+
+    return venue_market_report(
+        spark, read_venue_tables(spark, folder), output_folder(spark, "venue_market_report"),
+        PRICE_LEVELS, ALWAYS_OPEN, FOCUS_DISTRICT, GENERIC_NAME, TOP_K,
+    )

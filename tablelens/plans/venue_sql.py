@@ -305,3 +305,5 @@ SELECT var_a, var_b, CAST(coalesce(n, 0) AS BIGINT) n, CAST(coalesce(r, 0) AS IN
        CAST(coalesce(k, 0) AS INTEGER) k, CASE WHEN n > 0 THEN n * (s - 1) END chi2
 FROM pairs LEFT JOIN pp USING (var_a, var_b)
 """
+
+VENUE_TABLE_SQL = VENUES_CTE + "SELECT * FROM venues"

@@ -9,7 +9,7 @@ from tablelens.sources.readers import (
     read_table,
     read_venue_tables,
 )
-from tablelens.sources.writers import output_folder, write_parquet
+from tablelens.sources.writers import output_folder, write_csv, write_parquet
 
 __all__ = [
     "SCHEMAS",
@@ -20,5 +20,6 @@ __all__ = [
     "read_table",
     "read_venue_tables",
     "output_folder",
+    "write_csv",
     "write_parquet",
 ]

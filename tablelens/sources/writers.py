@@ -44,3 +44,22 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV that :func:`tablelens.sources.read_csv` reads back unchanged.
+
+    Header line, commas, fields quoted only when needed with quotes doubled
+    inside them, NULL as an empty unquoted field, and leading or trailing
+    spaces kept (Spark trims them on write unless told otherwise).
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
