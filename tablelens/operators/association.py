@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tablelens.operators.distributions import bin_index
+from tablelens.operators.parameters import literal, one_row
 
 GRID_LIMIT = 5.0
 
@@ -34,15 +35,18 @@ def equal_width_levels(df: DataFrame, column: str, bins: int) -> Column:
     """Level label of ``column`` on ``bins`` equal-width bins from its min to its max.
 
     The last bin is closed; a constant column has the single level ``'1'``.
-    Min and max come from a one-row scalar subquery over all non-null values.
+    Min and max are one global aggregate over all non-null values, fixed as
+    literals.
     """
-    stats = df.agg(F.min(F.col(column).cast("double")).alias("mn"), F.max(F.col(column).cast("double")).alias("mx"))
-    mn = stats.select("mn").scalar()
-    mx = stats.select("mx").scalar()
-    width = (mx - mn) / F.lit(float(bins))
     v = F.col(column).cast("double")
-    idx = F.when(mx == mn, F.lit(1)).otherwise(bin_index(v, mn, width, F.lit(bins)))
-    return F.when(v.isNotNull(), idx.cast("string"))
+    stats = one_row(df.agg(F.min(v).alias("mn"), F.max(v).alias("mx")))
+    if stats["mn"] is None:
+        return F.lit(None).cast("string")
+    if stats["mn"] == stats["mx"]:
+        return F.when(v.isNotNull(), F.lit("1"))
+    mn, mx = literal(stats["mn"]), literal(stats["mx"])
+    width = (mx - mn) / F.lit(float(bins))
+    return F.when(v.isNotNull(), bin_index(v, mn, width, F.lit(bins)).cast("string"))
 
 
 def variable_pairs(variables: Sequence[str]) -> list[tuple[str, str]]:

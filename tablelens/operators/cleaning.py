@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.parameters import literal, one_row
 from tablelens.operators.quantiles import quantile_row
 
 
@@ -48,19 +49,21 @@ def percentile_trim(df: DataFrame, rules: Sequence[TrimRule], limits: DataFrame
                     partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` passing every rule.
 
-    The one-row limits table enters the filter as scalar subqueries, which
-    Spark merges into a single subquery evaluated once before the scan of
-    ``df``; no join is needed.
+    The one-row limits table is computed first and its values enter the
+    filter as literals, so the comparisons are pushed into the Parquet scan
+    of ``df`` and no join is needed.
     """
     limits = limits if limits is not None else trim_limits(df, rules, partitions)
+    row = one_row(limits)
     conds: list[Column] = []
     for rule in rules:
         c = F.col(rule.column)
+        kind = df.schema[rule.column].dataType
         parts = []
         if rule.lower_p is not None:
-            parts.append(c > limits.select(limit_name(rule.column, rule.lower_p)).scalar())
+            parts.append(c > literal(row[limit_name(rule.column, rule.lower_p)], kind))
         if rule.upper_p is not None:
-            parts.append(c < limits.select(limit_name(rule.column, rule.upper_p)).scalar())
+            parts.append(c < literal(row[limit_name(rule.column, rule.upper_p)], kind))
         passed = F.coalesce(reduce(lambda a, b: a & b, parts), F.lit(False))
         conds.append(c.isNull() | passed if rule.keep_null else passed)
     return df.where(reduce(lambda a, b: a & b, conds)) if conds else df

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.operators.parameters import literal, one_row
 from tablelens.operators.quantiles import Quantile, quantile_row
 
 
@@ -29,6 +30,13 @@ def bin_index(v: Column, lo: Column, width: Column, bins: Column) -> Column:
     return (F.least(F.greatest(j, F.lit(0)), last) + 1).cast("int")
 
 
+def histogram_edges(lo: float | None, hi: float | None) -> tuple[float | None, float | None]:
+    """Histogram range from the data's min and max, widened by 0.5 each way when equal."""
+    if lo is not None and lo == hi:
+        return lo - 0.5, hi + 0.5
+    return lo, hi
+
+
 def equal_width_histogram(df: DataFrame, column: str, bins: int = 25) -> DataFrame:
     """Histogram of non-null ``column`` over ``bins`` equal-width bins.
 
@@ -37,19 +45,14 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 25) -> DataFra
     counts sum to the number of values. No rows when there are no values.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
-    edges = stats.select(
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    )
-    lo = edges.select("lo").scalar()
-    hi = edges.select("hi").scalar()
+    stats = one_row(values.agg(F.min("v").alias("mn"), F.max("v").alias("mx")))
+    lo_v, hi_v = histogram_edges(stats["mn"], stats["mx"])
+    lo, hi = literal(lo_v), literal(hi_v)
     width = (hi - lo) / F.lit(float(bins))
-    nbins = F.lit(bins)
-    counts = values.groupBy(bin_index(F.col("v"), lo, width, nbins).alias("bin")).agg(
+    counts = values.groupBy(bin_index(F.col("v"), lo, width, F.lit(bins)).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(lo.isNotNull())
+    grid = df.sparkSession.range(1, bins + 1 if lo_v is not None else 1).select(F.col("id").cast("int").alias("bin"))
     return (
         grid.join(counts, "bin", "left")
         .select(
@@ -70,10 +73,10 @@ def box_stats(df: DataFrame, column: str, whis: float = 1.5) -> DataFrame:
     NULLs and zero counts when there are no values.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    quarts = quantile_row(values, {"q1": ("v", 0.25, True), "median": ("v", 0.5, True), "q3": ("v", 0.75, True)})
-    q1 = quarts.select("q1").scalar()
-    med = quarts.select("median").scalar()
-    q3 = quarts.select("q3").scalar()
+    quarts = one_row(quantile_row(
+        values, {"q1": ("v", 0.25, True), "median": ("v", 0.5, True), "q3": ("v", 0.75, True)}
+    ))
+    q1, med, q3 = literal(quarts["q1"]), literal(quarts["median"]), literal(quarts["q3"])
     iqr = q3 - q1
     lo_fence = q1 - F.lit(whis) * iqr
     hi_fence = q3 + F.lit(whis) * iqr
@@ -97,7 +100,9 @@ def describe(df: DataFrame, column: str) -> DataFrame:
     One row; ``count`` is 0 and the rest NULL when there are no values.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    quarts = quantile_row(values, {"q25": ("v", 0.25, True), "q50": ("v", 0.5, True), "q75": ("v", 0.75, True)})
+    quarts = one_row(quantile_row(
+        values, {"q25": ("v", 0.25, True), "q50": ("v", 0.5, True), "q75": ("v", 0.75, True)}
+    ))
     return values.agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
@@ -109,11 +114,11 @@ def describe(df: DataFrame, column: str) -> DataFrame:
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        quarts.select("q25").scalar().alias("q25"),
-        quarts.select("q50").scalar().alias("q50"),
-        quarts.select("q75").scalar().alias("q75"),
+        literal(quarts["q25"]).alias("q25"),
+        literal(quarts["q50"]).alias("q50"),
+        literal(quarts["q75"]).alias("q75"),
         "max",
     )
 
 
-__all__ = ["Quantile", "bin_index", "box_stats", "describe", "equal_width_histogram"]
+__all__ = ["Quantile", "bin_index", "box_stats", "describe", "equal_width_histogram", "histogram_edges"]

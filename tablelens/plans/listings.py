@@ -33,6 +33,7 @@ from tablelens.operators.cleaning import (
     trim_limits,
 )
 from tablelens.operators.distributions import box_stats, equal_width_histogram
+from tablelens.operators.parameters import literal, one_row
 from tablelens.operators.quantiles import Quantile, column_quantiles, quantile_row
 from tablelens.operators.ranking import global_ntile
 from tablelens.sources.readers import ListingTables
@@ -122,12 +123,12 @@ def listings_by_type(flats: DataFrame, settlement_type: DataFrame) -> DataFrame:
 def listing_duration_stats(advertisement: DataFrame) -> DataFrame:
     """Min, max, rounded mean and discrete median of days listed, over closed listings."""
     closed = unique_publications(advertisement).where(F.col("days_exposition").isNotNull())
-    median = quantile_row(closed, {"med": ("days_exposition", 0.5, False)})
+    median = one_row(quantile_row(closed, {"med": ("days_exposition", 0.5, False)}))["med"]
     return closed.agg(
         F.min("days_exposition").alias("min_de"),
         F.max("days_exposition").alias("max_de"),
         round_half_up(F.avg("days_exposition"), 2).alias("avg_de"),
-    ).select("min_de", "max_de", "avg_de", median.select("med").scalar().alias("med_de"))
+    ).select("min_de", "max_de", "avg_de", literal(median).alias("med_de"))
 
 
 def listing_sold_share(advertisement: DataFrame) -> DataFrame:
@@ -148,12 +149,12 @@ def listing_metro_share(flats: DataFrame, metro_id: str) -> DataFrame:
 def listing_unit_price_stats(t: ListingTables) -> DataFrame:
     """Min, max, rounded mean and interpolated median of price per square metre."""
     ppm = listings(t).select(price_per_meter().alias("ppm")).where(F.col("ppm").isNotNull())
-    median = quantile_row(ppm, {"med": ("ppm", 0.5, True)})
+    median = one_row(quantile_row(ppm, {"med": ("ppm", 0.5, True)}))["med"]
     return ppm.agg(
         F.min("ppm").alias("min_ppm"),
         F.max("ppm").alias("max_ppm"),
         round_half_up(F.avg("ppm"), 2).alias("avg_ppm"),
-    ).select("min_ppm", "max_ppm", "avg_ppm", median.select("med").scalar().alias("med_ppm"))
+    ).select("min_ppm", "max_ppm", "avg_ppm", literal(median).alias("med_ppm"))
 
 
 def listing_feature_profile(flats: DataFrame, features: Sequence[str] = PROFILED_FEATURES) -> DataFrame:

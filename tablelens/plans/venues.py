@@ -21,6 +21,7 @@ from tablelens.operators.association import (
     phik_matrix,
 )
 from tablelens.operators.distributions import bin_index, box_stats, describe, equal_width_histogram
+from tablelens.operators.parameters import literal, one_row
 from tablelens.operators.profiling import (
     distinct_values,
     downcast_plan,
@@ -267,42 +268,51 @@ def rated_price_levels(t: VenueTables, price_levels: Sequence[str]) -> DataFrame
     )
 
 
-def auto_bin_edges(values: DataFrame, column: str) -> DataFrame:
-    """One row: lo, width, bins and hi of automatic equal-width bins over all values.
+def auto_bin_edges(values: DataFrame, column: str):
+    """Automatic equal-width bins over all values: a Row (lo, width, bins, hi, mn, mx) or None.
 
     The width is the smaller of the Freedman-Diaconis width
     ``2 * IQR * n^(-1/3)`` and the Sturges width ``range / (log2(n) + 1)``,
     or Sturges alone when the IQR is 0; ``bins = ceil(range / width)``. A
-    constant column gets one bin from min - 0.5 to max + 0.5.
+    constant column gets one bin from min - 0.5 to max + 0.5. Computed on
+    Spark as one global aggregate and fixed as literals for the counting pass.
     """
-    quarts = quantile_row(values, {"q1": (column, 0.25, True), "q3": (column, 0.75, True)})
+    quarts = one_row(quantile_row(values, {"q1": (column, 0.25, True), "q3": (column, 0.75, True)}))
+    iqr = literal(quarts["q3"]) - literal(quarts["q1"])
     stats = values.agg(
         F.count(column).alias("n"), F.min(column).alias("mn"), F.max(column).alias("mx")
     ).where(F.col("n") > 0)
-    iqr = quarts.select("q3").scalar() - quarts.select("q1").scalar()
     rng = F.col("mx") - F.col("mn")
     fd = 2.0 * iqr * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
     sturges = rng / (F.log2(F.col("n").cast("double")) + 1.0)
     width = F.when(iqr > 0, F.least(fd, sturges)).otherwise(sturges)
     constant = rng == 0
-    return stats.select(
+    return one_row(stats.select(
         F.when(constant, F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(constant, F.lit(1.0)).otherwise(width).alias("width"),
         F.when(constant, F.lit(1)).otherwise(F.greatest(F.ceil(rng / width), F.lit(1))).cast("int").alias("bins"),
         F.when(constant, F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    )
+        "mn", "mx",
+    ))
 
 
 def venue_rating_histogram_by_price(t: VenueTables, price_levels: Sequence[str]) -> DataFrame:
     """Rating counts per price level on automatically sized bins shared by all levels."""
     values = rated_price_levels(t, price_levels)
     edges = auto_bin_edges(values, "rating")
-    lo, width = edges.select("lo").scalar(), edges.select("width").scalar()
-    bins, hi = edges.select("bins").scalar(), edges.select("hi").scalar()
-    counts = values.groupBy("price", bin_index(F.col("rating"), lo, width, bins).alias("bin")).agg(
+    if edges is None:
+        return values.select(
+            "price", F.lit(1).alias("bin"), literal(None).alias("lower"), literal(None).alias("upper"),
+            F.lit(0).cast("long").alias("count"),
+        ).where(F.lit(False))
+    lo, width, hi = literal(edges["lo"]), literal(edges["width"]), literal(edges["hi"])
+    bins = edges["bins"]
+    counts = values.groupBy("price", bin_index(F.col("rating"), lo, width, F.lit(bins)).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    grid = values.select("price").distinct().select("price", F.explode(F.sequence(F.lit(1), bins)).alias("bin"))
+    grid = values.select("price").distinct().select(
+        "price", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
+    )
     return (
         grid.join(counts, ["price", "bin"], "left")
         .select(
@@ -325,9 +335,12 @@ def venue_rating_density_by_price(t: VenueTables, price_levels: Sequence[str], p
     """
     values = rated_price_levels(t, price_levels)
     edges = auto_bin_edges(values, "rating")
-    width = edges.select("width").scalar()
-    overall = values.agg(F.min("rating").alias("mn"), F.max("rating").alias("mx"))
-    mn, mx = overall.select("mn").scalar(), overall.select("mx").scalar()
+    if edges is None:
+        return values.select(
+            "price", F.lit(0).alias("point"), literal(None).alias("x"), literal(None).alias("density"),
+            literal(None).alias("scaled"),
+        ).where(F.lit(False))
+    width, mn, mx = literal(edges["width"]), literal(edges["mn"]), literal(edges["mx"])
     levels = (
         values.groupBy("price")
         .agg(F.count(F.lit(1)).alias("n_g"), F.stddev_samp("rating").alias("s_g"))
