@@ -27,17 +27,34 @@ def session_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df`` and return the stored copy.
+# Largest number of rows one task may rank on its own (one sort, spillable).
+# Beyond it, ranking switches to range partitions computed in parallel. The
+# session setting ``tablelens.singleTaskRows`` overrides it.
+SINGLE_TASK_ROWS = 2_000_000
+SINGLE_TASK_ROWS_SETTING = "tablelens.singleTaskRows"
+
+
+def single_task_limit(spark: SparkSession, requested: int | None = None) -> int:
+    """Row budget for ranking in one task: ``requested``, the session setting, or the default."""
+    if requested is not None:
+        return int(requested)
+    value = spark.conf.get(SINGLE_TASK_ROWS_SETTING, None)
+    return int(value) if value not in (None, "") else SINGLE_TASK_ROWS
+
+
+def materialize(df: DataFrame, name: str = "ranked") -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
     Used where a plan reads one physically partitioned table in two branches
     (partition totals and the rows themselves) and derives values from the
-    physical partition: both branches must see exactly the same partitions,
-    which independent re-planning (each branch sampling its own range bounds)
-    would not guarantee. The copy lives in the session's checkpoint folder,
-    so it also survives the loss of the executors that computed it.
+    physical partition: both branches must see exactly the same rows per
+    partition, which independent re-planning (each branch sampling its own
+    range bounds) would not guarantee. The partition-derived columns are
+    stored, so the copy is self-describing, costs one write, and survives the
+    loss of the executors that computed it.
     """
-    from tablelens.sources.writers import checkpoint_folder
+    from tablelens.sources.writers import output_folder
 
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = output_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -7,14 +7,16 @@ square metre over billions of listings, and an exact answer is required: the
 outlier filter compares strictly against these limits, so a limit off by one
 rank removes every flat sharing that value.
 
-The plan here is fully distributed:
+When the distinct values are few enough for one task (the common case for
+measured quantities with limited precision) they are ranked per key by a
+single window. Otherwise the plan is fully distributed:
 
 1. count rows per ``(key, value)`` with a map-side partial aggregate, so
    repeated values collapse before any shuffle;
 2. range-partition the distinct values on ``(key, value)``; Spark samples the
    split points, and a key holding a third of all rows is spread over many
-   partitions. The partitioned table is checkpointed, so every later branch
-   sees the same partitions;
+   partitions. The partitioned table is written to the checkpoint folder, so
+   every later branch sees the same partitions;
 3. total the counts per ``(key, partition)`` - at most one row per key and
    partition - and cumulate them in partition order to get each partition's
    rank range;
@@ -36,7 +38,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.partitioning import materialize, range_partitions
+from tablelens.operators.partitioning import materialize, range_partitions, single_task_limit
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,7 @@ def keyed_quantiles(
     value: str,
     wanted: Sequence[Quantile],
     partitions: int | None = None,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` for every combination of ``keys``.
 
@@ -86,36 +89,69 @@ def keyed_quantiles(
     the keys, ``n`` (the count of non-null values) and one double column per
     ``wanted`` quantile. With no keys the result has one row, or none when
     there is no value at all.
+
+    The distinct ``(key, value)`` pairs are counted first. When there are at
+    most ``single_task_rows`` of them, each key's distinct values are ranked
+    by one window task; otherwise the range-partitioned plan spreads every
+    key over many tasks.
     """
     keys = list(keys)
-    if not keys:
+    drop_keys = not keys
+    if drop_keys:
         values = values.withColumn("_all", F.lit(0))
         keys = ["_all"]
-        drop_keys = True
-    else:
-        drop_keys = False
-    v = F.col(value)
-    spark = values.sparkSession
-    nparts = range_partitions(spark, partitions)
-
     counted = (
-        values.select(*keys, v.cast("double").alias(value))
+        values.select(*keys, F.col(value).cast("double").alias(value))
         .where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    ranged = materialize(
-        counted.repartitionByRange(nparts, *keys, value).withColumn("_part", F.spark_partition_id())
+    if counted.count() <= single_task_limit(values.sparkSession, single_task_rows):
+        picked, totals = _pick_in_one_task(counted, keys, value, wanted)
+    else:
+        picked, totals = _pick_in_ranges(counted, keys, value, wanted, partitions)
+    result = _assemble(picked, totals, keys, wanted)
+    return result.drop("_all") if drop_keys else result
+
+
+def _wanted_ranks(totals: DataFrame, keys: list[str], wanted: Sequence[Quantile]) -> DataFrame:
+    return totals.select(*keys, "_n", F.inline(_rank_slots(wanted)))
+
+
+def _pick_in_one_task(counted: DataFrame, keys: list[str], value: str, wanted: Sequence[Quantile]):
+    """Running counts per key in value order; the distinct pairs are few enough."""
+    by_key = Window.partitionBy(*keys)
+    cum = counted.select(
+        *keys, value, "_cnt",
+        F.sum("_cnt").over(by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_cnt").over(by_key).alias("_n"),
     )
+    totals = cum.select(*keys, "_n").distinct()
+    ranks = _wanted_ranks(totals, keys, wanted).drop("_n")
+    picked = (
+        cum.join(ranks, keys)
+        .where((F.col("rank") > F.col("_cum") - F.col("_cnt")) & (F.col("rank") <= F.col("_cum")))
+        .select(*keys, "slot", "side", F.col(value).alias("_v"))
+    )
+    return picked, totals
 
+
+def _pick_in_ranges(counted: DataFrame, keys: list[str], value: str, wanted: Sequence[Quantile],
+                    partitions: int | None):
+    """Range-partitioned ranking for many distinct values (see the module notes)."""
+    spark = counted.sparkSession
+    nparts = range_partitions(spark, partitions)
+    ranged = materialize(
+        counted.repartitionByRange(nparts, *keys, value).withColumn("_part", F.spark_partition_id()),
+        "quantile-ranges",
+    )
     parts = ranged.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_pcnt"))
     by_key = Window.partitionBy(*keys)
     parts = parts.withColumn(
         "_end", F.sum("_pcnt").over(by_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0))
     )
     totals = parts.groupBy(*keys).agg(F.sum("_pcnt").alias("_n"))
-
-    ranks = totals.select(*keys, "_n", F.inline(_rank_slots(wanted)))
+    ranks = _wanted_ranks(totals, keys, wanted)
     located = (
         ranks.join(parts, keys)
         .where((F.col("rank") > F.col("_end") - F.col("_pcnt")) & (F.col("rank") <= F.col("_end")))
@@ -133,17 +169,18 @@ def keyed_quantiles(
         .where((F.col("_local") > F.col("_cum") - F.col("_cnt")) & (F.col("_local") <= F.col("_cum")))
         .select(*keys, "slot", "side", F.col(value).alias("_v"))
     )
+    return picked, totals
+
 
+def _assemble(picked: DataFrame, totals: DataFrame, keys: list[str], wanted: Sequence[Quantile]) -> DataFrame:
     aggs = []
     for i, q in enumerate(wanted):
         lo = F.max(F.when((F.col("slot") == i) & (F.col("side") == 0), F.col("_v")))
+        aggs.append(lo.alias(f"_lo{i}"))
         if q.interpolate:
             hi = F.max(F.when((F.col("slot") == i) & (F.col("side") == 1), F.col("_v")))
-            aggs += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-        else:
-            aggs.append(lo.alias(f"_lo{i}"))
+            aggs.append(hi.alias(f"_hi{i}"))
     gathered = picked.groupBy(*keys).agg(*aggs)
-
     outs = []
     for i, q in enumerate(wanted):
         lo = F.col(f"_lo{i}")
@@ -154,10 +191,7 @@ def keyed_quantiles(
             outs.append(F.when(hi == lo, lo).otherwise(lo + (hi - lo) * frac).alias(q.name))
         else:
             outs.append(lo.alias(q.name))
-    result = totals.join(gathered, keys, "left").select(*keys, F.col("_n").alias("n"), *outs)
-    if drop_keys:
-        result = result.drop("_all")
-    return result
+    return totals.join(gathered, keys, "left").select(*keys, F.col("_n").alias("n"), *outs)
 
 
 def column_quantiles(
@@ -165,6 +199,7 @@ def column_quantiles(
     columns: Sequence[str],
     wanted: Sequence[Quantile],
     partitions: int | None = None,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of several columns in one pass.
 
@@ -180,13 +215,14 @@ def column_quantiles(
             ])
         )
     )
-    return keyed_quantiles(long, ["column_name"], "value", wanted, partitions)
+    return keyed_quantiles(long, ["column_name"], "value", wanted, partitions, single_task_rows)
 
 
 def quantile_row(
     df: DataFrame,
     spec: dict[str, tuple[str, float, bool]],
     partitions: int | None = None,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """One-row table of named quantiles: ``{out: (column, p, interpolate)}``.
 
@@ -196,7 +232,7 @@ def quantile_row(
     wanted = []
     for out, (_, p, interp) in spec.items():
         wanted.append(Quantile(f"_q_{out}", p, interp))
-    per_column = column_quantiles(df, columns, wanted, partitions)
+    per_column = column_quantiles(df, columns, wanted, partitions, single_task_rows)
     aggs = [
         F.max(F.when(F.col("column_name") == c, F.col(f"_q_{out}"))).alias(out)
         for out, (c, _, _) in spec.items()

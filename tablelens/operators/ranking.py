@@ -8,7 +8,9 @@ are split across partitions), sorted inside each partition, and numbered by
 inside its partition and whose high bits are the partition index. The rows per
 partition - one small row per partition - are cumulated into offsets and
 broadcast back, giving every row its exact global rank. The numbered table is
-checkpointed so the offsets and the rows come from the same partitions.
+written once to the checkpoint folder so the offsets and the rows come from
+the same partitions. Inputs of at most ``tablelens.singleTaskRows`` (default 2,000,000) rows, checked by
+a count, are simply numbered by one window task.
 
 Tiles follow SQL ``ntile``: with ``n`` rows, ``q = n div k`` and
 ``r = n mod k``, the first ``r`` tiles hold ``q + 1`` rows and the rest ``q``.
@@ -21,26 +23,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.partitioning import materialize, range_partitions
+from tablelens.operators.partitioning import materialize, range_partitions, single_task_limit
 
 _LOCAL_BITS = 33
 
 
-def global_rank(df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None,
+                single_task_rows: int | None = None) -> DataFrame:
     """Add ``row_index`` (0-based global position) and ``row_count`` (n).
 
     ``order_by`` must identify rows uniquely (end it with a key), otherwise
-    rows with equal keys are numbered in an arbitrary order.
+    rows with equal keys are numbered in an arbitrary order. Up to
+    ``single_task_rows`` rows are numbered by one window task; more rows go
+    through range partitions numbered in parallel.
     """
-    spark = df.sparkSession
-    nparts = range_partitions(spark, partitions)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    total = df.count()
+    if total <= single_task_limit(df.sparkSession, single_task_rows):
+        return df.select(
+            "*",
+            (F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("row_index"),
+            F.lit(total).cast("long").alias("row_count"),
+        )
+    nparts = range_partitions(df.sparkSession, partitions)
     numbered = materialize(
         df.repartitionByRange(nparts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
-        .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))),
+        "ranked-rows",
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_pcnt"))
     # One row per range partition: bounded by the partition count, so this
@@ -77,9 +89,10 @@ def global_ntile(
     tiles: int,
     output: str = "tile",
     partitions: int | None = None,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Assign every row to one of ``tiles`` equal-count ordered buckets."""
-    ranked = global_rank(df, order_by, partitions)
+    ranked = global_rank(df, order_by, partitions, single_task_rows)
     return ranked.withColumn(output, tile_of(F.col("row_index"), F.col("row_count"), tiles)).drop(
         "row_index", "row_count"
     )
