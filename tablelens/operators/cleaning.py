@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelens.operators.parameters import literal, one_row
@@ -45,16 +45,18 @@ def limit_name(column: str, p: float) -> str:
     return f"{column}_p{round(p * 100):d}"
 
 
-def percentile_trim(df: DataFrame, rules: Sequence[TrimRule], limits: DataFrame | None = None,
+def percentile_trim(df: DataFrame, rules: Sequence[TrimRule], limits: DataFrame | Row | None = None,
                     partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` passing every rule.
 
-    The one-row limits table is computed first and its values enter the
-    filter as literals, so the comparisons are pushed into the Parquet scan
-    of ``df`` and no join is needed.
+    The one-row limits table is computed first (or passed in, as a table or
+    an already collected row, when several reports share it) and its values
+    enter the filter as literals, so the comparisons are pushed into the
+    Parquet scan of ``df`` and no join is needed.
     """
-    limits = limits if limits is not None else trim_limits(df, rules, partitions)
-    row = one_row(limits)
+    if limits is None:
+        limits = trim_limits(df, rules, partitions)
+    row = limits if isinstance(limits, Row) else one_row(limits)
     conds: list[Column] = []
     for rule in rules:
         c = F.col(rule.column)

@@ -82,9 +82,14 @@ def outlier_limits(flats: DataFrame) -> DataFrame:
     )
 
 
-def trimmed_flats(flats: DataFrame, rules: Sequence[TrimRule] = LISTING_TRIM_RULES) -> DataFrame:
-    """Flats passing the outlier filter, limits computed on all ``flats``."""
-    return percentile_trim(flats, rules)
+def listing_trim_limits(flats: DataFrame, rules: Sequence[TrimRule] = LISTING_TRIM_RULES):
+    """The collected one-row limits, for reports that share one trimming."""
+    return one_row(trim_limits(flats, rules))
+
+
+def trimmed_flats(flats: DataFrame, rules: Sequence[TrimRule] = LISTING_TRIM_RULES, limits=None) -> DataFrame:
+    """Flats passing the outlier filter, limits computed on all ``flats`` unless given."""
+    return percentile_trim(flats, rules, limits)
 
 
 def town_localities(flats: DataFrame, town_type_id: str) -> DataFrame:
@@ -92,8 +97,8 @@ def town_localities(flats: DataFrame, town_type_id: str) -> DataFrame:
     return entities_with(flats, "city_id", "type_id", town_type_id)
 
 
-def trimmed_listings(t: ListingTables, rules: Sequence[TrimRule] = LISTING_TRIM_RULES) -> DataFrame:
-    return listings(t, trimmed_flats(t.flats, rules))
+def trimmed_listings(t: ListingTables, rules: Sequence[TrimRule] = LISTING_TRIM_RULES, limits=None) -> DataFrame:
+    return listings(t, trimmed_flats(t.flats, rules, limits))
 
 
 def price_per_meter() -> "F.Column":
@@ -303,14 +308,14 @@ def sale_speed_tiles(t: ListingTables, tiles: int = 3) -> DataFrame:
     )
 
 
-def sale_speed_segments(t: ListingTables, metro_id: str, town_type_id: str) -> DataFrame:
+def sale_speed_segments(t: ListingTables, metro_id: str, town_type_id: str, limits=None) -> DataFrame:
     """Fast, medium and slow sellers in the main city and in other towns.
 
     Tiles are cut over all trimmed sold listings first, then listings outside
     town localities are dropped, so tile boundaries do not depend on the town
     filter.
     """
-    sold = trimmed_listings(t).where(F.col("days_exposition").isNotNull())
+    sold = trimmed_listings(t, limits=limits).where(F.col("days_exposition").isNotNull())
     tiled = global_ntile(sold, ["days_exposition", "id"], 3)
     towns = town_localities(t.flats, town_type_id)
     region = F.when(F.col("city_id") == F.lit(metro_id), F.lit("main city")).otherwise(F.lit("other towns"))
@@ -332,7 +337,8 @@ def sale_speed_segments(t: ListingTables, metro_id: str, town_type_id: str) -> D
     )
 
 
-def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, last_year: int) -> DataFrame:
+def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, last_year: int,
+                        limits=None) -> DataFrame:
     """Per calendar month: town listings published, and sold with mean area and unit price.
 
     ``published`` counts base listings whose own type is the town type, by
@@ -345,7 +351,7 @@ def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, la
     start = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
     stop = F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1))
     base = (
-        trimmed_listings(t)
+        trimmed_listings(t, limits=limits)
         .where((F.col("first_day_exposition") >= start) & (F.col("first_day_exposition") < stop))
         .join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
     )
@@ -386,7 +392,8 @@ def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, la
     )
 
 
-def town_ranking(t: ListingTables, metro_id: str, town_type_id: str, min_listings: int = 100) -> DataFrame:
+def town_ranking(t: ListingTables, metro_id: str, town_type_id: str, min_listings: int = 100,
+                 limits=None) -> DataFrame:
     """Towns outside the main city ranked by listing activity.
 
     Towns are grouped by name as stored, so namesakes merge; a town needs more
@@ -402,7 +409,7 @@ def town_ranking(t: ListingTables, metro_id: str, town_type_id: str, min_listing
     )
     sold = F.col("days_exposition").isNotNull()
     base = (
-        trimmed_listings(t)
+        trimmed_listings(t, limits=limits)
         .where(F.col("city_id") != F.lit(metro_id))
         .join(towns, "city_id", "left_semi")
         .join(t.city, "city_id")

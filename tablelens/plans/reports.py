@@ -63,11 +63,15 @@ def write_reports(spark: SparkSession, reports: Sequence[tuple[str, DataFrame]],
 
 def listing_market_report(spark: SparkSession, t: ListingTables, folder: str, metro_id: str,
                           town_type_id: str, first_year: int, last_year: int, min_listings: int) -> DataFrame:
-    """Sale speed segments, monthly seasonality and town ranking, written under ``folder``."""
+    """Sale speed segments, monthly seasonality and town ranking, written under ``folder``.
+
+    The outlier limits are computed once and shared by the three reports.
+    """
+    limits = L.listing_trim_limits(t.flats)
     return write_reports(spark, [
-        ("sale_speed_segments", L.sale_speed_segments(t, metro_id, town_type_id)),
-        ("monthly_seasonality", L.monthly_seasonality(t, town_type_id, first_year, last_year)),
-        ("town_ranking", L.town_ranking(t, metro_id, town_type_id, min_listings)),
+        ("sale_speed_segments", L.sale_speed_segments(t, metro_id, town_type_id, limits)),
+        ("monthly_seasonality", L.monthly_seasonality(t, town_type_id, first_year, last_year, limits)),
+        ("town_ranking", L.town_ranking(t, metro_id, town_type_id, min_listings, limits)),
     ], folder)
 
 
