@@ -400,18 +400,13 @@ def town_ranking(t: ListingTables, metro_id: str, town_type_id: str, min_listing
     than ``min_listings`` listings and at least one sale. No rows when the
     town type is not a known settlement type.
     """
-    known_town = t.settlement_type.where(F.col("type_id") == F.lit(town_type_id)).select("type_id")
-    towns = (
-        town_localities(t.flats, town_type_id)
-        .withColumn("type_id", F.lit(town_type_id))
-        .join(known_town, "type_id", "left_semi")
-        .select("city_id")
-    )
+    # Whether the town type is a known settlement type: a one-row check.
+    known_town = t.settlement_type.where(F.col("type_id") == F.lit(town_type_id)).limit(1).count() > 0
     sold = F.col("days_exposition").isNotNull()
     base = (
         trimmed_listings(t, limits=limits)
-        .where(F.col("city_id") != F.lit(metro_id))
-        .join(towns, "city_id", "left_semi")
+        .where((F.col("city_id") != F.lit(metro_id)) & F.lit(known_town))
+        .join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
         .join(t.city, "city_id")
     )
     return (
