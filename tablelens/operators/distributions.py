@@ -1,8 +1,11 @@
 """Distributions behind the usual charts: histograms, box plots, summaries.
 
-Each returns the table a chart would draw, computed on Spark: bin edges and
-fences come from one-row aggregates that enter later steps as merged scalar
-subqueries, and counting is a grouped aggregate with a map-side combine.
+Each returns the table a chart would draw, computed on Spark. The input is
+first reduced to counts per distinct value (written once, see
+:func:`tablelens.operators.quantiles.value_counts`), so an expensive input
+such as a join is computed a single time. Bin edges, quartiles and fences are
+one-row aggregates of that table, fixed as literals for the counting pass,
+which is a grouped aggregate with a map-side combine.
 """
 
 from __future__ import annotations
@@ -10,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.parameters import literal, one_row
-from tablelens.operators.quantiles import Quantile, quantile_row
+from tablelens.operators.parameters import exactly_one_row, literal, one_row
+from tablelens.operators.quantiles import Quantile, counted_quantiles, keyed_summary, value_counts
 
 
 def bin_index(v: Column, lo: Column, width: Column, bins: Column) -> Column:
@@ -44,13 +47,13 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 25) -> DataFra
     when they are equal. Every bin is returned, empty ones with count 0;
     counts sum to the number of values. No rows when there are no values.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = one_row(values.agg(F.min("v").alias("mn"), F.max("v").alias("mx")))
+    counted, _ = value_counts(df, [], column)
+    stats = one_row(counted.agg(F.min(column).alias("mn"), F.max(column).alias("mx")))
     lo_v, hi_v = histogram_edges(stats["mn"], stats["mx"])
     lo, hi = literal(lo_v), literal(hi_v)
     width = (hi - lo) / F.lit(float(bins))
-    counts = values.groupBy(bin_index(F.col("v"), lo, width, F.lit(bins)).alias("bin")).agg(
-        F.count(F.lit(1)).alias("count")
+    counts = counted.groupBy(bin_index(F.col(column), lo, width, F.lit(bins)).alias("bin")).agg(
+        F.sum("_cnt").alias("count")
     )
     grid = df.sparkSession.range(1, bins + 1 if lo_v is not None else 1).select(F.col("id").cast("int").alias("bin"))
     return (
@@ -72,25 +75,26 @@ def box_stats(df: DataFrame, column: str, whis: float = 1.5) -> DataFrame:
     ``whis`` IQRs of the box; outliers are counted on each side. One row,
     NULLs and zero counts when there are no values.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    quarts = one_row(quantile_row(
-        values, {"q1": ("v", 0.25, True), "median": ("v", 0.5, True), "q3": ("v", 0.75, True)}
-    ))
+    counted, keys = value_counts(df, [], column)
+    quarts = one_row(exactly_one_row(counted_quantiles(
+        counted, keys, column,
+        [Quantile("q1", 0.25, True), Quantile("median", 0.5, True), Quantile("q3", 0.75, True)],
+    ).select("q1", "median", "q3")))
     q1, med, q3 = literal(quarts["q1"]), literal(quarts["median"]), literal(quarts["q3"])
     iqr = q3 - q1
     lo_fence = q1 - F.lit(whis) * iqr
     hi_fence = q3 + F.lit(whis) * iqr
-    v = F.col("v")
-    return values.agg(
+    v, c = F.col(column), F.col("_cnt")
+    return counted.agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
-        F.count_if(v < lo_fence).alias("outliers_low"),
-        F.count_if(v > hi_fence).alias("outliers_high"),
+        F.sum(F.when(v < lo_fence, c)).alias("outliers_low"),
+        F.sum(F.when(v > hi_fence, c)).alias("outliers_high"),
     ).select(
         q1.alias("q1"), med.alias("median"), q3.alias("q3"),
         "lower_whisker", "upper_whisker",
-        F.col("outliers_low").cast("long").alias("outliers_low"),
-        F.col("outliers_high").cast("long").alias("outliers_high"),
+        F.coalesce(F.col("outliers_low"), F.lit(0)).cast("long").alias("outliers_low"),
+        F.coalesce(F.col("outliers_high"), F.lit(0)).cast("long").alias("outliers_high"),
     )
 
 
@@ -99,25 +103,14 @@ def describe(df: DataFrame, column: str) -> DataFrame:
 
     One row; ``count`` is 0 and the rest NULL when there are no values.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    quarts = one_row(quantile_row(
-        values, {"q25": ("v", 0.25, True), "q50": ("v", 0.5, True), "q75": ("v", 0.75, True)}
-    ))
-    return values.agg(
-        F.count("v").alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    ).select(
-        F.col("count").cast("long").alias("count"),
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        literal(quarts["q25"]).alias("q25"),
-        literal(quarts["q50"]).alias("q50"),
-        literal(quarts["q75"]).alias("q75"),
-        "max",
+    summary = keyed_summary(
+        df, [], column,
+        [Quantile("q25", 0.25, True), Quantile("q50", 0.5, True), Quantile("q75", 0.75, True)],
+        with_std=True,
+    )
+    return exactly_one_row(summary.select("n", "mean", "std", "min", "q25", "q50", "q75", "max")).select(
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
+        "mean", "std", "min", "q25", "q50", "q75", "max",
     )
 
 

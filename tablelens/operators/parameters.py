@@ -26,3 +26,12 @@ def literal(value, kind: DataType | None = None) -> Column:
     """``value`` as a typed literal; None becomes a typed NULL."""
     kind = kind or DoubleType()
     return F.lit(value).cast(kind)
+
+
+def exactly_one_row(df: DataFrame) -> DataFrame:
+    """``df`` (at most one row) as exactly one row: its values, or NULLs when it is empty.
+
+    A global aggregate over at most one row, so column types are kept and no
+    data moves beyond that row.
+    """
+    return df.agg(*[F.max(c).alias(c) for c in df.columns])

@@ -8,8 +8,9 @@ outlier filter compares strictly against these limits, so a limit off by one
 rank removes every flat sharing that value.
 
 When the distinct values are few enough for one task (the common case for
-measured quantities with limited precision) they are ranked per key by a
-single window. Otherwise the plan is fully distributed:
+measured quantities with limited precision; at most 100,000 by default,
+checked by a count) they are ranked per key by a single window. Otherwise
+the plan is fully distributed:
 
 1. count rows per ``(key, value)`` with a map-side partial aggregate, so
    repeated values collapse before any shuffle;
@@ -27,6 +28,11 @@ single window. Otherwise the plan is fully distributed:
 Ranks use exact decimal arithmetic: a discrete percentile is the value at rank
 ``ceil(p*n)``; an interpolated one lies at zero-based position ``p*(n-1)``,
 linear between its neighbours (``lo + (hi - lo) * frac``).
+
+The ``(key, value, count)`` table of step 1 is written once to the checkpoint
+folder. Its size check, the ranking and the plain moments (count, min, max,
+mean, standard deviation, see :func:`keyed_summary`) all read that copy, so
+the input - often a join of two large tables - is computed exactly once.
 """
 
 from __future__ import annotations
@@ -38,7 +44,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.partitioning import materialize, range_partitions, single_task_limit
+from tablelens.operators.partitioning import (
+    SINGLE_TASK_VALUES,
+    materialize,
+    range_partitions,
+    single_task_limit,
+)
 
 
 @dataclass(frozen=True)
@@ -95,9 +106,21 @@ def keyed_quantiles(
     by one window task; otherwise the range-partitioned plan spreads every
     key over many tasks.
     """
+    counted, ckeys = value_counts(values, keys, value)
+    result = counted_quantiles(counted, ckeys, value, wanted, partitions, single_task_rows)
+    return result.drop("_all") if not keys else result
+
+
+def value_counts(values: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, list[str]]:
+    """Rows per distinct non-null ``(keys, value)``, written once; returns the table and its keys.
+
+    ``value`` is cast to double and the count is ``_cnt``. With no keys a
+    constant key ``_all`` stands in, so every later step is keyed. Repeated
+    values collapse map-side before the shuffle, and the written copy is what
+    every later pass reads.
+    """
     keys = list(keys)
-    drop_keys = not keys
-    if drop_keys:
+    if not keys:
         values = values.withColumn("_all", F.lit(0))
         keys = ["_all"]
     counted = (
@@ -106,12 +129,73 @@ def keyed_quantiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    if counted.count() <= single_task_limit(values.sparkSession, single_task_rows):
+    return materialize(counted, "value-counts"), keys
+
+
+def counted_quantiles(
+    counted: DataFrame,
+    keys: list[str],
+    value: str,
+    wanted: Sequence[Quantile],
+    partitions: int | None = None,
+    single_task_rows: int | None = None,
+) -> DataFrame:
+    """Exact quantiles per key from a :func:`value_counts` table."""
+    if counted.count() <= single_task_limit(counted.sparkSession, single_task_rows, SINGLE_TASK_VALUES):
         picked, totals = _pick_in_one_task(counted, keys, value, wanted)
     else:
         picked, totals = _pick_in_ranges(counted, keys, value, wanted, partitions)
-    result = _assemble(picked, totals, keys, wanted)
-    return result.drop("_all") if drop_keys else result
+    return _assemble(picked, totals, keys, wanted)
+
+
+def counted_moments(counted: DataFrame, keys: list[str], value: str, with_std: bool = False) -> DataFrame:
+    """Per key: ``n``, ``min``, ``max``, ``mean`` and optionally sample ``std``, from value counts.
+
+    The mean is the count-weighted sum over ``n``. The standard deviation
+    takes a second pass over the counts around that mean (``sum(c * (v -
+    mean)^2) / (n - 1)``), which avoids the cancellation of the one-pass
+    sum-of-squares form; it is NULL below two values.
+    """
+    v, c = F.col(value), F.col("_cnt")
+    moments = counted.groupBy(*keys).agg(
+        F.sum(c).alias("n"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        (F.sum(v * c) / F.sum(c)).alias("mean"),
+    )
+    if not with_std:
+        return moments
+    spread = (
+        counted.join(moments.select(*keys, "mean"), keys)
+        .groupBy(*keys)
+        .agg(F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
+    )
+    return moments.join(spread, keys).select(
+        *keys, "n", "min", "max", "mean",
+        F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"),
+    )
+
+
+def keyed_summary(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    wanted: Sequence[Quantile],
+    with_std: bool = False,
+    partitions: int | None = None,
+    single_task_rows: int | None = None,
+) -> DataFrame:
+    """Count, extremes, mean, optional std and exact quantiles of ``value`` per key, from one input pass.
+
+    One row per key combination with a non-null value (at most one row with
+    no keys): the keys, ``n``, ``min``, ``max``, ``mean``, ``std`` when asked
+    and one column per ``wanted`` quantile.
+    """
+    counted, ckeys = value_counts(values, keys, value)
+    quants = counted_quantiles(counted, ckeys, value, wanted, partitions, single_task_rows).drop("n")
+    moments = counted_moments(counted, ckeys, value, with_std)
+    result = moments.join(quants, ckeys)
+    return result.drop("_all") if not keys else result
 
 
 def _wanted_ranks(totals: DataFrame, keys: list[str], wanted: Sequence[Quantile]) -> DataFrame:
@@ -119,21 +203,27 @@ def _wanted_ranks(totals: DataFrame, keys: list[str], wanted: Sequence[Quantile]
 
 
 def _pick_in_one_task(counted: DataFrame, keys: list[str], value: str, wanted: Sequence[Quantile]):
-    """Running counts per key in value order; the distinct pairs are few enough."""
+    """Running counts per key in value order; the distinct pairs are few enough.
+
+    One window pass gives each distinct value its running count and the key's
+    total; the wanted ranks follow from the total on the same row, so the
+    values covering them are picked without a join.
+    """
     by_key = Window.partitionBy(*keys)
     cum = counted.select(
         *keys, value, "_cnt",
         F.sum("_cnt").over(by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
         F.sum("_cnt").over(by_key).alias("_n"),
     )
-    totals = cum.select(*keys, "_n").distinct()
-    ranks = _wanted_ranks(totals, keys, wanted).drop("_n")
+    covered = F.filter(
+        _rank_slots(wanted),
+        lambda r: (r["rank"] > F.col("_cum") - F.col("_cnt")) & (r["rank"] <= F.col("_cum")),
+    )
     picked = (
-        cum.join(ranks, keys)
-        .where((F.col("rank") > F.col("_cum") - F.col("_cnt")) & (F.col("rank") <= F.col("_cum")))
-        .select(*keys, "slot", "side", F.col(value).alias("_v"))
+        cum.select(*keys, "_n", F.col(value).alias("_v"), F.explode(covered).alias("_slot"))
+        .select(*keys, "_n", "_v", F.col("_slot.slot").alias("slot"), F.col("_slot.side").alias("side"))
     )
-    return picked, totals
+    return picked, None
 
 
 def _pick_in_ranges(counted: DataFrame, keys: list[str], value: str, wanted: Sequence[Quantile],
@@ -172,8 +262,9 @@ def _pick_in_ranges(counted: DataFrame, keys: list[str], value: str, wanted: Seq
     return picked, totals
 
 
-def _assemble(picked: DataFrame, totals: DataFrame, keys: list[str], wanted: Sequence[Quantile]) -> DataFrame:
-    aggs = []
+def _assemble(picked: DataFrame, totals: DataFrame | None, keys: list[str], wanted: Sequence[Quantile]) -> DataFrame:
+    """One row per key from the picked values; ``totals`` gives ``_n`` unless ``picked`` carries it."""
+    aggs = [] if totals is not None else [F.max("_n").alias("_n")]
     for i, q in enumerate(wanted):
         lo = F.max(F.when((F.col("slot") == i) & (F.col("side") == 0), F.col("_v")))
         aggs.append(lo.alias(f"_lo{i}"))
@@ -191,7 +282,8 @@ def _assemble(picked: DataFrame, totals: DataFrame, keys: list[str], wanted: Seq
             outs.append(F.when(hi == lo, lo).otherwise(lo + (hi - lo) * frac).alias(q.name))
         else:
             outs.append(lo.alias(q.name))
-    return totals.join(gathered, keys, "left").select(*keys, F.col("_n").alias("n"), *outs)
+    joined = gathered if totals is None else totals.join(gathered, keys, "left")
+    return joined.select(*keys, F.col("_n").alias("n"), *outs)
 
 
 def column_quantiles(

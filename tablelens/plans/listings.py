@@ -33,8 +33,8 @@ from tablelens.operators.cleaning import (
     trim_limits,
 )
 from tablelens.operators.distributions import box_stats, equal_width_histogram
-from tablelens.operators.parameters import literal, one_row
-from tablelens.operators.quantiles import Quantile, column_quantiles, quantile_row
+from tablelens.operators.parameters import exactly_one_row, one_row
+from tablelens.operators.quantiles import Quantile, keyed_summary
 from tablelens.operators.ranking import global_ntile
 from tablelens.sources.readers import ListingTables
 
@@ -128,12 +128,13 @@ def listings_by_type(flats: DataFrame, settlement_type: DataFrame) -> DataFrame:
 def listing_duration_stats(advertisement: DataFrame) -> DataFrame:
     """Min, max, rounded mean and discrete median of days listed, over closed listings."""
     closed = unique_publications(advertisement).where(F.col("days_exposition").isNotNull())
-    median = one_row(quantile_row(closed, {"med": ("days_exposition", 0.5, False)}))["med"]
-    return closed.agg(
-        F.min("days_exposition").alias("min_de"),
-        F.max("days_exposition").alias("max_de"),
-        round_half_up(F.avg("days_exposition"), 2).alias("avg_de"),
-    ).select("min_de", "max_de", "avg_de", literal(median).alias("med_de"))
+    summary = keyed_summary(closed, [], "days_exposition", [Quantile("med", 0.5, False)])
+    return exactly_one_row(summary.select(
+        F.col("min").alias("min_de"),
+        F.col("max").alias("max_de"),
+        round_half_up("mean", 2).alias("avg_de"),
+        F.col("med").alias("med_de"),
+    ))
 
 
 def listing_sold_share(advertisement: DataFrame) -> DataFrame:
@@ -154,39 +155,33 @@ def listing_metro_share(flats: DataFrame, metro_id: str) -> DataFrame:
 def listing_unit_price_stats(t: ListingTables) -> DataFrame:
     """Min, max, rounded mean and interpolated median of price per square metre."""
     ppm = listings(t).select(price_per_meter().alias("ppm")).where(F.col("ppm").isNotNull())
-    median = one_row(quantile_row(ppm, {"med": ("ppm", 0.5, True)}))["med"]
-    return ppm.agg(
-        F.min("ppm").alias("min_ppm"),
-        F.max("ppm").alias("max_ppm"),
-        round_half_up(F.avg("ppm"), 2).alias("avg_ppm"),
-    ).select("min_ppm", "max_ppm", "avg_ppm", literal(median).alias("med_ppm"))
+    summary = keyed_summary(ppm, [], "ppm", [Quantile("med", 0.5, True)])
+    return exactly_one_row(summary.select(
+        F.col("min").alias("min_ppm"),
+        F.col("max").alias("max_ppm"),
+        round_half_up("mean", 2).alias("avg_ppm"),
+        F.col("med").alias("med_ppm"),
+    ))
 
 
 def listing_feature_profile(flats: DataFrame, features: Sequence[str] = PROFILED_FEATURES) -> DataFrame:
     """One row per feature: min, max, rounded mean, interpolated median and p99.
 
-    All features are unpivoted once, so the extremes, means and quantiles of
-    every feature come from one scan instead of one scan per feature.
+    All features are unpivoted once and counted per (feature, value), so the
+    extremes, means and quantiles of every feature come from one scan of the
+    flats instead of one scan per feature and statistic.
     """
     long = flats.select(
         F.inline(F.array(*[
             F.struct(F.lit(c).alias("parameter"), F.col(c).cast("double").alias("value")) for c in features
         ]))
     )
-    simple = long.groupBy("parameter").agg(
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        round_half_up(F.avg("value"), 2).alias("avg"),
-    )
-    quants = column_quantiles(
-        flats, features, [Quantile("med", 0.5, True), Quantile("p99", 0.99, True)]
-    ).withColumnRenamed("column_name", "parameter")
+    summary = keyed_summary(long, ["parameter"], "value", [Quantile("med", 0.5, True), Quantile("p99", 0.99, True)])
     order = F.array_position(F.array(*[F.lit(c) for c in features]), F.col("parameter"))
     names = flats.sparkSession.createDataFrame([(c,) for c in features], "parameter string")
     return (
-        names.join(simple, "parameter", "left")
-        .join(quants.drop("n"), "parameter", "left")
-        .select("parameter", "min", "max", "avg", "med", "p99")
+        names.join(summary, "parameter", "left")
+        .select("parameter", "min", "max", round_half_up("mean", 2).alias("avg"), "med", "p99")
         .orderBy(order)
     )
 
@@ -308,14 +303,19 @@ def sale_speed_tiles(t: ListingTables, tiles: int = 3) -> DataFrame:
     )
 
 
-def sale_speed_segments(t: ListingTables, metro_id: str, town_type_id: str, limits=None) -> DataFrame:
+def sale_speed_segments(t: ListingTables, metro_id: str, town_type_id: str, limits=None,
+                        trimmed: DataFrame | None = None) -> DataFrame:
     """Fast, medium and slow sellers in the main city and in other towns.
 
     Tiles are cut over all trimmed sold listings first, then listings outside
     town localities are dropped, so tile boundaries do not depend on the town
-    filter.
+    filter. ``trimmed`` is a precomputed :func:`trimmed_listings` table that
+    several reports share.
     """
-    sold = trimmed_listings(t, limits=limits).where(F.col("days_exposition").isNotNull())
+    base = trimmed_listings(t, limits=limits) if trimmed is None else trimmed
+    sold = base.where(F.col("days_exposition").isNotNull()).select(
+        "id", "city_id", "days_exposition", "last_price", "total_area", "rooms", "balcony"
+    )
     tiled = global_ntile(sold, ["days_exposition", "id"], 3)
     towns = town_localities(t.flats, town_type_id)
     region = F.when(F.col("city_id") == F.lit(metro_id), F.lit("main city")).otherwise(F.lit("other towns"))
@@ -338,7 +338,7 @@ def sale_speed_segments(t: ListingTables, metro_id: str, town_type_id: str, limi
 
 
 def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, last_year: int,
-                        limits=None) -> DataFrame:
+                        limits=None, trimmed: DataFrame | None = None) -> DataFrame:
     """Per calendar month: town listings published, and sold with mean area and unit price.
 
     ``published`` counts base listings whose own type is the town type, by
@@ -351,7 +351,7 @@ def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, la
     start = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
     stop = F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1))
     base = (
-        trimmed_listings(t, limits=limits)
+        (trimmed_listings(t, limits=limits) if trimmed is None else trimmed)
         .where((F.col("first_day_exposition") >= start) & (F.col("first_day_exposition") < stop))
         .join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
     )
@@ -393,7 +393,7 @@ def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, la
 
 
 def town_ranking(t: ListingTables, metro_id: str, town_type_id: str, min_listings: int = 100,
-                 limits=None) -> DataFrame:
+                 limits=None, trimmed: DataFrame | None = None) -> DataFrame:
     """Towns outside the main city ranked by listing activity.
 
     Towns are grouped by name as stored, so namesakes merge; a town needs more
@@ -404,7 +404,7 @@ def town_ranking(t: ListingTables, metro_id: str, town_type_id: str, min_listing
     known_town = t.settlement_type.where(F.col("type_id") == F.lit(town_type_id)).limit(1).count() > 0
     sold = F.col("days_exposition").isNotNull()
     base = (
-        trimmed_listings(t, limits=limits)
+        (trimmed_listings(t, limits=limits) if trimmed is None else trimmed)
         .where((F.col("city_id") != F.lit(metro_id)) & F.lit(known_town))
         .join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
         .join(t.city, "city_id")

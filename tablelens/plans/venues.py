@@ -30,7 +30,7 @@ from tablelens.operators.profiling import (
     null_profile,
     schema_profile,
 )
-from tablelens.operators.quantiles import Quantile, keyed_quantiles, quantile_row
+from tablelens.operators.quantiles import Quantile, keyed_quantiles, keyed_summary
 from tablelens.operators.summaries import crosstab_fractions, flag_share, value_share
 from tablelens.sources.readers import VenueTables
 
@@ -277,11 +277,11 @@ def auto_bin_edges(values: DataFrame, column: str):
     constant column gets one bin from min - 0.5 to max + 0.5. Computed on
     Spark as one global aggregate and fixed as literals for the counting pass.
     """
-    quarts = one_row(quantile_row(values, {"q1": (column, 0.25, True), "q3": (column, 0.75, True)}))
-    iqr = literal(quarts["q3"]) - literal(quarts["q1"])
-    stats = values.agg(
-        F.count(column).alias("n"), F.min(column).alias("mn"), F.max(column).alias("mx")
-    ).where(F.col("n") > 0)
+    summary = keyed_summary(values, [], column, [Quantile("q1", 0.25, True), Quantile("q3", 0.75, True)])
+    stats = summary.select(
+        "n", F.col("min").alias("mn"), F.col("max").alias("mx"), (F.col("q3") - F.col("q1")).alias("iqr")
+    )
+    iqr = F.col("iqr")
     rng = F.col("mx") - F.col("mn")
     fd = 2.0 * iqr * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
     sturges = rng / (F.log2(F.col("n").cast("double")) + 1.0)
