@@ -9,8 +9,13 @@ inside its partition and whose high bits are the partition index. The rows per
 partition - one small row per partition - are cumulated into offsets and
 broadcast back, giving every row its exact global rank. The numbered table is
 written once to the checkpoint folder so the offsets and the rows come from
-the same partitions. Inputs of at most ``tablelens.singleTaskRows`` (default 2,000,000) rows, checked by
-a count, are simply numbered by one window task.
+the same partitions. Inputs of at most ``tablelens.singleTaskRows`` (default
+2,000,000) rows, checked by a count, are simply numbered by one window task.
+
+The input itself - typically a filtered join - is written once first, so the
+row count, the sampling of range bounds and the numbering all read that copy
+instead of recomputing the join three times. Select only the columns needed
+downstream before ranking; the copy holds exactly the given columns.
 
 Tiles follow SQL ``ntile``: with ``n`` rows, ``q = n div k`` and
 ``r = n mod k``, the first ``r`` tiles hold ``q + 1`` rows and the rest ``q``.
@@ -38,6 +43,7 @@ def global_rank(df: DataFrame, order_by: Sequence[Column | str], partitions: int
     through range partitions numbered in parallel.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    df = materialize(df, "rank-input")
     total = df.count()
     if total <= single_task_limit(df.sparkSession, single_task_rows):
         return df.select(
