@@ -4,6 +4,7 @@ from tablelens.functions.expressions import (
     add_days,
     contains_flag,
     level_order,
+    name_key,
     ordered_level,
     ratio,
     round_half_even,
@@ -14,6 +15,7 @@ __all__ = [
     "add_days",
     "contains_flag",
     "level_order",
+    "name_key",
     "ordered_level",
     "ratio",
     "round_half_even",

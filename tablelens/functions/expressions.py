@@ -62,3 +62,12 @@ def level_order(c: ColumnOrName, levels: Sequence[str]) -> Column:
 def ordered_level(c: ColumnOrName, levels: Sequence[str]) -> Column:
     """``c`` when it equals one of ``levels`` exactly, else NULL."""
     return F.when(_col(c).isin(list(levels)), _col(c))
+
+
+def name_key(c: ColumnOrName) -> Column:
+    """Spelling-insensitive key of a name: surrounding spaces cut, lower case, 'ё' written as 'е'.
+
+    Names that differ only in these ways (a trailing space, capitals, the
+    optional dots of 'ё') share one key.
+    """
+    return F.translate(F.lower(F.trim(_col(c))), "ё", "е")

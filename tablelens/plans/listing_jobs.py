@@ -103,6 +103,15 @@ def run_town_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return L.town_ranking(read_listing_tables(spark, folder), METRO_ID, TOWN_TYPE_ID, MIN_LISTINGS)
 
 
+def run_town_ranking_by_locality(spark: SparkSession, folder: str) -> DataFrame:
+    return L.town_ranking_by_locality(read_listing_tables(spark, folder), METRO_ID, TOWN_TYPE_ID, MIN_LISTINGS)
+
+
+def run_locality_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_listing_tables(spark, folder)
+    return L.locality_name_variants(t.flats, t.city)
+
+
 def run_listing_joined_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean listing table, write it and return the written copy."""
     from tablelens.sources.writers import output_folder, write_parquet

@@ -245,3 +245,33 @@ SELECT id, first_day_exposition, days_exposition, last_price, city_id, c.city, t
             THEN first_day_exposition + CAST(round_even(days_exposition, 0) AS INTEGER) END AS closing_date
 FROM pubs JOIN flats USING (id) LEFT JOIN city c USING (city_id) LEFT JOIN settlement_type s USING (type_id)
 """
+
+TOWN_RANKING_BY_LOCALITY_SQL = LISTING_CTES + """
+, base AS (SELECT l.* FROM tlst l
+           WHERE l.city_id <> 'R4WN' AND l.city_id IN (SELECT city_id FROM towns)
+             AND EXISTS (SELECT 1 FROM settlement_type WHERE type_id = 'G7QK')),
+g AS (SELECT city_id, count(*) advs_count,
+             count(*) FILTER (WHERE days_exposition IS NOT NULL) sold,
+             avg(days_exposition) FILTER (WHERE days_exposition IS NOT NULL) d,
+             avg(last_price / NULLIF(total_area, 0)) FILTER (WHERE days_exposition IS NOT NULL) ppm,
+             avg(total_area) FILTER (WHERE days_exposition IS NOT NULL) area
+      FROM base GROUP BY city_id)
+SELECT g.city_id, c.city, CAST(advs_count AS BIGINT) advs_count,
+       CAST(round(CAST(100.0 * sold / advs_count AS DECIMAL(38,9)), 2) AS DOUBLE) sales_share,
+       CAST(round(CAST(d AS DECIMAL(38,9)), 2) AS DOUBLE) days_exposition,
+       CAST(round(CAST(ppm AS DECIMAL(38,9)), 0) AS DOUBLE) price_per_meter,
+       CAST(round(CAST(area AS DECIMAL(38,9)), 2) AS DOUBLE) total_area
+FROM g JOIN city c ON c.city_id = g.city_id
+WHERE advs_count > 100 AND sold > 0
+"""
+
+LOCALITY_NAME_VARIANTS_SQL = """
+WITH per_code AS (SELECT city_id, count(*) listings FROM flats WHERE city_id IS NOT NULL GROUP BY city_id),
+named AS (SELECT c.city_id, c.city, replace(lower(trim(c.city)), 'ё', 'е') name_key, p.listings
+          FROM city c LEFT JOIN per_code p ON p.city_id = c.city_id
+          WHERE c.city IS NOT NULL)
+SELECT name_key, CAST(count(*) AS BIGINT) localities, CAST(count(DISTINCT city) AS BIGINT) spellings,
+       CAST(coalesce(sum(listings), 0) AS BIGINT) listings,
+       list_sort(list(DISTINCT city)) names, list_sort(list(city_id)) city_ids
+FROM named GROUP BY name_key HAVING count(*) > 1
+"""

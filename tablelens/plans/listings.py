@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions import add_days, ratio, round_half_up
+from tablelens.functions import add_days, name_key, ratio, round_half_up
 from tablelens.operators.cleaning import (
     TrimRule,
     attribute_conflicts,
@@ -429,3 +429,80 @@ def town_ranking(t: ListingTables, metro_id: str, town_type_id: str, min_listing
         )
         .orderBy(F.col("advs_count").desc(), "city")
     )
+
+
+def town_ranking_by_locality(t: ListingTables, metro_id: str, town_type_id: str, min_listings: int = 100,
+                             limits=None, trimmed: DataFrame | None = None) -> DataFrame:
+    """Towns outside the main city ranked by listing activity, one row per locality code.
+
+    The same figures as :func:`town_ranking`, but namesake towns (different
+    codes, one name) stay apart. Listings are aggregated per code first, so
+    the join to the locality names is on one small row per town.
+    """
+    known_town = t.settlement_type.where(F.col("type_id") == F.lit(town_type_id)).limit(1).count() > 0
+    sold = F.col("days_exposition").isNotNull()
+    per_code = (
+        (trimmed_listings(t, limits=limits) if trimmed is None else trimmed)
+        .where((F.col("city_id") != F.lit(metro_id)) & F.lit(known_town))
+        .join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
+        .groupBy("city_id")
+        .agg(
+            F.count(F.lit(1)).alias("advs_count"),
+            F.count_if(sold).alias("sold"),
+            F.avg(F.when(sold, F.col("days_exposition"))).alias("days"),
+            F.avg(F.when(sold, price_per_meter())).alias("ppm"),
+            F.avg(F.when(sold, F.col("total_area"))).alias("area"),
+        )
+        .where((F.col("advs_count") > min_listings) & (F.col("sold") > 0))
+    )
+    return (
+        per_code.join(t.city, "city_id")
+        .select(
+            "city_id", "city",
+            F.col("advs_count").cast("long"),
+            round_half_up(100.0 * F.col("sold") / F.col("advs_count"), 2).alias("sales_share"),
+            round_half_up("days", 2).alias("days_exposition"),
+            round_half_up("ppm", 0).alias("price_per_meter"),
+            round_half_up("area", 2).alias("total_area"),
+        )
+        .orderBy(F.col("advs_count").desc(), "city_id")
+    )
+
+
+def locality_name_variants(flats: DataFrame, city: DataFrame) -> DataFrame:
+    """Groups of localities whose names share one spelling-insensitive key.
+
+    A group lists the differing spellings, the locality codes and their
+    listings; only groups of more than one locality are returned - namesakes
+    (one spelling, several codes) and variants (a trailing space, capitals,
+    'е' for 'ё'). Ranking towns by name merges each such group. Flats are
+    counted per code first (a map-side combined aggregate), so only one row
+    per locality meets the small locality table.
+    """
+    per_code = flats.where(F.col("city_id").isNotNull()).groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("listings")
+    )
+    named = (
+        city.where(F.col("city").isNotNull())
+        .select("city_id", "city", name_key("city").alias("name_key"))
+        .join(per_code, "city_id", "left")
+    )
+    return (
+        named.groupBy("name_key")
+        .agg(
+            F.count(F.lit(1)).alias("localities"),
+            F.count_distinct("city").alias("spellings"),
+            F.coalesce(F.sum("listings"), F.lit(0)).alias("listings"),
+            F.sort_array(F.collect_set("city")).alias("names"),
+            F.sort_array(F.collect_list("city_id")).alias("city_ids"),
+        )
+        .where(F.col("localities") > 1)
+        .select(
+            "name_key",
+            F.col("localities").cast("long"),
+            F.col("spellings").cast("long"),
+            F.col("listings").cast("long"),
+            "names", "city_ids",
+        )
+        .orderBy(F.col("listings").desc(), "name_key")
+    )

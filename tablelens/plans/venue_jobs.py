@@ -158,6 +158,10 @@ def run_venue_phik_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_phik_matrix(_venues(spark, folder))
 
 
+def run_venue_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return V.venue_name_variants(read_table(spark, folder, "rest_info"))
+
+
 def run_venue_rating_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_rating_drivers(_venues(spark, folder))
 

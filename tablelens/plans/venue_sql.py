@@ -307,3 +307,12 @@ FROM pairs LEFT JOIN pp USING (var_a, var_b)
 """
 
 VENUE_TABLE_SQL = VENUES_CTE + "SELECT * FROM venues"
+
+VENUE_NAME_VARIANTS_SQL = """
+WITH per_name AS (SELECT name, count(*) venues, sum(coalesce(CAST(chain AS BIGINT), 0)) chain_venues
+                  FROM rest_info WHERE name IS NOT NULL GROUP BY name)
+SELECT replace(lower(trim(name)), 'ё', 'е') name_key, CAST(count(*) AS BIGINT) spellings,
+       CAST(sum(venues) AS BIGINT) venues, CAST(sum(chain_venues) AS BIGINT) chain_venues,
+       list_sort(list(name)) names
+FROM per_name GROUP BY 1 HAVING count(*) > 1
+"""

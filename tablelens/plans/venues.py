@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions import contains_flag, level_order, ordered_level, round_half_even
+from tablelens.functions import contains_flag, level_order, name_key, ordered_level, round_half_even
 from tablelens.operators.association import (
     association_ranking,
     equal_width_levels,
@@ -201,6 +201,39 @@ def venue_top_chains(info: DataFrame, exclude: str, k: int = 15) -> DataFrame:
     ).orderBy("rank")
 
 
+def venue_name_variants(info: DataFrame) -> DataFrame:
+    """Venue names that differ only by case, surrounding spaces or 'е' for 'ё', grouped.
+
+    Per spelling-insensitive key with more than one spelling: the spellings,
+    venues and chain-flagged venues under them. Chain counts by exact name
+    split across these spellings. Venues are first counted per exact name
+    (a map-side combined aggregate), so a chain holding a third of all rows
+    becomes one row before the names are grouped by key.
+    """
+    per_name = info.where(F.col("name").isNotNull()).groupBy("name").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.sum(F.coalesce(F.col("chain").cast("long"), F.lit(0))).alias("chain_venues"),
+    )
+    return (
+        per_name.groupBy(name_key("name").alias("name_key"))
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("venues").alias("venues"),
+            F.sum("chain_venues").alias("chain_venues"),
+            F.sort_array(F.collect_list("name")).alias("names"),
+        )
+        .where(F.col("spellings") > 1)
+        .select(
+            "name_key",
+            F.col("spellings").cast("long"),
+            F.col("venues").cast("long"),
+            F.col("chain_venues").cast("long"),
+            "names",
+        )
+        .orderBy(F.col("venues").desc(), "name_key")
+    )
+
+
 def venue_top_chain_categories(info: DataFrame, exclude: str, k: int = 15) -> DataFrame:
     return (
         venue_top_chains(info, exclude, k)

@@ -13,6 +13,8 @@ CASES = [
     (J.run_outlier_limits, S.OUTLIER_LIMITS_SQL),
     (J.run_listing_outlier_trim, S.LISTING_OUTLIER_TRIM_SQL),
     (J.run_town_ranking, S.TOWN_RANKING_SQL),
+    (J.run_town_ranking_by_locality, S.TOWN_RANKING_BY_LOCALITY_SQL),
+    (J.run_locality_name_variants, S.LOCALITY_NAME_VARIANTS_SQL),
     (J.run_sale_speed_tiles, S.SALE_SPEED_TILES_SQL),
     (J.run_sale_speed_segments, S.SALE_SPEED_SEGMENTS_SQL),
     (J.run_monthly_seasonality, S.MONTHLY_SEASONALITY_SQL),

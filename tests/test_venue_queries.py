@@ -26,6 +26,7 @@ CASES = [
     (J.run_venue_mean_rating, S.VENUE_MEAN_RATING_SQL),
     (J.run_venue_always_open_count, S.VENUE_ALWAYS_OPEN_COUNT_SQL),
     (J.run_venue_name_check, S.VENUE_NAME_CHECK_SQL),
+    (J.run_venue_name_variants, S.VENUE_NAME_VARIANTS_SQL),
     (J.run_venue_top_chains, S.VENUE_TOP_CHAINS_SQL),
     (J.run_venue_top_chain_categories, S.VENUE_TOP_CHAIN_CATEGORIES_SQL),
     (J.run_venue_bill_by_district, S.VENUE_BILL_BY_DISTRICT_SQL),
