@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -31,22 +31,30 @@ from tablelens.operators.parameters import literal, one_row
 GRID_LIMIT = 5.0
 
 
-def equal_width_levels(df: DataFrame, column: str, bins: int) -> Column:
-    """Level label of ``column`` on ``bins`` equal-width bins from its min to its max.
+def equal_width_levels(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, Column]:
+    """Level label of each column on ``bins`` equal-width bins from its min to its max.
 
-    The last bin is closed; a constant column has the single level ``'1'``.
-    Min and max are one global aggregate over all non-null values, fixed as
-    literals.
+    The last bin is closed; a constant column has the single level ``'1'``
+    and a column without values gives NULL. The minima and maxima of all
+    columns come from one global aggregate (one pass over ``df``, whatever
+    the number of columns) and enter the labels as literals.
     """
-    v = F.col(column).cast("double")
-    stats = one_row(df.agg(F.min(v).alias("mn"), F.max(v).alias("mx")))
-    if stats["mn"] is None:
-        return F.lit(None).cast("string")
-    if stats["mn"] == stats["mx"]:
-        return F.when(v.isNotNull(), F.lit("1"))
-    mn, mx = literal(stats["mn"]), literal(stats["mx"])
-    width = (mx - mn) / F.lit(float(bins))
-    return F.when(v.isNotNull(), bin_index(v, mn, width, F.lit(bins)).cast("string"))
+    values = {c: F.col(c).cast("double") for c in columns}
+    stats = one_row(df.agg(*[
+        agg(v).alias(f"{name}_{c}") for c, v in values.items() for name, agg in (("mn", F.min), ("mx", F.max))
+    ]))
+    levels = {}
+    for c, v in values.items():
+        lo, hi = stats[f"mn_{c}"], stats[f"mx_{c}"]
+        if lo is None:
+            levels[c] = F.lit(None).cast("string")
+        elif lo == hi:
+            levels[c] = F.when(v.isNotNull(), F.lit("1"))
+        else:
+            mn, mx = literal(lo), literal(hi)
+            width = (mx - mn) / F.lit(float(bins))
+            levels[c] = F.when(v.isNotNull(), bin_index(v, mn, width, F.lit(bins)).cast("string"))
+    return levels
 
 
 def variable_pairs(variables: Sequence[str]) -> list[tuple[str, str]]:
@@ -72,18 +80,24 @@ def pairwise_chi2(levels: DataFrame, variables: Sequence[str]) -> DataFrame:
         .groupBy("var_a", "var_b", "la", "lb")
         .agg(F.count(F.lit(1)).alias("o"))
     )
-    rows = cells.groupBy("var_a", "var_b", "la").agg(F.sum("o").alias("r_tot"))
-    cols = cells.groupBy("var_a", "var_b", "lb").agg(F.sum("o").alias("c_tot"))
-    per_pair = (
-        cells.join(rows, ["var_a", "var_b", "la"])
-        .join(cols, ["var_a", "var_b", "lb"])
-        .groupBy("var_a", "var_b")
-        .agg(
-            F.sum("o").alias("n"),
-            F.count_distinct("la").alias("r"),
-            F.count_distinct("lb").alias("k"),
-            F.sum(F.col("o") * F.col("o") / (F.col("r_tot") * F.col("c_tot"))).alias("_s"),
-        )
+    # Row and column totals are windows over the one cell table (no self-joins,
+    # so the input is computed once); the first cell of each row or column
+    # level marks it for counting the observed levels.
+    by_row = Window.partitionBy("var_a", "var_b", "la").orderBy("lb")
+    by_col = Window.partitionBy("var_a", "var_b", "lb").orderBy("la")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    margins = cells.select(
+        "var_a", "var_b", "o",
+        F.sum("o").over(by_row.rowsBetween(*whole)).alias("r_tot"),
+        (F.row_number().over(by_row) == 1).alias("new_row"),
+        F.sum("o").over(by_col.rowsBetween(*whole)).alias("c_tot"),
+        (F.row_number().over(by_col) == 1).alias("new_col"),
+    )
+    per_pair = margins.groupBy("var_a", "var_b").agg(
+        F.sum("o").alias("n"),
+        F.count_if("new_row").alias("r"),
+        F.count_if("new_col").alias("k"),
+        F.sum(F.col("o") * F.col("o") / (F.col("r_tot") * F.col("c_tot"))).alias("_s"),
     )
     spark = levels.sparkSession
     order = spark.createDataFrame(
@@ -187,7 +201,5 @@ def association_ranking(phik: DataFrame, target: str) -> DataFrame:
         F.when(F.col("var_a") == target, F.col("var_b")).otherwise(F.col("var_a")).alias("variable"), "phik"
     )
     # At most one row per other variable: the window below is over a bounded set.
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("phik").desc_nulls_last(), F.col("variable").asc())
     return with_target.select("variable", "phik", F.row_number().over(order).cast("int").alias("rank")).orderBy("rank")

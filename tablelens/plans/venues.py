@@ -404,13 +404,10 @@ def venue_rating_density_by_price(t: VenueTables, price_levels: Sequence[str], p
 
 def driver_levels(venues: DataFrame) -> DataFrame:
     """One string level column per rating driver; numeric drivers cut into 10 equal-width bins."""
-    exprs = []
-    for name in RATING_DRIVERS:
-        if name in BINNED_DRIVERS:
-            exprs.append(equal_width_levels(venues, name, DRIVER_BINS).alias(name))
-        else:
-            exprs.append(F.col(name).cast("string").alias(name))
-    return venues.select(*exprs)
+    binned = equal_width_levels(venues, BINNED_DRIVERS, DRIVER_BINS)
+    return venues.select(*[
+        (binned[name] if name in binned else F.col(name).cast("string")).alias(name) for name in RATING_DRIVERS
+    ])
 
 
 def venue_pairwise_chi2(venues: DataFrame) -> DataFrame:
