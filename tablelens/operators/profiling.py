@@ -61,12 +61,20 @@ def duplicate_counts(df: DataFrame, name: str, key: str = "id") -> DataFrame:
 
     Each figure is ``rows - distinct(...)``; grouping compares NULL as equal
     to NULL and text exactly. One row labelled ``name``.
+
+    The input is grouped once by all its columns (with its copies counted);
+    the row total, the distinct keys and the distinct rows without the key
+    are all taken from that grouped table, whose single shuffle Spark reuses
+    for every figure. Each grouping combines map-side, so a key holding a
+    third of all rows is reduced before it is shuffled.
     """
     others = [c for c in df.columns if c != key]
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    whole = distinct_count(df, df.columns).select("distinct").scalar()
-    keys = distinct_count(df, [key]).select("distinct").scalar()
-    rest = distinct_count(df, others).select("distinct").scalar() if others else F.col("rows")
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = per_row.agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("_whole"))
+    whole = F.col("_whole")
+    keys = distinct_count(per_row, [key]).select("distinct").scalar()
+    rest = distinct_count(per_row, others).select("distinct").scalar() if others else whole
+    rows = rows.select(F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), "_whole")
     return rows.select(
         F.lit(name).alias("table_name"),
         F.col("rows").cast("long").alias("rows"),

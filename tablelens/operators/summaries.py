@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 def value_share(df: DataFrame, column: str, scale: float = 1.0) -> DataFrame:
     """Rows per non-null value of ``column`` over all rows with a value, times ``scale``.
 
-    The total is a one-row aggregate used as a scalar subquery, so the
-    grouped counts never travel to one partition to be normalised.
+    The total is the sum of the grouped counts, taken as a scalar subquery
+    over the same grouped table: the input is grouped once (Spark reuses that
+    shuffle for the total), and the grouped counts never travel to one
+    partition to be normalised.
     """
-    present = df.where(F.col(column).isNotNull())
-    total = present.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    return present.groupBy(column).agg(F.count(F.lit(1)).alias("_count")).select(
-        column, (F.lit(scale) * F.col("_count") / total).alias("share")
-    )
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_count"))
+    total = counts.agg(F.sum("_count").alias("n")).select("n").scalar()
+    return counts.select(column, (F.lit(scale) * F.col("_count") / total).alias("share"))
 
 
 def flag_share(df: DataFrame, key: str, flag: str) -> DataFrame:

@@ -190,16 +190,22 @@ def advertisement_duplicates(advertisement: DataFrame) -> DataFrame:
     """Row count, repeated whole rows, repeated ids and ids occurring more than once.
 
     Whole-row comparison treats NULL as equal to NULL (grouping semantics).
+    The publications are grouped once by all columns, counting copies; the
+    per-id figures come from that smaller grouped table (one row per distinct
+    publication), each step combining map-side before its shuffle.
     """
     per_row = advertisement.groupBy(*advertisement.columns).agg(F.count(F.lit(1)).alias("_c"))
-    row_stats = per_row.agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    per_id = advertisement.groupBy("id").agg(F.count(F.lit(1)).alias("_c"))
-    id_stats = per_id.agg(F.count(F.lit(1)).alias("distinct_ids"), F.count_if(F.col("_c") > 1).alias("ids_with_repeats"))
-    rows = F.coalesce(row_stats.select("rows").scalar(), F.lit(0)).cast("long")
-    return id_stats.select(
-        rows.alias("rows"),
-        (rows - row_stats.select("distinct_rows").scalar()).cast("long").alias("repeated_rows"),
-        (rows - F.col("distinct_ids")).cast("long").alias("repeated_ids"),
+    per_id = per_row.groupBy("id").agg(F.sum("_c").alias("_copies"), F.count(F.lit(1)).alias("_variants"))
+    totals = per_id.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.count_if(F.col("_copies") > 1).alias("ids_with_repeats"),
+    )
+    return totals.select(
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
+        (F.col("rows") - F.col("distinct_ids")).cast("long").alias("repeated_ids"),
         F.col("ids_with_repeats").cast("long").alias("ids_with_repeats"),
     )
 
