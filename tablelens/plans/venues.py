@@ -30,7 +30,13 @@ from tablelens.operators.profiling import (
     null_profile,
     schema_profile,
 )
-from tablelens.operators.quantiles import Quantile, keyed_quantiles, keyed_summary
+from tablelens.operators.quantiles import (
+    Quantile,
+    counted_moments,
+    counted_quantiles,
+    keyed_quantiles,
+    value_counts,
+)
 from tablelens.operators.summaries import crosstab_fractions, flag_share, value_share
 from tablelens.sources.readers import VenueTables
 
@@ -301,17 +307,20 @@ def rated_price_levels(t: VenueTables, price_levels: Sequence[str]) -> DataFrame
     )
 
 
-def auto_bin_edges(values: DataFrame, column: str):
+def auto_bin_edges(counted: DataFrame, column: str):
     """Automatic equal-width bins over all values: a Row (lo, width, bins, hi, mn, mx) or None.
 
+    ``counted`` is a :func:`value_counts` table of ``column``, possibly per
+    key; the bins are shared by all keys, so counts are first merged by value.
     The width is the smaller of the Freedman-Diaconis width
     ``2 * IQR * n^(-1/3)`` and the Sturges width ``range / (log2(n) + 1)``,
     or Sturges alone when the IQR is 0; ``bins = ceil(range / width)``. A
     constant column gets one bin from min - 0.5 to max + 0.5. Computed on
-    Spark as one global aggregate and fixed as literals for the counting pass.
+    Spark as one-row aggregates and fixed as literals for the counting pass.
     """
-    summary = keyed_summary(values, [], column, [Quantile("q1", 0.25, True), Quantile("q3", 0.75, True)])
-    stats = summary.select(
+    overall = counted.groupBy(column).agg(F.sum("_cnt").alias("_cnt")).withColumn("_all", F.lit(0))
+    quarts = counted_quantiles(overall, ["_all"], column, [Quantile("q1", 0.25, True), Quantile("q3", 0.75, True)])
+    stats = counted_moments(overall, ["_all"], column).join(quarts.drop("n"), "_all").select(
         "n", F.col("min").alias("mn"), F.col("max").alias("mx"), (F.col("q3") - F.col("q1")).alias("iqr")
     )
     iqr = F.col("iqr")
@@ -329,21 +338,27 @@ def auto_bin_edges(values: DataFrame, column: str):
     ))
 
 
+def rated_price_counts(t: VenueTables, price_levels: Sequence[str]) -> DataFrame:
+    """Venues per (price level, rating), written once: every later pass reads this table, not the join."""
+    counted, _ = value_counts(rated_price_levels(t, price_levels), ["price"], "rating")
+    return counted
+
+
 def venue_rating_histogram_by_price(t: VenueTables, price_levels: Sequence[str]) -> DataFrame:
     """Rating counts per price level on automatically sized bins shared by all levels."""
-    values = rated_price_levels(t, price_levels)
-    edges = auto_bin_edges(values, "rating")
+    counted = rated_price_counts(t, price_levels)
+    edges = auto_bin_edges(counted, "rating")
     if edges is None:
-        return values.select(
+        return counted.select(
             "price", F.lit(1).alias("bin"), literal(None).alias("lower"), literal(None).alias("upper"),
             F.lit(0).cast("long").alias("count"),
         ).where(F.lit(False))
     lo, width, hi = literal(edges["lo"]), literal(edges["width"]), literal(edges["hi"])
     bins = edges["bins"]
-    counts = values.groupBy("price", bin_index(F.col("rating"), lo, width, F.lit(bins)).alias("bin")).agg(
-        F.count(F.lit(1)).alias("count")
+    counts = counted.groupBy("price", bin_index(F.col("rating"), lo, width, F.lit(bins)).alias("bin")).agg(
+        F.sum("_cnt").alias("count")
     )
-    grid = values.select("price").distinct().select(
+    grid = counted.select("price").distinct().select(
         "price", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
     return (
@@ -366,24 +381,22 @@ def venue_rating_density_by_price(t: VenueTables, price_levels: Sequence[str], p
     points, not rows times grid points. Levels with fewer than two values or
     no spread are left out.
     """
-    values = rated_price_levels(t, price_levels)
-    edges = auto_bin_edges(values, "rating")
+    counted = rated_price_counts(t, price_levels)
+    edges = auto_bin_edges(counted, "rating")
     if edges is None:
-        return values.select(
+        return counted.select(
             "price", F.lit(0).alias("point"), literal(None).alias("x"), literal(None).alias("density"),
             literal(None).alias("scaled"),
         ).where(F.lit(False))
     width, mn, mx = literal(edges["width"]), literal(edges["mn"]), literal(edges["mx"])
     levels = (
-        values.groupBy("price")
-        .agg(F.count(F.lit(1)).alias("n_g"), F.stddev_samp("rating").alias("s_g"))
-        .where((F.col("n_g") >= 2) & (F.col("s_g") > 0))
-        .withColumn("h", F.col("s_g") * F.pow(F.col("n_g").cast("double"), F.lit(-0.2)))
+        counted_moments(counted, ["price"], "rating", with_std=True)
+        .where((F.col("n") >= 2) & (F.col("std") > 0))
+        .select("price", F.col("n").alias("n_g"), (F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
     )
-    counted = values.groupBy("price", "rating").agg(F.count(F.lit(1)).alias("cnt"))
     step = (mx - mn) / F.lit(float(points - 1))
     contributions = (
-        counted.join(levels, "price")
+        counted.withColumnRenamed("_cnt", "cnt").join(levels, "price")
         .select("price", "cnt", "rating", "n_g", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
         .withColumn("x", mn + F.col("point") * step)
         .withColumn("z", (F.col("x") - F.col("rating")) / F.col("h"))
