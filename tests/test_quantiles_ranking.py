@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.quantiles import Quantile, column_quantiles, keyed_quantiles, quantile_row
+from tablelens.operators.quantiles import Quantile, column_quantiles, keyed_quantiles, keyed_summary, quantile_row
 from tablelens.operators.ranking import global_ntile
 
 
@@ -88,3 +88,29 @@ def test_equal_values_tile_sizes(spark):
     df = spark.createDataFrame([(i, 1.0) for i in range(11)], "id long, d double")
     sizes = {r["tile"]: r["count"] for r in global_ntile(df, ["d", "id"], 3).groupBy("tile").count().collect()}
     assert sizes == {1: 4, 2: 4, 3: 3}
+
+
+@pytest.mark.parametrize("single_task_rows", [None, 0])
+def test_keyed_summary_matches_numpy(spark, single_task_rows):
+    rng = np.random.default_rng(7)
+    rows = [("heavy", float(v)) for v in rng.integers(0, 500, 3000)]
+    rows += [("heavy", None)] * 50
+    rows += [("one", 4.5), ("constant", 2.0), ("constant", 2.0), ("constant", 2.0), ("empty", None)]
+    rows += [("spread", float(v)) for v in rng.normal(10.0, 3.0, 257)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    wanted = [Quantile("p50", 0.5, True), Quantile("d90", 0.9, False)]
+    got = {r["k"]: r for r in keyed_summary(df, ["k"], "v", wanted, with_std=True,
+                                            partitions=5, single_task_rows=single_task_rows).collect()}
+    assert "empty" not in got
+    for key in ("heavy", "one", "constant", "spread"):
+        values = np.array(sorted(v for k, v in rows if k == key and v is not None))
+        row = got[key]
+        assert row["n"] == len(values)
+        assert row["min"] == values.min() and row["max"] == values.max()
+        assert row["mean"] == pytest.approx(values.mean(), rel=1e-12)
+        if len(values) < 2:
+            assert row["std"] is None
+        else:
+            assert row["std"] == pytest.approx(values.std(ddof=1), rel=1e-9, abs=1e-12)
+        assert row["p50"] == pytest.approx(np.percentile(values, 50), rel=1e-12)
+        assert row["d90"] == discrete(list(values), 0.9)
