@@ -34,16 +34,19 @@ _LOCAL_BITS = 33
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None,
-                single_task_rows: int | None = None) -> DataFrame:
+                single_task_rows: int | None = None, write_input: bool = True) -> DataFrame:
     """Add ``row_index`` (0-based global position) and ``row_count`` (n).
 
     ``order_by`` must identify rows uniquely (end it with a key), otherwise
     rows with equal keys are numbered in an arbitrary order. Up to
     ``single_task_rows`` rows are numbered by one window task; more rows go
-    through range partitions numbered in parallel.
+    through range partitions numbered in parallel. ``write_input=False``
+    skips the copy of the input when it is already a cheap read of a written
+    table.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    df = materialize(df, "rank-input")
+    if write_input:
+        df = materialize(df, "rank-input")
     total = df.count()
     if total <= single_task_limit(df.sparkSession, single_task_rows):
         return df.select(
@@ -96,9 +99,10 @@ def global_ntile(
     output: str = "tile",
     partitions: int | None = None,
     single_task_rows: int | None = None,
+    write_input: bool = True,
 ) -> DataFrame:
     """Assign every row to one of ``tiles`` equal-count ordered buckets."""
-    ranked = global_rank(df, order_by, partitions, single_task_rows)
+    ranked = global_rank(df, order_by, partitions, single_task_rows, write_input)
     return ranked.withColumn(output, tile_of(F.col("row_index"), F.col("row_count"), tiles)).drop(
         "row_index", "row_count"
     )

@@ -322,7 +322,7 @@ def sale_speed_segments(t: ListingTables, metro_id: str, town_type_id: str, limi
     sold = base.where(F.col("days_exposition").isNotNull()).select(
         "id", "city_id", "days_exposition", "last_price", "total_area", "rooms", "balcony"
     )
-    tiled = global_ntile(sold, ["days_exposition", "id"], 3)
+    tiled = global_ntile(sold, ["days_exposition", "id"], 3, write_input=trimmed is None)
     towns = town_localities(t.flats, town_type_id)
     region = F.when(F.col("city_id") == F.lit(metro_id), F.lit("main city")).otherwise(F.lit("other towns"))
     speed = F.element_at(F.array(*[F.lit(s) for s in SPEED_LABELS]), F.col("tile"))
