@@ -86,6 +86,10 @@ def run_venue_price_level_share(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_price_level_share(_venues(spark, folder), PRICE_LEVELS)
 
 
+def run_venue_price_level_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    return V.venue_price_level_by_district(read_venue_tables(spark, folder), PRICE_LEVELS)
+
+
 def run_venue_median_seats(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_median_seats(_info(spark, folder))
 
@@ -106,6 +110,10 @@ def run_venue_top_chains(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_top_chains(_info(spark, folder), GENERIC_NAME, TOP_K)
 
 
+def run_venue_top_chains_by_name_key(spark: SparkSession, folder: str) -> DataFrame:
+    return V.venue_top_chains_by_name_key(_info(spark, folder), GENERIC_NAME, TOP_K)
+
+
 def run_venue_top_chain_categories(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_top_chain_categories(_info(spark, folder), GENERIC_NAME, TOP_K)
 

@@ -316,3 +316,27 @@ SELECT replace(lower(trim(name)), 'ё', 'е') name_key, CAST(count(*) AS BIGINT)
        list_sort(list(name)) names
 FROM per_name GROUP BY 1 HAVING count(*) > 1
 """
+
+VENUE_PRICE_LEVEL_BY_DISTRICT_SQL = """
+WITH lv AS (SELECT * FROM (VALUES ('низкие', 1), ('средние', 2), ('выше среднего', 3), ('высокие', 4))
+            AS t(price, level_order)),
+v AS (SELECT i.district, p.price FROM rest_info i JOIN rest_price p ON p.id = i.id
+      WHERE i.district IS NOT NULL AND p.price IN (SELECT price FROM lv)),
+d AS (SELECT district, count(*) n FROM v GROUP BY district),
+c AS (SELECT district, price, count(*) k FROM v GROUP BY district, price)
+SELECT d.district, lv.price, CAST(lv.level_order AS INTEGER) level_order,
+       CAST(coalesce(c.k, 0) AS BIGINT) venues,
+       round_even(CAST(100 AS DOUBLE) * coalesce(c.k, 0) / d.n * 100, 0) / 100 AS share
+FROM d CROSS JOIN lv LEFT JOIN c ON c.district = d.district AND c.price = lv.price
+"""
+
+VENUE_TOP_CHAINS_BY_NAME_KEY_SQL = """
+WITH k AS (SELECT replace(lower(trim(name)), 'ё', 'е') name_key, name, category, rating FROM rest_info
+           WHERE name IS NOT NULL AND category IS NOT NULL),
+g AS (SELECT name_key, category, count(rating) outlets, avg(rating) mean_rating, count(DISTINCT name) spellings
+      FROM k WHERE name_key <> replace(lower(trim('Кафе')), 'ё', 'е')
+      GROUP BY name_key, category HAVING count(rating) > 0)
+SELECT CAST(row_number() OVER (ORDER BY outlets DESC, name_key, category) AS INTEGER) AS rank,
+       name_key, category, CAST(outlets AS BIGINT) outlets, mean_rating, CAST(spellings AS BIGINT) spellings
+FROM g ORDER BY outlets DESC, name_key, category LIMIT 15
+"""

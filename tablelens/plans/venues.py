@@ -150,6 +150,39 @@ def venue_price_level_share(venues: DataFrame, price_levels: Sequence[str]) -> D
     ).orderBy("level_order")
 
 
+def venue_price_level_by_district(t: VenueTables, price_levels: Sequence[str]) -> DataFrame:
+    """Per district, venues and percentage at each price level, among venues with a known level.
+
+    Every district gets a row for every level, 0 where the level is absent:
+    the gaps show where a price level is underserved. Venues are counted per
+    (district, level) with a map-side combine; the levels are spread per
+    district by a generator over the literal level list, not by a join.
+    """
+    priced = (
+        t.rest_info.select("id", "district").where(F.col("district").isNotNull())
+        .join(t.rest_price.select("id", "price").where(F.col("price").isin(list(price_levels))), "id")
+    )
+    counts = priced.groupBy("district", "price").agg(F.count(F.lit(1)).alias("venues"))
+    levels = F.array(*[
+        F.struct(F.lit(level).alias("price"), F.lit(i + 1).alias("level_order"))
+        for i, level in enumerate(price_levels)
+    ])
+    grid = (
+        counts.groupBy("district").agg(F.sum("venues").alias("_total"))
+        .select("district", "_total", F.inline(levels))
+    )
+    venues = F.coalesce(F.col("venues"), F.lit(0)).cast("long")
+    return (
+        grid.join(counts, ["district", "price"], "left")
+        .select(
+            "district", "price", F.col("level_order").cast("int"),
+            venues.alias("venues"),
+            round_half_even(100.0 * venues / F.col("_total"), 2).alias("share"),
+        )
+        .orderBy("district", "level_order")
+    )
+
+
 # ---------------------------------------------------------------- grouped summaries
 
 def venue_median_seats(info: DataFrame) -> DataFrame:
@@ -240,6 +273,41 @@ def venue_name_variants(info: DataFrame) -> DataFrame:
     )
 
 
+def venue_top_chains_by_name_key(info: DataFrame, exclude: str, k: int = 15) -> DataFrame:
+    """Top ``k`` (name key, category) groups by rated outlets, spelling variants merged.
+
+    Like :func:`venue_top_chains`, but names are grouped by their
+    spelling-insensitive key, so a chain written with capitals or a trailing
+    space counts once; ``spellings`` tells how many exact names were merged.
+    Every spelling of ``exclude`` goes before the cut. Outlets are first
+    counted per exact name (a map-side combined aggregate), then merged per
+    key; the cut is a per-task top-k.
+    """
+    excluded = name_key(F.lit(exclude))
+    per_name = (
+        info.where(F.col("name").isNotNull() & F.col("category").isNotNull())
+        .select(name_key("name").alias("name_key"), "name", "category", "rating")
+        .where(F.col("name_key") != excluded)
+        .groupBy("name_key", "category", "name")
+        .agg(F.count("rating").alias("_n"), F.sum("rating").alias("_sum"))
+    )
+    groups = (
+        per_name.groupBy("name_key", "category")
+        .agg(
+            F.sum("_n").alias("outlets"),
+            (F.sum("_sum") / F.sum("_n")).alias("mean_rating"),
+            F.count(F.lit(1)).alias("spellings"),
+        )
+        .where(F.col("outlets") > 0)
+    )
+    top = groups.orderBy(F.col("outlets").desc(), "name_key", "category").limit(k)
+    order = Window.orderBy(F.col("outlets").desc(), "name_key", "category")
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "name_key", "category", F.col("outlets").cast("long"), "mean_rating", F.col("spellings").cast("long"),
+    ).orderBy("rank")
+
+
 def venue_top_chain_categories(info: DataFrame, exclude: str, k: int = 15) -> DataFrame:
     return (
         venue_top_chains(info, exclude, k)

@@ -22,6 +22,7 @@ CASES = [
     (J.run_venue_chain_share_by_category, S.VENUE_CHAIN_SHARE_BY_CATEGORY_SQL),
     (J.run_venue_chain_mix_by_category, S.VENUE_CHAIN_MIX_BY_CATEGORY_SQL),
     (J.run_venue_price_level_share, S.VENUE_PRICE_LEVEL_SHARE_SQL),
+    (J.run_venue_price_level_by_district, S.VENUE_PRICE_LEVEL_BY_DISTRICT_SQL),
     (J.run_venue_median_seats, S.VENUE_MEDIAN_SEATS_SQL),
     (J.run_venue_mean_rating, S.VENUE_MEAN_RATING_SQL),
     (J.run_venue_always_open_count, S.VENUE_ALWAYS_OPEN_COUNT_SQL),
@@ -29,6 +30,7 @@ CASES = [
     (J.run_venue_name_variants, S.VENUE_NAME_VARIANTS_SQL),
     (J.run_venue_top_chains, S.VENUE_TOP_CHAINS_SQL),
     (J.run_venue_top_chain_categories, S.VENUE_TOP_CHAIN_CATEGORIES_SQL),
+    (J.run_venue_top_chains_by_name_key, S.VENUE_TOP_CHAINS_BY_NAME_KEY_SQL),
     (J.run_venue_bill_by_district, S.VENUE_BILL_BY_DISTRICT_SQL),
     (J.run_venue_bill_by_district_all, S.VENUE_BILL_BY_DISTRICT_ALL_SQL),
     (J.run_venue_seats_describe, S.VENUE_SEATS_DESCRIBE_SQL),
