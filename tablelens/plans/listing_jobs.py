@@ -112,6 +112,10 @@ def run_locality_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return L.locality_name_variants(t.flats, t.city)
 
 
+def run_listing_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return L.listing_price_trend(read_listing_tables(spark, folder), METRO_ID)
+
+
 def run_listing_joined_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean listing table, write it and return the written copy."""
     from tablelens.sources.writers import output_folder, write_parquet

@@ -275,3 +275,14 @@ SELECT name_key, CAST(count(*) AS BIGINT) localities, CAST(count(DISTINCT city)
        list_sort(list(DISTINCT city)) names, list_sort(list(city_id)) city_ids
 FROM named GROUP BY name_key HAVING count(*) > 1
 """
+
+LISTING_PRICE_TREND_SQL = LISTING_CTES + """
+, v AS (SELECT CAST(date_trunc('month', first_day_exposition) AS DATE) AS "month",
+               CASE WHEN city_id = 'R4WN' THEN 'main city' ELSE 'other localities' END region,
+               last_price / NULLIF(total_area, 0) ppm
+        FROM tlst)
+SELECT "month", region, CAST(count(ppm) AS BIGINT) listings,
+       quantile_cont(ppm, 0.5) median_price_per_meter,
+       CAST(round(CAST(avg(ppm) AS DECIMAL(38,9)), 2) AS DOUBLE) mean_price_per_meter
+FROM v WHERE ppm IS NOT NULL GROUP BY "month", region
+"""

@@ -512,3 +512,27 @@ def locality_name_variants(flats: DataFrame, city: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("listings").desc(), "name_key")
     )
+
+
+def listing_price_trend(t: ListingTables, metro_id: str, limits=None) -> DataFrame:
+    """Per publication month and region: trimmed listings, exact median and mean unit price.
+
+    Regions are the main city and all other localities (listings without a
+    locality included). The median is exact and interpolated, computed per
+    (month, region) by the distributed quantile operator: a region holding
+    most listings is spread over many range partitions, not one task. Mean
+    and median come from one count table, so the listings join runs once.
+    """
+    region = F.when(F.col("city_id") == F.lit(metro_id), F.lit("main city")).otherwise(F.lit("other localities"))
+    values = trimmed_listings(t, limits=limits).select(
+        F.trunc("first_day_exposition", "month").alias("month"),
+        region.alias("region"),
+        price_per_meter().alias("price_per_meter"),
+    )
+    summary = keyed_summary(values, ["month", "region"], "price_per_meter", [Quantile("median", 0.5, True)])
+    return summary.select(
+        "month", "region",
+        F.col("n").cast("long").alias("listings"),
+        F.col("median").alias("median_price_per_meter"),
+        round_half_up("mean", 2).alias("mean_price_per_meter"),
+    ).orderBy("month", "region")

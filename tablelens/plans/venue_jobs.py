@@ -90,6 +90,10 @@ def run_venue_price_level_by_district(spark: SparkSession, folder: str) -> DataF
     return V.venue_price_level_by_district(read_venue_tables(spark, folder), PRICE_LEVELS)
 
 
+def run_venue_category_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    return V.venue_category_by_district(_info(spark, folder))
+
+
 def run_venue_median_seats(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_median_seats(_info(spark, folder))
 

@@ -340,3 +340,11 @@ SELECT CAST(row_number() OVER (ORDER BY outlets DESC, name_key, category) AS INT
        name_key, category, CAST(outlets AS BIGINT) outlets, mean_rating, CAST(spellings AS BIGINT) spellings
 FROM g ORDER BY outlets DESC, name_key, category LIMIT 15
 """
+
+VENUE_CATEGORY_BY_DISTRICT_SQL = """
+WITH c AS (SELECT district, category, count(*) venues FROM rest_info
+           WHERE district IS NOT NULL AND category IS NOT NULL GROUP BY district, category)
+SELECT district, category, CAST(venues AS BIGINT) venues,
+       round_even(CAST(100 AS DOUBLE) * venues / sum(venues) OVER (PARTITION BY district) * 100, 0) / 100 AS share
+FROM c
+"""

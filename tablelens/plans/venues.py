@@ -124,6 +124,25 @@ def venue_district_mix(info: DataFrame, district: str) -> DataFrame:
     )
 
 
+def venue_category_by_district(info: DataFrame) -> DataFrame:
+    """Percentage of each venue category within every district (2 places, halves to even).
+
+    The single-district mix for all districts at once. The district totals
+    are a window over the grouped (district, category) counts, partitioned
+    by district, so each total only sees that district's few categories.
+    """
+    counts = (
+        info.where(F.col("district").isNotNull() & F.col("category").isNotNull())
+        .groupBy("district", "category")
+        .agg(F.count(F.lit(1)).alias("venues"))
+    )
+    total = F.sum("venues").over(Window.partitionBy("district"))
+    return counts.select(
+        "district", "category", F.col("venues").cast("long"),
+        round_half_even(100.0 * F.col("venues") / total, 2).alias("share"),
+    ).orderBy("district", F.col("venues").desc(), "category")
+
+
 def venue_chain_share(info: DataFrame) -> DataFrame:
     return value_share(info, "chain").select(F.col("chain").cast("tinyint"), "share")
 

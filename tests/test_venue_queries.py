@@ -18,6 +18,7 @@ CASES = [
     (J.run_venue_category_share, S.VENUE_CATEGORY_SHARE_SQL),
     (J.run_venue_district_share, S.VENUE_DISTRICT_SHARE_SQL),
     (J.run_venue_district_mix, S.VENUE_DISTRICT_MIX_SQL),
+    (J.run_venue_category_by_district, S.VENUE_CATEGORY_BY_DISTRICT_SQL),
     (J.run_venue_chain_share, S.VENUE_CHAIN_SHARE_SQL),
     (J.run_venue_chain_share_by_category, S.VENUE_CHAIN_SHARE_BY_CATEGORY_SQL),
     (J.run_venue_chain_mix_by_category, S.VENUE_CHAIN_MIX_BY_CATEGORY_SQL),
