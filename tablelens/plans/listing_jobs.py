@@ -116,6 +116,10 @@ def run_listing_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     return L.listing_price_trend(read_listing_tables(spark, folder), METRO_ID)
 
 
+def run_town_sale_speed(spark: SparkSession, folder: str) -> DataFrame:
+    return L.town_sale_speed(read_listing_tables(spark, folder), TOWN_TYPE_ID, MIN_LISTINGS)
+
+
 def run_listing_joined_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean listing table, write it and return the written copy."""
     from tablelens.sources.writers import output_folder, write_parquet

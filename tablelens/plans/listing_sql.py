@@ -286,3 +286,14 @@ SELECT "month", region, CAST(count(ppm) AS BIGINT) listings,
        CAST(round(CAST(avg(ppm) AS DECIMAL(38,9)), 2) AS DOUBLE) mean_price_per_meter
 FROM v WHERE ppm IS NOT NULL GROUP BY "month", region
 """
+
+TOWN_SALE_SPEED_SQL = LISTING_CTES + """
+, g AS (SELECT city_id, count(*) n,
+               quantile_cont(days_exposition, 0.25) q1, quantile_cont(days_exposition, 0.5) med,
+               quantile_cont(days_exposition, 0.75) q3, avg(days_exposition) m
+        FROM tlst WHERE days_exposition IS NOT NULL AND city_id IN (SELECT city_id FROM towns)
+        GROUP BY city_id HAVING count(*) > 100)
+SELECT g.city_id, c.city, CAST(n AS BIGINT) sold, q1 q1_days, med median_days, q3 q3_days,
+       CAST(round(CAST(m AS DECIMAL(38,9)), 2) AS DOUBLE) mean_days
+FROM g LEFT JOIN city c ON c.city_id = g.city_id
+"""

@@ -536,3 +536,36 @@ def listing_price_trend(t: ListingTables, metro_id: str, limits=None) -> DataFra
         F.col("median").alias("median_price_per_meter"),
         round_half_up("mean", 2).alias("mean_price_per_meter"),
     ).orderBy("month", "region")
+
+
+def town_sale_speed(t: ListingTables, town_type_id: str, min_sold: int = 100, limits=None) -> DataFrame:
+    """Days to sell per town locality: exact quartiles and mean over trimmed sold listings.
+
+    Towns are localities with a flat of the town type (the main city is one
+    of them); a town needs more than ``min_sold`` sales. Quartiles are
+    interpolated and exact, computed per locality by the distributed quantile
+    operator, whose range partitions split a locality holding a third of all
+    sales across many tasks. Ordered by median days, fastest first.
+    """
+    sold = (
+        trimmed_listings(t, limits=limits)
+        .where(F.col("days_exposition").isNotNull())
+        .join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
+        .select("city_id", "days_exposition")
+    )
+    summary = keyed_summary(
+        sold, ["city_id"], "days_exposition",
+        [Quantile("q1", 0.25, True), Quantile("median", 0.5, True), Quantile("q3", 0.75, True)],
+    ).where(F.col("n") > min_sold)
+    return (
+        summary.join(t.city, "city_id", "left")
+        .select(
+            "city_id", "city",
+            F.col("n").cast("long").alias("sold"),
+            F.col("q1").alias("q1_days"),
+            F.col("median").alias("median_days"),
+            F.col("q3").alias("q3_days"),
+            round_half_up("mean", 2).alias("mean_days"),
+        )
+        .orderBy("median_days", "city_id")
+    )

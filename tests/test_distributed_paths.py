@@ -15,6 +15,7 @@ CASES = [
     (J.run_listing_feature_profile, S.LISTING_FEATURE_PROFILE_SQL),
     (J.run_listing_unit_price_stats, S.LISTING_UNIT_PRICE_STATS_SQL),
     (J.run_listing_price_trend, S.LISTING_PRICE_TREND_SQL),
+    (J.run_town_sale_speed, S.TOWN_SALE_SPEED_SQL),
     (J.run_listing_duration_stats, S.LISTING_DURATION_STATS_SQL),
 ]
 

@@ -20,6 +20,7 @@ CASES = [
     (J.run_monthly_seasonality, S.MONTHLY_SEASONALITY_SQL),
     (J.run_locality_listing_summary, S.LOCALITY_LISTING_SUMMARY_SQL),
     (J.run_listing_price_trend, S.LISTING_PRICE_TREND_SQL),
+    (J.run_town_sale_speed, S.TOWN_SALE_SPEED_SQL),
     (J.run_listing_date_range, S.LISTING_DATE_RANGE_SQL),
     (J.run_listings_by_type, S.LISTINGS_BY_TYPE_SQL),
     (J.run_listing_duration_stats, S.LISTING_DURATION_STATS_SQL),
