@@ -1,6 +1,5 @@
 """Listing jobs against their reference SQL, on the regular and the odd tables."""
 
-import os
 
 import pytest
 
