@@ -218,3 +218,40 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     write_csv(df, path)
     back = {r.id: r for r in read_csv(spark, path, REST_INFO).collect()}
     assert {r[0]: tuple(r) for r in rows} == {k: tuple(v) for k, v in back.items()}
+
+
+def test_price_levels_and_name_groups_per_district(spark):
+    levels = ["низкие", "средние", "выше среднего", "высокие"]
+    info = [
+        ("a", "Лазоша", "x", "D1", "бар", None, 4.0, 1, None),
+        ("b", "ЛАЗОША", "x", "D1", "бар", None, 5.0, 1, None),
+        ("c", "Лазоша ", "x", "D2", "кафе", None, 3.0, 0, None),
+        ("d", "Ёлка", "x", "D2", "кафе", None, None, 0, None),
+        ("e", "Елка", "x", None, "кафе", None, 4.0, 0, None),
+    ]
+    price = [
+        ("a", "низкие", None, None, None),
+        ("b", "низкие", None, None, None),
+        ("c", "высокие", None, None, None),
+        ("d", "средние", None, None, None),
+        ("e", "низкие", None, None, None),     # no district: left out
+        ("z", "низкие", None, None, None),     # price only, no venue: left out
+    ]
+    t = venue_tables(spark, info, price)
+    got = {(r.district, r.price): (r.level_order, r.venues, r.share)
+           for r in V.venue_price_level_by_district(t, levels).collect()}
+    assert got == {
+        ("D1", "низкие"): (1, 2, 100.0), ("D1", "средние"): (2, 0, 0.0),
+        ("D1", "выше среднего"): (3, 0, 0.0), ("D1", "высокие"): (4, 0, 0.0),
+        ("D2", "низкие"): (1, 0, 0.0), ("D2", "средние"): (2, 1, 50.0),
+        ("D2", "выше среднего"): (3, 0, 0.0), ("D2", "высокие"): (4, 1, 50.0),
+    }
+    variants = {r.name_key: (r.spellings, r.venues, r.chain_venues, r.names)
+                for r in V.venue_name_variants(t.rest_info).collect()}
+    assert variants == {
+        "лазоша": (3, 3, 2, ["ЛАЗОША", "Лазоша", "Лазоша "]),
+        "елка": (2, 2, 0, ["Ёлка", "Елка"]),
+    }
+    top = [(r.name_key, r.category, r.outlets, r.spellings)
+           for r in V.venue_top_chains_by_name_key(t.rest_info, "Кафе", 15).collect()]
+    assert top == [("лазоша", "бар", 2, 2), ("елка", "кафе", 1, 2), ("лазоша", "кафе", 1, 1)]
