@@ -64,23 +64,37 @@ def duplicate_counts(df: DataFrame, name: str, key: str = "id") -> DataFrame:
 
     The input is grouped once by all its columns (with its copies counted);
     the row total, the distinct keys and the distinct rows without the key
-    are all taken from that grouped table, whose single shuffle Spark reuses
-    for every figure. Each grouping combines map-side, so a key holding a
-    third of all rows is reduced before it is shuffled.
+    are all taken from that grouped table. The three one-row figures are
+    stacked and folded into one row within a single plan, so Spark computes
+    the shared grouping once and reuses its shuffle. Each grouping combines
+    map-side, so a key holding a third of all rows is reduced before it is
+    shuffled.
     """
     others = [c for c in df.columns if c != key]
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = per_row.agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("_whole"))
-    whole = F.col("_whole")
-    keys = distinct_count(per_row, [key]).select("distinct").scalar()
-    rest = distinct_count(per_row, others).select("distinct").scalar() if others else whole
-    rows = rows.select(F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), "_whole")
-    return rows.select(
+    none = F.lit(None).cast("long")
+    figures = per_row.agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("whole"), none.alias("keys"), none.alias("rest")
+    ).unionByName(
+        distinct_count(per_row, [key]).select(
+            none.alias("rows"), none.alias("whole"), F.col("distinct").alias("keys"), none.alias("rest")
+        )
+    )
+    if others:
+        figures = figures.unionByName(
+            distinct_count(per_row, others).select(
+                none.alias("rows"), none.alias("whole"), none.alias("keys"), F.col("distinct").alias("rest")
+            )
+        )
+    folded = figures.agg(*[F.max(c).alias(c) for c in ("rows", "whole", "keys", "rest")])
+    rows = F.coalesce(F.col("rows"), F.lit(0))
+    rest = F.col("rest") if others else F.col("whole")
+    return folded.select(
         F.lit(name).alias("table_name"),
-        F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") - F.coalesce(whole, F.lit(0))).cast("long").alias("repeated_rows"),
-        (F.col("rows") - F.coalesce(keys, F.lit(0))).cast("long").alias("repeated_ids"),
-        (F.col("rows") - F.coalesce(rest, F.lit(0))).cast("long").alias("repeated_without_id"),
+        rows.cast("long").alias("rows"),
+        (rows - F.coalesce(F.col("whole"), F.lit(0))).cast("long").alias("repeated_rows"),
+        (rows - F.coalesce(F.col("keys"), F.lit(0))).cast("long").alias("repeated_ids"),
+        (rows - F.coalesce(rest, F.lit(0))).cast("long").alias("repeated_without_id"),
     )
 
 
