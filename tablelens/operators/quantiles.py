@@ -7,10 +7,10 @@ square metre over billions of listings, and an exact answer is required: the
 outlier filter compares strictly against these limits, so a limit off by one
 rank removes every flat sharing that value.
 
-When the distinct values are few enough for one task (the common case for
-measured quantities with limited precision; at most 100,000 by default,
-checked by a count) they are ranked per key by a single window. Otherwise
-the plan is fully distributed:
+When every key's distinct values are few enough for one task (the common
+case for measured quantities with limited precision; at most 100,000 per
+key by default, checked by a count) they are ranked by a window with one
+task per key. Otherwise the plan is fully distributed:
 
 1. count rows per ``(key, value)`` with a map-side partial aggregate, so
    repeated values collapse before any shuffle;
@@ -44,6 +44,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.parameters import one_row
 from tablelens.operators.partitioning import (
     SINGLE_TASK_VALUES,
     materialize,
@@ -101,10 +102,10 @@ def keyed_quantiles(
     ``wanted`` quantile. With no keys the result has one row, or none when
     there is no value at all.
 
-    The distinct ``(key, value)`` pairs are counted first. When there are at
-    most ``single_task_rows`` of them, each key's distinct values are ranked
-    by one window task; otherwise the range-partitioned plan spreads every
-    key over many tasks.
+    The distinct ``(key, value)`` pairs are counted first. When no key has
+    more than ``single_task_rows`` distinct values, each key's values are
+    ranked by one window task; otherwise the range-partitioned plan spreads
+    every key over many tasks.
     """
     counted, ckeys = value_counts(values, keys, value)
     result = counted_quantiles(counted, ckeys, value, wanted, partitions, single_task_rows)
@@ -140,8 +141,15 @@ def counted_quantiles(
     partitions: int | None = None,
     single_task_rows: int | None = None,
 ) -> DataFrame:
-    """Exact quantiles per key from a :func:`value_counts` table."""
-    if counted.count() <= single_task_limit(counted.sparkSession, single_task_rows, SINGLE_TASK_VALUES):
+    """Exact quantiles per key from a :func:`value_counts` table.
+
+    The window plan ranks each key in one task, so it is chosen when the key
+    with the most distinct values fits one task's budget (one small aggregate
+    over the count table); many small keys still rank in parallel. A key
+    beyond the budget sends every key through the range plan.
+    """
+    largest = one_row(counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d").alias("_m")))
+    if (largest["_m"] or 0) <= single_task_limit(counted.sparkSession, single_task_rows, SINGLE_TASK_VALUES):
         picked, totals = _pick_in_one_task(counted, keys, value, wanted)
     else:
         picked, totals = _pick_in_ranges(counted, keys, value, wanted, partitions)
@@ -203,7 +211,7 @@ def _wanted_ranks(totals: DataFrame, keys: list[str], wanted: Sequence[Quantile]
 
 
 def _pick_in_one_task(counted: DataFrame, keys: list[str], value: str, wanted: Sequence[Quantile]):
-    """Running counts per key in value order; the distinct pairs are few enough.
+    """Running counts per key in value order; each key's distinct values fit one task.
 
     One window pass gives each distinct value its running count and the key's
     total; the wanted ranks follow from the total on the same row, so the
