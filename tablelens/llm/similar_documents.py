@@ -29,8 +29,10 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 #: Each size band starts half as high again as the one before.
 BAND_GROWTH = 1.5
-#: One in so many documents of a size is expected to share a rare subset by chance.
-CHANCE = 1000
+#: One in so many documents of a size is expected to share a small subset by chance.
+CHANCE = 100_000
+#: Cells of the counts that rule out pairs before their sets are fetched.
+CELLS = 64
 #: Text bytes for each part of the index, about.
 PART_BYTES = 16 << 20
 #: Index entries that a task gathers before it passes them on.
@@ -159,64 +161,93 @@ def _shingled(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id (equal for equal sets, 0 for none) for each row of ``docs`` (doc_id, text)."""
+    """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, set_id and cells.
+
+    ``set_id`` is equal for equal sets and 0 for none; ``cells`` says how many
+    shingles fall into each of ``CELLS`` shares of the universe.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64)
+            sizes, ids, cells = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), np.zeros((len(batch), CELLS), np.int32)
             for low, high, found, ends in _shingled(batch.column("text")):
                 sizes[low:high], ids[low:high] = np.diff(ends), signatures(found, ends)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(ids.view(np.int64))], ["doc_id", "n_shingles", "set_id"])
+                cell = np.repeat(np.arange(high - low), np.diff(ends)) * CELLS + (found % np.uint64(CELLS)).astype(np.int64)
+                cells[low:high] = np.bincount(cell, minlength=(high - low) * CELLS).reshape(-1, CELLS)
+            counts = pa.ListArray.from_arrays(pa.array(np.arange(0, cells.size + 1, CELLS, dtype=np.int32)), pa.array(cells.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(ids.view(np.int64)), counts], ["doc_id", "n_shingles", "set_id", "cells"])
+
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sign, f"doc_id {kind}, n_shingles long, set_id long, cells array<int>")
+
+
+def _pack(keys: np.ndarray, sets: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row for each part of the index: each set with the number of its keys there, and 40 bits of each key."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    order = np.lexsort((sets, part))
+    keys, sets, part = keys[order], sets[order], part[order]
+    first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (sets[1:] != sets[:-1])]))
+    sizes = np.diff([*first, len(keys)]).astype(np.uint32)
+    distinct, start = np.unique(part, return_index=True)
+    of_keys, of_sets = [*start, len(keys)], [*np.searchsorted(first, start), len(first)]
+    cut = lambda values, bounds: pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
+    low, high = keys.astype(np.uint32), (mix(keys) >> np.uint64(56)).astype(np.uint8)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(distinct.astype(np.int32)), cut(sets[first], of_sets), cut(sizes, of_sets), cut(low, of_keys), cut(high, of_keys)],
+        ["part", "sets", "sizes", "low", "high"],
+    )
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sign, f"doc_id {kind}, n_shingles long, set_id long")
+
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, the set of each) of one part of the index."""
+    sets, sizes, low, high = (
+        np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+        for name, kind in (("sets", np.uint64), ("sizes", np.uint32), ("low", np.uint32), ("high", np.uint8))
+    )
+    return low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), np.repeat(sets, sizes)
 
 
 def shared_keys(docs: DataFrame, plans: dict[int, Segments], parts: int) -> DataFrame:
-    """(key, set_id) for all index keys that two different sets have.
+    """(key, set_id, hub) for all index keys that two different sets have; ``hub`` is the smallest of the key's sets.
 
     Keys travel in blocks, one for each part of the index and task, and are
     matched inside their part; keys of one set alone, nearly all, end there.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n = [], 0
-
-        def blocks() -> pa.RecordBatch:
-            pairs = np.concatenate(waiting)
-            part = ((pairs[:, 0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            distinct, first = np.unique(part[order], return_index=True)
-            pieces = np.split(pairs[order], first[1:])
-            return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array([p.tobytes() for p in pieces], pa.binary())], ["part", "pairs"])
-
+        keys, sets, n = [], [], 0
         for batch in batches:
             for _, _, found, ends in _shingled(batch.column("text")):
-                keys, rows = index_keys(found, ends, plans)
-                waiting.append(np.stack([keys, signatures(found, ends)[rows]], axis=1))
-                n += len(keys)
+                new, rows = index_keys(found, ends, plans)
+                keys.append(new)
+                sets.append(signatures(found, ends)[rows])
+                n += len(new)
                 if n >= GATHERED:
-                    yield blocks()
-                    waiting, n = [], 0
+                    yield _pack(np.concatenate(keys), np.concatenate(sets), parts)
+                    keys, sets, n = [], [], 0
         if n:
-            yield blocks()
+            yield _pack(np.concatenate(keys), np.concatenate(sets), parts)
 
     def match(table: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, 2) for x in table["pairs"]])
-        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:, 0] != pairs[:-1, 0]]))
-        sizes = np.diff([*first, len(pairs)])
-        several = np.minimum.reduceat(pairs[:, 1], first) != np.maximum.reduceat(pairs[:, 1], first)
-        pairs = pairs[np.repeat(several, sizes)]
-        order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-        pairs = pairs[order]
-        new = np.ones(len(pairs), bool)
-        new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-        found = np.ascontiguousarray(pairs[new].T).view(np.int64)
-        return pa.table({"key": found[0], "set_id": found[1]})
-
+        keys, sets = _unpack(table)
+        order = np.argsort(keys, kind="stable")
+        keys, sets = keys[order], sets[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        hub = np.minimum.reduceat(sets, first)
+        several = hub != np.maximum.reduceat(sets, first)
+        sizes = np.diff([*first, len(keys)])
+        chosen = np.repeat(several, sizes)
+        keys, sets, hub = keys[chosen], sets[chosen], np.repeat(hub[several], sizes[several])
+        order = np.lexsort((sets, keys))
+        keys, sets, hub = keys[order], sets[order], hub[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+        part = np.uint64(table["part"][0].as_py()) << np.uint64(40)
+        return pa.table({"key": (keys[new] | part).view(np.int64), "set_id": sets[new].view(np.int64), "hub": hub[new].view(np.int64)})
+
+    blocks = "part int, sets binary, sizes binary, low binary, high binary"
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(index, "part int, pairs binary").groupBy("part").applyInArrow(match, "key long, set_id long")
+    return texts.mapInArrow(index, blocks).groupBy("part").applyInArrow(match, "key long, set_id long, hub long")
 
 
 def _shingle_arrays(docs: DataFrame) -> DataFrame:
@@ -252,17 +283,34 @@ def connected(links: DataFrame) -> DataFrame:
             return links.selectExpr("a AS node", "b AS root")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar."""
+def _linked(pairs: DataFrame, samples: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar; ``samples`` has a document for each set.
+
+    Two sets differ in at least as many shingles as the counts in their cells.
+    Only pairs that these don't rule out have their texts read again.
+    """
+    a, b = (samples.select(*(F.col(c).alias(f"{c}_{x}") for c in samples.columns)).withColumnRenamed(f"set_id_{x}", x) for x in "ab")
+    differ = "aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(x - y)), 0L, (x, y) -> x + y)"
+    likely = pairs.join(a, "a").join(b, "b").where(f"{100 + SIMILAR} * {differ} <= {100 - SIMILAR} * (n_shingles_a + n_shingles_b)")
+    likely = stored(likely.select("a", "b", "doc_id_a", "doc_id_b"), "likely-pairs")
+    wanted = stored(likely.selectExpr("doc_id_a AS doc_id").union(likely.select("doc_id_b")).distinct().coalesce(1), "compared-documents")
+    sets = stored(_shingle_arrays(docs.join(wanted, "doc_id", "left_semi")), "compared-sets")
     a, b = sets.selectExpr("set_id AS a", "shingles AS first"), sets.selectExpr("set_id AS b", "shingles AS second")
-    shared = F.size(F.array_intersect("first", "second"))
     return (
-        pairs.join(a, "a").join(b, "b").withColumn("shared", shared)
-        .where((100 + SIMILAR) * F.col("shared") >= SIMILAR * (F.size("first") + F.size("second")))
+        likely.select("a", "b").join(a, "a").join(b, "b")
+        .where((100 + SIMILAR) * F.size(F.array_intersect("first", "second")) >= SIMILAR * (F.size("first") + F.size("second")))
         .select("a", "b")
     )
 
 
+def _open(keys: DataFrame, roots: DataFrame) -> DataFrame:
+    """Those of ``keys`` (key, set_id) whose sets are not all in one group yet."""
+    rooted = keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
+    rooted = rooted.repartition("key")  # serves the sums and the join
+    several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
+    return stored(rooted.join(several, "key").select("key", "set_id"), "open-keys")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with the group of similar documents it belongs to.
 
@@ -287,9 +335,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     keys = stored(shared_keys(docs, plans, max(8, -(-size // PART_BYTES))), "shared-keys")
 
-    samples = rows.join(keys.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(_shingle_arrays(docs.join(stored(samples.select("doc_id"), "compared-documents"), "doc_id")), "compared-sets")
-    roots, hubs_each = stored(keys.selectExpr("set_id AS node", "set_id AS root").limit(0), "roots"), 1
+    samples = rows.join(keys.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("cells").alias("cells"))
+    samples = stored(samples, "compared-samples")
+    # First each set is compared with the one that is the hub of most of its keys, which joins most of each group.
+    nearest = keys.where("set_id != hub").groupBy("set_id").agg(F.mode("hub", True).alias("hub"))
+    roots = connected(_linked(nearest.selectExpr("set_id AS a", "hub AS b"), samples, docs))
+    keys, hubs_each = _open(keys.select("key", "set_id"), roots), 16
     while keys.limit(1).count():
         # Each key's sets are compared with the smallest set of each of ``hubs_each`` random shares of them.
         share = F.pmod(F.xxhash64("set_id", F.lit(hubs_each)), F.lit(hubs_each))
@@ -297,14 +348,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         joined = stored(keys.join(hubs, "key"), "hubs")
         pairs = joined.select("set_id", F.explode("hubs").alias("hub")).where("set_id != hub").selectExpr("greatest(set_id, hub) AS a", "least(set_id, hub) AS b").distinct()
         a, b = roots.selectExpr("node AS a", "root AS root_a"), roots.selectExpr("node AS b", "root AS root_b")
-        apart = pairs.join(a, "a", "left").join(b, "b", "left").where("NOT coalesce(root_a = root_b, false)").select("a", "b")
-        roots = connected(_linked(apart, sets).union(roots.selectExpr("node AS a", "root AS b")))
-        # Hubs are done; a key is done when the rest of its sets are in one group.
-        rest = joined.where(~F.array_contains("hubs", F.col("set_id"))).select("key", "set_id")
-        rest = rest.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
-        rest = stored(rest, "open-keys")
-        several = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-        keys, hubs_each = stored(rest.join(several, "key").select("key", "set_id"), "open-keys"), hubs_each * 4 if hubs_each > 1 else 16
+        apart = pairs.join(a, "a", "left").join(b, "b", "left").where("NOT coalesce(coalesce(root_a, a) = coalesce(root_b, b), false)").select("a", "b")
+        new = stored(_linked(apart, samples, docs), "new-links")
+        if new.limit(1).count():
+            roots = connected(new.union(roots.selectExpr("node AS a", "root AS b")))
+        # Hubs are done, and so is a key when the rest of its sets are in one group.
+        keys, hubs_each = _open(joined.where(~F.array_contains("hubs", F.col("set_id"))).select("key", "set_id"), roots), hubs_each * 4
 
     grouped = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.when(F.col("set_id") != 0, F.coalesce("root", "set_id"))
