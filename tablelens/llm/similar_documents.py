@@ -31,6 +31,8 @@ SIMILAR = 80
 BAND_GROWTH = 1.5
 #: One in so many documents of a size is expected to share a small subset by chance.
 CHANCE = 100_000
+#: A key that more sets have is common.
+COMMON = 8
 #: Cells of the counts that rule out pairs before their sets are fetched.
 CELLS = 64
 #: Text bytes for each part of the index, about.
@@ -119,16 +121,17 @@ def signatures(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.where(np.diff(ends) > 0, mix(total + np.diff(ends).astype(np.uint64)) | np.uint64(1), np.uint64(0))
 
 
-def index_keys(found: np.ndarray, ends: np.ndarray, plans: dict[int, Segments]) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, the row of each): two similar sets that differ have a key in common.
+def index_keys(found: np.ndarray, ends: np.ndarray, plans: dict[int, Segments]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, the row, band and room of each): two similar sets that differ have a key in common.
 
     A set is indexed with the segments of its own band and, for smaller
-    partners, with those of the band below if these reach it.
+    partners, with those of the band below if these reach it. With each similar
+    set it shares more than ``room`` keys of one of these bands.
     """
     sizes = np.diff(ends)
     own = np.searchsorted(bands(), sizes, "right") - 1
     least = np.searchsorted(bands(), -(-sizes * SIMILAR // 100), "right") - 1
-    keys, rows = [], []
+    keys, rows, of_band, rooms = [], [], [], []
     for band, plan in plans.items():
         chosen = np.flatnonzero((sizes > 0) & (least <= band) & (band <= own))
         if not len(chosen):
@@ -152,7 +155,11 @@ def index_keys(found: np.ndarray, ends: np.ndarray, plans: dict[int, Segments])
         less = np.flatnonzero((segment < plan.loose) & ((held[cell] > 1) | complete[cell]))
         keys.append(mix(sums[cell[less]] - value[less] + salt[segment[less]]))
         rows.append(chosen[row[less]])
-    return np.concatenate([*keys, np.zeros(0, np.uint64)]), np.concatenate([*rows, np.zeros(0, np.int64)])
+        # A loose segment counts twice, so half as many keys are surely shared.
+        room = np.maximum(0, plan.spare - weak) // (2 if plan.loose else 1)
+        rooms.append(np.concatenate([room[whole // plan.count], room[row[less]]]))
+        of_band.append(np.full(len(whole) + len(less), band))
+    return np.concatenate([*keys, np.zeros(0, np.uint64)]), *(np.concatenate([*x, np.zeros(0, np.int64)]) for x in (rows, of_band, rooms))
 
 
 def _shingled(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -181,73 +188,77 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sign, f"doc_id {kind}, n_shingles long, set_id long, cells array<int>")
 
 
-def _pack(keys: np.ndarray, sets: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for each part of the index: each set with the number of its keys there, and 40 bits of each key."""
+def _pack(keys: np.ndarray, sets: np.ndarray, bands_: np.ndarray, rooms: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row for each part of the index: each set and band with its room and number of keys there, and 40 bits of each key."""
     part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    order = np.lexsort((sets, part))
-    keys, sets, part = keys[order], sets[order], part[order]
-    first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (sets[1:] != sets[:-1])]))
-    sizes = np.diff([*first, len(keys)]).astype(np.uint32)
+    order = np.lexsort((bands_, sets, part))
+    keys, sets, part, bands_, rooms = keys[order], sets[order], part[order], bands_[order], rooms[order]
+    first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (sets[1:] != sets[:-1]) | (bands_[1:] != bands_[:-1])]))
+    sizes = np.diff([*first, len(keys)])
     distinct, start = np.unique(part, return_index=True)
     of_keys, of_sets = [*start, len(keys)], [*np.searchsorted(first, start), len(first)]
-    cut = lambda values, bounds: pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
+
+    def cut(values: np.ndarray, bounds: list[int]) -> pa.Array:
+        return pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
+
+    about = np.stack([sizes, bands_[first], np.minimum(rooms[first], 1 << 30)], axis=1).astype(np.uint32)
     low, high = keys.astype(np.uint32), (mix(keys) >> np.uint64(56)).astype(np.uint8)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(distinct.astype(np.int32)), cut(sets[first], of_sets), cut(sizes, of_sets), cut(low, of_keys), cut(high, of_keys)],
-        ["part", "sets", "sizes", "low", "high"],
-    )
+    columns = [pa.array(distinct.astype(np.int32)), cut(sets[first], of_sets), cut(about, of_sets), cut(low, of_keys), cut(high, of_keys)]
+    return pa.RecordBatch.from_arrays(columns, ["part", "sets", "about", "low", "high"])
 
 
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, the set of each) of one part of the index."""
-    sets, sizes, low, high = (
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, the set of each, its band and room) of one part of the index."""
+    sets, about, low, high = (
         np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-        for name, kind in (("sets", np.uint64), ("sizes", np.uint32), ("low", np.uint32), ("high", np.uint8))
+        for name, kind in (("sets", np.uint64), ("about", np.uint32), ("low", np.uint32), ("high", np.uint8))
     )
-    return low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), np.repeat(sets, sizes)
+    about = about.reshape(-1, 3)
+    return low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), np.repeat(sets, about[:, 0]), np.repeat(about[:, 1:], about[:, 0], axis=0)
 
 
 def shared_keys(docs: DataFrame, plans: dict[int, Segments], parts: int) -> DataFrame:
-    """(key, set_id, hub) for all index keys that two different sets have; ``hub`` is the smallest of the key's sets.
+    """All index keys that two different sets have: key, set_id, n (of the key's sets), band and room.
 
-    Keys travel in blocks, one for each part of the index and task, and are
-    matched inside their part; keys of one set alone, nearly all, end there.
+    Keys travel in blocks, one for each part of the index and
+    task, and are matched inside their part; keys of one set alone, nearly all,
+    end there.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sets, n = [], [], 0
+        waiting, n = [], 0
         for batch in batches:
             for _, _, found, ends in _shingled(batch.column("text")):
-                new, rows = index_keys(found, ends, plans)
-                keys.append(new)
-                sets.append(signatures(found, ends)[rows])
-                n += len(new)
+                keys, rows, band, room = index_keys(found, ends, plans)
+                waiting.append((keys, signatures(found, ends)[rows], band, room))
+                n += len(keys)
                 if n >= GATHERED:
-                    yield _pack(np.concatenate(keys), np.concatenate(sets), parts)
-                    keys, sets, n = [], [], 0
+                    yield _pack(*map(np.concatenate, zip(*waiting, strict=True)), parts)
+                    waiting, n = [], 0
         if n:
-            yield _pack(np.concatenate(keys), np.concatenate(sets), parts)
+            yield _pack(*map(np.concatenate, zip(*waiting, strict=True)), parts)
 
     def match(table: pa.Table) -> pa.Table:
-        keys, sets = _unpack(table)
+        keys, sets, about = _unpack(table)
         order = np.argsort(keys, kind="stable")
-        keys, sets = keys[order], sets[order]
+        keys, sets, about = keys[order], sets[order], about[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        hub = np.minimum.reduceat(sets, first)
-        several = hub != np.maximum.reduceat(sets, first)
-        sizes = np.diff([*first, len(keys)])
-        chosen = np.repeat(several, sizes)
-        keys, sets, hub = keys[chosen], sets[chosen], np.repeat(hub[several], sizes[several])
+        several = np.repeat(np.minimum.reduceat(sets, first) != np.maximum.reduceat(sets, first), np.diff([*first, len(keys)]))
+        keys, sets, about = keys[several], sets[several], about[several]
         order = np.lexsort((sets, keys))
-        keys, sets, hub = keys[order], sets[order], hub[order]
+        keys, sets, about = keys[order], sets[order], about[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+        keys, sets, about = keys[new], sets[new], about[new]
+        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+        sizes = np.diff([*first, len(keys)])
         part = np.uint64(table["part"][0].as_py()) << np.uint64(40)
-        return pa.table({"key": (keys[new] | part).view(np.int64), "set_id": sets[new].view(np.int64), "hub": hub[new].view(np.int64)})
+        columns = [(keys | part).view(np.int64), sets.view(np.int64), np.repeat(sizes, sizes).astype(np.int64), *about.T.astype(np.int32)]
+        return pa.Table.from_arrays([pa.array(c) for c in columns], ["key", "set_id", "n", "band", "room"])
 
-    blocks = "part int, sets binary, sizes binary, low binary, high binary"
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(index, blocks).groupBy("part").applyInArrow(match, "key long, set_id long, hub long")
+    blocks = texts.mapInArrow(index, "part int, sets binary, about binary, low binary, high binary").groupBy("part")
+    return blocks.applyInArrow(match, "key long, set_id long, n long, band int, room int")
 
 
 def _shingle_arrays(docs: DataFrame) -> DataFrame:
@@ -311,6 +322,18 @@ def _open(keys: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(rooted.join(several, "key").select("key", "set_id"), "open-keys")
 
 
+def _needed(keys: DataFrame, roots: DataFrame) -> DataFrame:
+    """Open keys (key, set_id) without the common ones of sets that have few of these.
+
+    A set shares more than ``room`` keys with each similar set. If no more of
+    its keys are common, a rarer one leads to each of them, too.
+    """
+    still = _open(keys.select("key", "set_id"), roots)
+    keys = stored(keys.join(still, ["key", "set_id"]).select("key", "set_id", (F.col("n") > COMMON).alias("common"), "band", "room"), "open-keys")
+    few = keys.where("common").groupBy("set_id", "band").agg(F.count("*").alias("n"), F.max("room").alias("room")).where("n <= room").select("set_id", "band", F.lit(True).alias("common"))
+    return _open(keys.join(few, ["set_id", "band", "common"], "left_anti").select("key", "set_id"), roots)
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with the group of similar documents it belongs to.
 
@@ -335,16 +358,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     keys = stored(shared_keys(docs, plans, max(8, -(-size // PART_BYTES))), "shared-keys")
 
-    samples = rows.join(keys.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("cells").alias("cells"))
+    degrees = keys.groupBy("set_id").agg(F.sum("n").alias("degree"))
+    samples = rows.join(degrees, "set_id").groupBy("set_id", "degree").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("cells").alias("cells")
+    )
     samples = stored(samples, "compared-samples")
     # First each set is compared with the one that is the hub of most of its keys, which joins most of each group.
-    nearest = keys.where("set_id != hub").groupBy("set_id").agg(F.mode("hub", True).alias("hub"))
+    # Hubs are the sets that meet the most others, such as the text that many copies were made from.
+    hub = F.max(F.struct("degree", "set_id"))["set_id"].alias("hub")
+    hubs = keys.join(samples.select("set_id", "degree"), "set_id").groupBy("key").agg(hub)
+    nearest = keys.join(hubs, "key").where("set_id != hub").groupBy("set_id").agg(F.mode("hub", True).alias("hub"))
     roots = connected(_linked(nearest.selectExpr("set_id AS a", "hub AS b"), samples, docs))
-    keys, hubs_each = _open(keys.select("key", "set_id"), roots), 16
+    keys, hubs_each = _needed(keys, roots), 16
     while keys.limit(1).count():
-        # Each key's sets are compared with the smallest set of each of ``hubs_each`` random shares of them.
+        # Each key's sets are compared with the hub of each of ``hubs_each`` random shares of them.
         share = F.pmod(F.xxhash64("set_id", F.lit(hubs_each)), F.lit(hubs_each))
-        hubs = keys.groupBy("key", share.alias("share")).agg(F.min("set_id").alias("hub")).groupBy("key").agg(F.collect_list("hub").alias("hubs"))
+        hubs = keys.join(samples.select("set_id", "degree"), "set_id").groupBy("key", share.alias("share")).agg(hub).groupBy("key").agg(F.collect_list("hub").alias("hubs"))
         joined = stored(keys.join(hubs, "key"), "hubs")
         pairs = joined.select("set_id", F.explode("hubs").alias("hub")).where("set_id != hub").selectExpr("greatest(set_id, hub) AS a", "least(set_id, hub) AS b").distinct()
         a, b = roots.selectExpr("node AS a", "root AS root_a"), roots.selectExpr("node AS b", "root AS root_b")
