@@ -171,7 +171,8 @@ def train(docs: DataFrame) -> BigramModel:
     """Count all words and pairs in the texts of ``docs`` (text) and write the model to the shared folder.
 
     Words are what stands between ASCII white space, with A-Z in lower case; a
-    null text is empty. An empty table gives a model without words.
+    null text is empty. An empty table gives a model without words, by which
+    every text is certain.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string").alias("text"))
