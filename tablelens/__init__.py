@@ -11,7 +11,6 @@ The package is organised in layers:
   profiles, shares, histograms, density curves and the phi-K association.
 * ``plans``     - the property-listing and food-venue analyses composed from
   the operators, plus ``run_*`` jobs that read a folder of tables.
-* ``streaming`` - intentionally empty; every analysis reads static tables.
 """
 
 __all__ = ["sources", "functions", "operators", "plans"]

@@ -23,9 +23,11 @@ def round_half_up(c: ColumnOrName, digits: int = 2) -> Column:
 
     The double is first cast to ``decimal(38,9)`` so that 1.015 rounds to
     1.02 as written, then rounded and returned as double. Values too large
-    for the decimal become NULL instead of failing the job.
+    for the decimal have no fraction and are returned as they are.
     """
-    return F.round(_col(c).try_cast("decimal(38,9)"), digits).cast("double")
+    value = _col(c).cast("double")
+    rounded = F.round(_col(c).try_cast("decimal(38,9)"), digits).cast("double")
+    return F.coalesce(rounded, F.when(~F.isnan(value), value))
 
 
 def round_half_even(c: ColumnOrName, digits: int = 2) -> Column:

@@ -23,31 +23,6 @@ def range_partitions(spark: SparkSession, requested: int | None = None) -> int:
         return DEFAULT_PARTITIONS
 
 
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
-# Largest number of rows one task may number on its own for a global rank (one
-# spillable sort). Beyond it, ranking switches to range partitions numbered in
-# parallel, which first writes every row once.
-SINGLE_TASK_ROWS = 2_000_000
-# Largest number of distinct values one task may rank for exact quantiles.
-# The range plan only writes (value, count) pairs, so it pays off sooner:
-# measured on 8 cores it is already faster at about half a million values.
-SINGLE_TASK_VALUES = 100_000
-# Session setting overriding both limits (0 forces the parallel plans).
-SINGLE_TASK_ROWS_SETTING = "tablelens.singleTaskRows"
-
-
-def single_task_limit(spark: SparkSession, requested: int | None = None,
-                      default: int = SINGLE_TASK_ROWS) -> int:
-    """Row budget for ranking in one task: ``requested``, the session setting, or ``default``."""
-    if requested is not None:
-        return int(requested)
-    value = spark.conf.get(SINGLE_TASK_ROWS_SETTING, None)
-    return int(value) if value not in (None, "") else default
-
-
 def materialize(df: DataFrame, name: str = "ranked") -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 

@@ -7,10 +7,7 @@ square metre over billions of listings, and an exact answer is required: the
 outlier filter compares strictly against these limits, so a limit off by one
 rank removes every flat sharing that value.
 
-When every key's distinct values are few enough for one task (the common
-case for measured quantities with limited precision; at most 100,000 per
-key by default, checked by a count) they are ranked by a window with one
-task per key. Otherwise the plan is fully distributed:
+The plan is fully distributed:
 
 1. count rows per ``(key, value)`` with a map-side partial aggregate, so
    repeated values collapse before any shuffle;
@@ -30,7 +27,7 @@ Ranks use exact decimal arithmetic: a discrete percentile is the value at rank
 linear between its neighbours (``lo + (hi - lo) * frac``).
 
 The ``(key, value, count)`` table of step 1 is written once to the checkpoint
-folder. Its size check, the ranking and the plain moments (count, min, max,
+folder. The ranking and the plain moments (count, min, max,
 mean, standard deviation, see :func:`keyed_summary`) all read that copy, so
 the input - often a join of two large tables - is computed exactly once.
 """
@@ -44,12 +41,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.parameters import one_row
 from tablelens.operators.partitioning import (
-    SINGLE_TASK_VALUES,
     materialize,
     range_partitions,
-    single_task_limit,
 )
 
 
@@ -93,7 +87,6 @@ def keyed_quantiles(
     value: str,
     wanted: Sequence[Quantile],
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` for every combination of ``keys``.
 
@@ -102,13 +95,11 @@ def keyed_quantiles(
     ``wanted`` quantile. With no keys the result has one row, or none when
     there is no value at all.
 
-    The distinct ``(key, value)`` pairs are counted first. When no key has
-    more than ``single_task_rows`` distinct values, each key's values are
-    ranked by one window task; otherwise the range-partitioned plan spreads
-    every key over many tasks.
+    The distinct ``(key, value)`` pairs are counted first, then ranked in
+    range partitions, which spread every key over many tasks.
     """
     counted, ckeys = value_counts(values, keys, value)
-    result = counted_quantiles(counted, ckeys, value, wanted, partitions, single_task_rows)
+    result = counted_quantiles(counted, ckeys, value, wanted, partitions)
     return result.drop("_all") if not keys else result
 
 
@@ -139,20 +130,12 @@ def counted_quantiles(
     value: str,
     wanted: Sequence[Quantile],
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Exact quantiles per key from a :func:`value_counts` table.
 
-    The window plan ranks each key in one task, so it is chosen when the key
-    with the most distinct values fits one task's budget (one small aggregate
-    over the count table); many small keys still rank in parallel. A key
-    beyond the budget sends every key through the range plan.
+    Range partitions spread every key over many tasks, whatever its size.
     """
-    largest = one_row(counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d").alias("_m")))
-    if (largest["_m"] or 0) <= single_task_limit(counted.sparkSession, single_task_rows, SINGLE_TASK_VALUES):
-        picked, totals = _pick_in_one_task(counted, keys, value, wanted)
-    else:
-        picked, totals = _pick_in_ranges(counted, keys, value, wanted, partitions)
+    picked, totals = _pick_in_ranges(counted, keys, value, wanted, partitions)
     return _assemble(picked, totals, keys, wanted)
 
 
@@ -191,7 +174,6 @@ def keyed_summary(
     wanted: Sequence[Quantile],
     with_std: bool = False,
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Count, extremes, mean, optional std and exact quantiles of ``value`` per key, from one input pass.
 
@@ -200,7 +182,7 @@ def keyed_summary(
     and one column per ``wanted`` quantile.
     """
     counted, ckeys = value_counts(values, keys, value)
-    quants = counted_quantiles(counted, ckeys, value, wanted, partitions, single_task_rows).drop("n")
+    quants = counted_quantiles(counted, ckeys, value, wanted, partitions).drop("n")
     moments = counted_moments(counted, ckeys, value, with_std)
     result = moments.join(quants, ckeys)
     return result.drop("_all") if not keys else result
@@ -210,30 +192,6 @@ def _wanted_ranks(totals: DataFrame, keys: list[str], wanted: Sequence[Quantile]
     return totals.select(*keys, "_n", F.inline(_rank_slots(wanted)))
 
 
-def _pick_in_one_task(counted: DataFrame, keys: list[str], value: str, wanted: Sequence[Quantile]):
-    """Running counts per key in value order; each key's distinct values fit one task.
-
-    One window pass gives each distinct value its running count and the key's
-    total; the wanted ranks follow from the total on the same row, so the
-    values covering them are picked without a join.
-    """
-    by_key = Window.partitionBy(*keys)
-    cum = counted.select(
-        *keys, value, "_cnt",
-        F.sum("_cnt").over(by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_cnt").over(by_key).alias("_n"),
-    )
-    covered = F.filter(
-        _rank_slots(wanted),
-        lambda r: (r["rank"] > F.col("_cum") - F.col("_cnt")) & (r["rank"] <= F.col("_cum")),
-    )
-    picked = (
-        cum.select(*keys, "_n", F.col(value).alias("_v"), F.explode(covered).alias("_slot"))
-        .select(*keys, "_n", "_v", F.col("_slot.slot").alias("slot"), F.col("_slot.side").alias("side"))
-    )
-    return picked, None
-
-
 def _pick_in_ranges(counted: DataFrame, keys: list[str], value: str, wanted: Sequence[Quantile],
                     partitions: int | None):
     """Range-partitioned ranking for many distinct values (see the module notes)."""
@@ -299,7 +257,6 @@ def column_quantiles(
     columns: Sequence[str],
     wanted: Sequence[Quantile],
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of several columns in one pass.
 
@@ -315,14 +272,13 @@ def column_quantiles(
             ])
         )
     )
-    return keyed_quantiles(long, ["column_name"], "value", wanted, partitions, single_task_rows)
+    return keyed_quantiles(long, ["column_name"], "value", wanted, partitions)
 
 
 def quantile_row(
     df: DataFrame,
     spec: dict[str, tuple[str, float, bool]],
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """One-row table of named quantiles: ``{out: (column, p, interpolate)}``.
 
@@ -332,7 +288,7 @@ def quantile_row(
     wanted = []
     for out, (_, p, interp) in spec.items():
         wanted.append(Quantile(f"_q_{out}", p, interp))
-    per_column = column_quantiles(df, columns, wanted, partitions, single_task_rows)
+    per_column = column_quantiles(df, columns, wanted, partitions)
     aggs = [
         F.max(F.when(F.col("column_name") == c, F.col(f"_q_{out}"))).alias(out)
         for out, (c, _, _) in spec.items()

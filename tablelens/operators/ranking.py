@@ -9,12 +9,11 @@ inside its partition and whose high bits are the partition index. The rows per
 partition - one small row per partition - are cumulated into offsets and
 broadcast back, giving every row its exact global rank. The numbered table is
 written once to the checkpoint folder so the offsets and the rows come from
-the same partitions. Inputs of at most ``tablelens.singleTaskRows`` (default
-2,000,000) rows, checked by a count, are simply numbered by one window task.
+the same partitions.
 
 The input itself - typically a filtered join - is written once first, so the
-row count, the sampling of range bounds and the numbering all read that copy
-instead of recomputing the join three times. Select only the columns needed
+sampling of range bounds and the numbering both read that copy instead of
+recomputing the join. Select only the columns needed
 downstream before ranking; the copy holds exactly the given columns.
 
 Tiles follow SQL ``ntile``: with ``n`` rows, ``q = n div k`` and
@@ -28,32 +27,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.partitioning import materialize, range_partitions, single_task_limit
+from tablelens.operators.partitioning import materialize, range_partitions
 
 _LOCAL_BITS = 33
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column | str], partitions: int | None = None,
-                single_task_rows: int | None = None, write_input: bool = True) -> DataFrame:
+                write_input: bool = True) -> DataFrame:
     """Add ``row_index`` (0-based global position) and ``row_count`` (n).
 
     ``order_by`` must identify rows uniquely (end it with a key), otherwise
-    rows with equal keys are numbered in an arbitrary order. Up to
-    ``single_task_rows`` rows are numbered by one window task; more rows go
-    through range partitions numbered in parallel. ``write_input=False``
+    rows with equal keys are numbered in an arbitrary order. ``write_input=False``
     skips the copy of the input when it is already a cheap read of a written
     table.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     if write_input:
         df = materialize(df, "rank-input")
-    total = df.count()
-    if total <= single_task_limit(df.sparkSession, single_task_rows):
-        return df.select(
-            "*",
-            (F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("row_index"),
-            F.lit(total).cast("long").alias("row_count"),
-        )
     nparts = range_partitions(df.sparkSession, partitions)
     numbered = materialize(
         df.repartitionByRange(nparts, *order)
@@ -98,11 +88,10 @@ def global_ntile(
     tiles: int,
     output: str = "tile",
     partitions: int | None = None,
-    single_task_rows: int | None = None,
     write_input: bool = True,
 ) -> DataFrame:
     """Assign every row to one of ``tiles`` equal-count ordered buckets."""
-    ranked = global_rank(df, order_by, partitions, single_task_rows, write_input)
+    ranked = global_rank(df, order_by, partitions, write_input)
     return ranked.withColumn(output, tile_of(F.col("row_index"), F.col("row_count"), tiles)).drop(
         "row_index", "row_count"
     )

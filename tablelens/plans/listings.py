@@ -116,11 +116,12 @@ def listing_date_range(advertisement: DataFrame) -> DataFrame:
 
 
 def listings_by_type(flats: DataFrame, settlement_type: DataFrame) -> DataFrame:
-    """Distinct flats per settlement type name; unmatched or missing types form one NULL group."""
+    """Flats, each a row with its own id, per settlement type name; unmatched or missing types form one NULL group."""
     return (
-        flats.join(settlement_type, "type_id", "left")
+        flats.groupBy("type_id").agg(F.count("id").alias("n"))
+        .join(settlement_type, "type_id", "left")
         .groupBy("type")
-        .agg(F.count_distinct("id").alias("count_adv"))
+        .agg(F.sum("n").alias("count_adv"))
         .orderBy(F.col("count_adv").desc(), F.col("type").asc_nulls_last())
     )
 
@@ -303,7 +304,7 @@ def sale_speed_tiles(t: ListingTables, tiles: int = 3) -> DataFrame:
 
     Ties on days are broken by id, so the cut is deterministic.
     """
-    sold = trimmed_listings(t).where(F.col("days_exposition").isNotNull())
+    sold = trimmed_listings(t).where(F.col("days_exposition").isNotNull()).select("id", "days_exposition")
     return global_ntile(sold, ["days_exposition", "id"], tiles).select(
         "id", "days_exposition", F.col("tile").cast("int")
     )
@@ -462,7 +463,7 @@ def town_ranking_by_locality(t: ListingTables, metro_id: str, town_type_id: str,
         .where((F.col("advs_count") > min_listings) & (F.col("sold") > 0))
     )
     return (
-        per_code.join(t.city, "city_id")
+        per_code.join(t.city, "city_id", "left")
         .select(
             "city_id", "city",
             F.col("advs_count").cast("long"),

@@ -130,6 +130,10 @@ def run_venue_bill_by_district_all(spark: SparkSession, folder: str) -> DataFram
     return V.venue_bill_by_district(read_venue_tables(spark, folder), positive_only=False)
 
 
+def run_venue_cup_price_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    return V.venue_cup_price_by_district(read_venue_tables(spark, folder))
+
+
 def run_venue_seats_describe(spark: SparkSession, folder: str) -> DataFrame:
     return V.venue_seats_describe(_info(spark, folder))
 

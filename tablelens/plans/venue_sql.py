@@ -172,6 +172,13 @@ FROM rest_info JOIN rest_price USING (id)
 WHERE middle_avg_bill > 0 AND district IS NOT NULL GROUP BY district
 """
 
+VENUE_CUP_PRICE_BY_DISTRICT_SQL = """
+SELECT district, count(*) AS venues, min(middle_coffee_cup) AS min_cup, avg(middle_coffee_cup) AS mean_cup,
+       max(middle_coffee_cup) AS max_cup
+FROM rest_info JOIN rest_price USING (id)
+WHERE middle_coffee_cup > 0 GROUP BY district
+"""
+
 VENUE_BILL_BY_DISTRICT_ALL_SQL = """
 SELECT district, min(middle_avg_bill) AS min_bill, avg(middle_avg_bill) AS mean_bill, max(middle_avg_bill) AS max_bill
 FROM rest_info JOIN rest_price USING (id)

@@ -336,6 +336,21 @@ def venue_top_chain_categories(info: DataFrame, exclude: str, k: int = 15) -> Da
     )
 
 
+def venue_cup_price_by_district(t: VenueTables) -> DataFrame:
+    """Lowest, mean and highest price of a cup of coffee per district, over venues with a price above 0.
+
+    For choosing where to open a coffee shop; ordered by mean price descending.
+    """
+    cup = F.col("middle_coffee_cup")
+    return (
+        t.rest_info.select("id", "district")
+        .join(t.rest_price.select("id", "middle_coffee_cup").where(cup > 0), "id")
+        .groupBy("district")
+        .agg(F.count(F.lit(1)).alias("venues"), F.min(cup).alias("min_cup"), F.avg(cup).alias("mean_cup"), F.max(cup).alias("max_cup"))
+        .orderBy(F.col("mean_cup").desc(), "district")
+    )
+
+
 def venue_bill_by_district(t: VenueTables, positive_only: bool = True) -> DataFrame:
     """Lowest, mean and highest mid bill per district.
 

@@ -47,18 +47,18 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return _nan_to_null(reader.parquet(table_path(folder, name)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV with a header line, commas, double-quoted fields and a declared schema.
 
     Empty unquoted fields become NULL; quoted fields keep embedded commas,
-    quotes and line breaks. ``multiLine`` is required for quoted line breaks
-    and still splits work by file.
+    and quotes. ``multi_line`` also allows line breaks in quoted fields; each file
+    is then read by one task.
     """
     return _nan_to_null(
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .schema(schema)

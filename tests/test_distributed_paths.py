@@ -1,4 +1,4 @@
-"""The range-partitioned ranking path gives the same listing results as the single-task path."""
+"""Ranking in range partitions gives the listing results that plain SQL gives."""
 
 import pytest
 
@@ -20,14 +20,7 @@ CASES = [
 ]
 
 
-@pytest.fixture
-def ranges_only(spark):
-    spark.conf.set("tablelens.singleTaskRows", "0")
-    yield spark
-    spark.conf.unset("tablelens.singleTaskRows")
-
-
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__.removeprefix("run_") for c in CASES])
-def test_range_path_matches_sql(ranges_only, job, sql):
+def test_range_path_matches_sql(spark, job, sql):
     folder = data_folder("sf0.01")
-    assert_same_rows(job(ranges_only, folder), folder, sql)
+    assert_same_rows(job(spark, folder), folder, sql)

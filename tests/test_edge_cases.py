@@ -45,6 +45,11 @@ def test_rounding_halves(spark):
     assert (row.up, row.even, row.b_up, row.b_even, row.c_up) == (0.13, 0.12, 1.02, 1.01, -3.0)
 
 
+def test_rounding_keeps_values_too_large_for_a_decimal(spark):
+    df = spark.createDataFrame([(1, 1e30), (2, -1e300), (3, None), (4, float("nan"))], "i int, x double")
+    assert [r.x for r in df.orderBy("i").select(round_half_up("x").alias("x")).collect()] == [1e30, -1e300, None, None]
+
+
 def test_trim_one_to_hundred(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 101)] + [(None,)], "v double")
     kept = percentile_trim(df, [TrimRule("v", 0.01, 0.99, keep_null=False)])
@@ -216,7 +221,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     df = spark.createDataFrame(rows, REST_INFO)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "venues")
     write_csv(df, path)
-    back = {r.id: r for r in read_csv(spark, path, REST_INFO).collect()}
+    back = {r.id: r for r in read_csv(spark, path, REST_INFO, multi_line=True).collect()}
     assert {r[0]: tuple(r) for r in rows} == {k: tuple(v) for k, v in back.items()}
 
 
@@ -255,3 +260,10 @@ def test_price_levels_and_name_groups_per_district(spark):
     top = [(r.name_key, r.category, r.outlets, r.spellings)
            for r in V.venue_top_chains_by_name_key(t.rest_info, "Кафе", 15).collect()]
     assert top == [("лазоша", "бар", 2, 2), ("елка", "кафе", 1, 2), ("лазоша", "кафе", 1, 1)]
+
+
+def test_cup_price_per_district(spark):
+    info = [(i, "n", "x", d, "кафе", None, 4.0, 0, None) for i, d in (("a", "D1"), ("b", "D1"), ("c", "D2"), ("d", "D3"), ("e", "D3"))]
+    price = [(i, None, None, None, cup) for i, cup in (("a", 100.0), ("b", 250.0), ("c", 300.0), ("d", 0.0), ("e", None), ("z", 90.0))]
+    rows = V.venue_cup_price_by_district(venue_tables(spark, info, price)).collect()
+    assert [tuple(r) for r in rows] == [("D2", 1, 300.0, 300.0, 300.0), ("D1", 2, 100.0, 175.0, 250.0)]

@@ -35,8 +35,8 @@ def test_hand_made_medians(spark):
     assert row["c"] == 2.5
 
 
-@pytest.mark.parametrize("partitions,single_task_rows", [(1, 0), (3, 0), (8, 0), (8, 10 ** 6)])
-def test_keyed_quantiles_match_bruteforce(spark, partitions, single_task_rows):
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_keyed_quantiles_match_bruteforce(spark, partitions):
     rng = np.random.default_rng(7)
     rows = []
     # A heavy key holding most rows, heavy repeated values, and a one-value key.
@@ -49,8 +49,7 @@ def test_keyed_quantiles_match_bruteforce(spark, partitions, single_task_rows):
     df = spark.createDataFrame(rows, "k string, v double")
     wanted = [Quantile("p01", 0.01), Quantile("p50", 0.5), Quantile("p99", 0.99),
               Quantile("q25", 0.25, True), Quantile("q50", 0.5, True), Quantile("q99", 0.99, True)]
-    got = {r["k"]: r for r in keyed_quantiles(df, ["k"], "v", wanted, partitions=partitions,
-                                              single_task_rows=single_task_rows).collect()}
+    got = {r["k"]: r for r in keyed_quantiles(df, ["k"], "v", wanted, partitions=partitions).collect()}
     assert "allnull" not in got
     for key in {r[0] for r in rows if r[0] != "allnull"}:
         vals = [v for k, v in rows if k == key]
@@ -61,23 +60,20 @@ def test_keyed_quantiles_match_bruteforce(spark, partitions, single_task_rows):
             assert r[q.name] == pytest.approx(ref, rel=1e-12, abs=1e-12), (key, q)
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10 ** 6])
-def test_column_quantiles_empty_column(spark, single_task_rows):
+def test_column_quantiles_empty_column(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
     got = {r["column_name"]: r for r in column_quantiles(
-        df, ["a", "b"], [Quantile("m", 0.5)], single_task_rows=single_task_rows).collect()}
+        df, ["a", "b"], [Quantile("m", 0.5)]).collect()}
     assert got["a"]["m"] == 1.0
     assert "b" not in got
-    row = quantile_row(df, {"a50": ("a", 0.5, False), "b50": ("b", 0.5, False)},
-                       single_task_rows=single_task_rows).collect()[0]
+    row = quantile_row(df, {"a50": ("a", 0.5, False), "b50": ("b", 0.5, False)}).collect()[0]
     assert row["a50"] == 1.0 and row["b50"] is None
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10 ** 6])
 @pytest.mark.parametrize("n,k", [(1, 3), (2, 3), (11, 3), (60, 7), (997, 3)])
-def test_global_ntile_matches_builtin(spark, n, k, single_task_rows):
+def test_global_ntile_matches_builtin(spark, n, k):
     df = spark.createDataFrame([(i, float((i * 37) % 5)) for i in range(n)], "id long, d double")
-    ours = global_ntile(df, ["d", "id"], k, partitions=4, single_task_rows=single_task_rows)
+    ours = global_ntile(df, ["d", "id"], k, partitions=4)
     builtin = df.withColumn("ref", F.ntile(k).over(Window.orderBy("d", "id")))
     joined = ours.join(builtin, ["id", "d"])
     assert joined.count() == n
@@ -90,8 +86,7 @@ def test_equal_values_tile_sizes(spark):
     assert sizes == {1: 4, 2: 4, 3: 3}
 
 
-@pytest.mark.parametrize("single_task_rows", [None, 0])
-def test_keyed_summary_matches_numpy(spark, single_task_rows):
+def test_keyed_summary_matches_numpy(spark):
     rng = np.random.default_rng(7)
     rows = [("heavy", float(v)) for v in rng.integers(0, 500, 3000)]
     rows += [("heavy", None)] * 50
@@ -100,7 +95,7 @@ def test_keyed_summary_matches_numpy(spark, single_task_rows):
     df = spark.createDataFrame(rows, "k string, v double")
     wanted = [Quantile("p50", 0.5, True), Quantile("d90", 0.9, False)]
     got = {r["k"]: r for r in keyed_summary(df, ["k"], "v", wanted, with_std=True,
-                                            partitions=5, single_task_rows=single_task_rows).collect()}
+                                            partitions=5).collect()}
     assert "empty" not in got
     for key in ("heavy", "one", "constant", "spread"):
         values = np.array(sorted(v for k, v in rows if k == key and v is not None))

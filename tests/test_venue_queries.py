@@ -33,6 +33,7 @@ CASES = [
     (J.run_venue_top_chain_categories, S.VENUE_TOP_CHAIN_CATEGORIES_SQL),
     (J.run_venue_top_chains_by_name_key, S.VENUE_TOP_CHAINS_BY_NAME_KEY_SQL),
     (J.run_venue_bill_by_district, S.VENUE_BILL_BY_DISTRICT_SQL),
+    (J.run_venue_cup_price_by_district, S.VENUE_CUP_PRICE_BY_DISTRICT_SQL),
     (J.run_venue_bill_by_district_all, S.VENUE_BILL_BY_DISTRICT_ALL_SQL),
     (J.run_venue_seats_describe, S.VENUE_SEATS_DESCRIBE_SQL),
     (J.run_venue_rating_describe, S.VENUE_RATING_DESCRIBE_SQL),
