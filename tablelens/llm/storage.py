@@ -9,17 +9,12 @@ import uuid
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelens.sources.writers import output_folder
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder path for one run of ``name`` under the session's checkpoint folder.
-
-    ``spark.checkpoint.dir`` or a folder set with ``setCheckpointDir`` must be
-    one that every executor reaches.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder path for one run of ``name`` under the session's checkpoint folder, which all executors reach."""
+    return output_folder(spark, name)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
