@@ -334,6 +334,40 @@ def _needed(keys: DataFrame, roots: DataFrame) -> DataFrame:
     return _open(keys.join(few, ["set_id", "band", "common"], "left_anti").select("key", "set_id"), roots)
 
 
+def _split_common(keys: DataFrame, samples: DataFrame, docs: DataFrame) -> DataFrame:
+    """``keys`` (key, set_id) with most entries of common ones replaced by those of single shingles.
+
+    Many sets can share small subsets, such as those of a passage, and yet
+    differ. The sets with common keys are therefore cut once more, into segments
+    of one shingle each. Similar sets then share a rare shingle, or the common
+    shingles of each are enough for four fifths of their joint set. Common keys
+    stay only where sizes allow the latter.
+    """
+    common = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > COMMON)
+    crowded = stored(keys.join(common, "key").select("key", "set_id"), "common-keys")
+    members = stored(samples.join(crowded.select("set_id").distinct(), "set_id").select("set_id", "doc_id", "n_shingles"), "crowded-sets")
+    sets = _shingle_arrays(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    single = sets.select("set_id", F.explode("shingles").alias("key")).repartition("key")  # serves the sums and the join
+    few = single.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= COMMON)
+    rare = stored(single.join(few, "key").select("key", "set_id", "n"), "rare-shingles")
+
+    # The largest set that can be similar to this one through common shingles alone.
+    largest = F.floor(((100 + SIMILAR) * (F.col("n_shingles") - F.coalesce("rare", F.lit(0))) - SIMILAR * F.col("n_shingles")) / SIMILAR)
+    rares = rare.groupBy("set_id").agg(F.count("*").alias("rare"))
+    sized = stored(members.join(rares, "set_id", "left").select("set_id", "n_shingles", largest.alias("largest")).join(crowded, "set_id"), "common-keys")
+    limits = sized.groupBy("key").agg(F.min("n_shingles").alias("low"), F.max("largest").alias("high"))
+    still = sized.join(limits, "key").where("largest >= low AND n_shingles <= high")
+    return keys.join(common, "key", "left_anti").union(rare.where("n > 1").select("key", "set_id")).union(still.select("key", "set_id"))
+
+
+def _ranked(keys: DataFrame, roots: DataFrame, samples: DataFrame) -> DataFrame:
+    """``keys`` with ``rank``: sets of small groups come first, then those that meet the most others."""
+    sizes = roots.groupBy("root").agg(F.count("*").alias("n"))
+    grouped = roots.join(sizes, "root").select(F.col("node").alias("set_id"), "n").union(sizes.select("root", "n"))
+    rank = F.struct((-F.coalesce("n", F.lit(0))).alias("group"), "degree", "set_id").alias("rank")
+    return keys.join(samples.select("set_id", "degree").join(grouped, "set_id", "left").select("set_id", rank), "set_id")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with the group of similar documents it belongs to.
 
@@ -343,9 +377,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     both. Texts without words, null ones included, link with nothing. Other
     columns are ignored; an empty table gives an empty result.
 
-    Equal sets are joined first. Then, round by round, all sets with a key in
-    common are compared with a few of them; sets that are already in one group
-    need no comparison, so large groups take few. Rounds end when every pair
+    Equal sets are joined first, then each set with the one that leads most of
+    its keys. Keys that many sets still share are cut into single shingles.
+    Then, round by round, all sets with a key in common are compared with a few
+    of them; sets that are already in one group need no comparison, so large
+    groups take few. Rounds end when every pair
     with a common key is compared or in one group.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links
@@ -369,13 +405,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     hubs = keys.join(samples.select("set_id", "degree"), "set_id").groupBy("key").agg(hub)
     nearest = keys.join(hubs, "key").where("set_id != hub").groupBy("set_id").agg(F.mode("hub", True).alias("hub"))
     roots = connected(_linked(nearest.selectExpr("set_id AS a", "hub AS b"), samples, docs))
-    keys, hubs_each = _needed(keys, roots), 16
+    keys, hubs_each = _open(_split_common(_needed(keys, roots), samples, docs), roots), 16
     while keys.limit(1).count():
-        # Each key's sets are compared with the hub of each of ``hubs_each`` random shares of them.
+        # Each key's sets are compared with the hub of each of ``hubs_each`` random shares of them. Hubs now are
+        # sets outside the large groups: once these are done, the rest of a key's sets are in one group.
         share = F.pmod(F.xxhash64("set_id", F.lit(hubs_each)), F.lit(hubs_each))
-        hubs = keys.join(samples.select("set_id", "degree"), "set_id").groupBy("key", share.alias("share")).agg(hub).groupBy("key").agg(F.collect_list("hub").alias("hubs"))
+        hubs = _ranked(keys, roots, samples).groupBy("key", share.alias("share")).agg(F.max("rank")["set_id"].alias("hub")).groupBy("key").agg(F.collect_list("hub").alias("hubs"))
         joined = stored(keys.join(hubs, "key"), "hubs")
-        pairs = joined.select("set_id", F.explode("hubs").alias("hub")).where("set_id != hub").selectExpr("greatest(set_id, hub) AS a", "least(set_id, hub) AS b").distinct()
+        of_set = joined.groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))  # most keys of a set have the same hubs
+        pairs = of_set.select("set_id", F.explode("hubs").alias("hub")).where("set_id != hub").selectExpr("greatest(set_id, hub) AS a", "least(set_id, hub) AS b").distinct()
         a, b = roots.selectExpr("node AS a", "root AS root_a"), roots.selectExpr("node AS b", "root AS root_b")
         apart = pairs.join(a, "a", "left").join(b, "b", "left").where("NOT coalesce(coalesce(root_a, a) = coalesce(root_b, b), false)").select("a", "b")
         new = stored(_linked(apart, samples, docs), "new-links")

@@ -38,6 +38,21 @@ def test_groups_equal_those_of_all_pairs(spark, seed):
     assert found == expected_groups(texts)
 
 
+def test_variants_of_one_text_that_mostly_differ_too_much(spark):
+    rng = random.Random(3)
+    base = sentence(rng, 120).split()
+    texts = []
+    for i in range(150):  # more changes than similar texts allow, some of them shared
+        words = list(base) if i % 5 else texts[rng.randrange(len(texts))].split() if texts else list(base)
+        for _ in range(rng.choice((1, 2, 3, 4, 5, 6, 8))):
+            words[rng.randrange(len(words))] = f"w{rng.randrange(40)}"
+        texts.append(" ".join(words[: rng.choice((120, 120, 118, 110))]))
+    passage = " ".join(base[:60])
+    texts += [f"{passage} {sentence(rng, 30)}" for _ in range(40)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(spark, texts)).collect()}
+    assert found == expected_groups(texts)
+
+
 def test_segment_weights_exceed_the_largest_difference():
     for band in range(4, 40):
         for documents_ in (1, 10**4, 10**9):
