@@ -36,9 +36,9 @@ COMMON = 8
 #: Cells of the counts that rule out pairs before their sets are fetched.
 CELLS = 64
 #: Text bytes for each part of the index, about.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Index entries that a task gathers before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 250_000
 
 
 @lru_cache(maxsize=1)
