@@ -22,8 +22,6 @@ from tablelens.llm.tokens import WHITE_SPACE, batches_of_words
 
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0)
-#: Pairs that occur less often leave their probability to the words alone.
-LEAST_PAIRS = 2
 #: Text bytes for each file of the model, about.
 PART_BYTES = 16 << 20
 #: Tokens that a task gathers before it adds them up.
@@ -224,9 +222,8 @@ def train(docs: DataFrame) -> BigramModel:
         start = sum(words[:part])
         before = np.bincount((keys >> np.uint64(32)).astype(np.int64) - start, minlength=words[part]).astype(np.int64)
         write_bytes(f"{folder}/words-before-{part}", before)
-        often = counts >= LEAST_PAIRS
-        kept, n = _added(keys[often] << np.uint64(32) | keys[often] >> np.uint64(32), counts[often])
-        blocks = pa.Table.from_batches([_blocks(kept, n, model.id_part((kept >> np.uint64(32)).astype(np.int64)))])
+        turned, n = _added(keys << np.uint64(32) | keys >> np.uint64(32), counts)
+        blocks = pa.Table.from_batches([_blocks(turned, n, model.id_part((turned >> np.uint64(32)).astype(np.int64)))])
         # One row more, with part -1, for the figures of this part.
         figures = np.array([len(keys), *(np.sum(counts == k) for k in range(1, 5)), *(np.sum(before == k) for k in range(1, 5))], np.uint64)
         return pa.concat_tables([blocks, pa.table({"part": pa.array([-1], pa.int32()), "keys": pa.array([figures.tobytes()], pa.binary()), "counts": pa.array([b""], pa.binary())})])

@@ -74,7 +74,7 @@ def test_scores_equal_those_of_plain_counting(spark):
         alone = less(before[word], of_words) / len(pairs) + spread / (len(single) + 1)
         if not single[previous]:
             return alone
-        often = {b: c for (a, b), c in pairs.items() if a == previous and c >= language_model.LEAST_PAIRS}
+        often = {b: c for (a, b), c in pairs.items() if a == previous}
         rest = 1 - sum(less(c, of_pairs) for c in often.values()) / single[previous]
         return less(often.get(word, 0), of_pairs) / single[previous] + rest * alone
 
@@ -87,6 +87,12 @@ def test_scores_equal_those_of_plain_counting(spark):
         assert math.isclose(r.score, sum(math.log10(probability(a, b)) for a, b in zip([b"\n", *tokens], tokens, strict=False)), rel_tol=1e-9)
 
 
+def test_a_pair_seen_once_counts(spark):
+    model = language_model.train(documents(spark, ["a b", "c d", "a e", "c e"]))
+    seen, new = (r.score for r in language_model.score_texts(documents(spark, ["a b", "c b"]), model).orderBy("doc_id").collect())
+    assert seen > new + 0.1
+
+
 def test_a_model_of_no_texts_scores_texts(spark):
     model = language_model.train(documents(spark, ["a"]).limit(0))
     assert all(r.n_known == 0 and r.score == 0 for r in language_model.score_texts(documents(spark, ["a b", ""]), model).collect())
