@@ -1,6 +1,6 @@
 """Credentials in text: known formats, and strings that a primed compressor finds new.
 
-A string next to a word like "password" is reported when Zstandard, primed
+Each string near a word like "password" is reported when Zstandard, primed
 with common identifiers and given the text around it, still needs many bytes
 for it. Names, paths and repeated placeholders compress well; keys do not.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,12 +25,13 @@ HEX_STRING = re.compile(r"[0-9a-f]{16,}")
 #: The shortest value that an assignment must give.
 LEAST_ASSIGNED = 12
 
-#: Words that announce a credential, and the string of 12 characters or more that follows within 24 characters.
-SENSITIVE = re.compile(
-    r"(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|authorization|private[_ -]?key|access[_ -]?key|api[_-]?key)"
-    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{12,})",
-    re.I | re.A,
-)
+#: Words that announce a credential.
+SENSITIVE = re.compile(r"passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|authorization|private[_ -]?key|access[_ -]?key|api[_-]?key", re.I | re.A)
+#: What may be a key: an unbroken string, with the padding of base 64.
+STRING = re.compile(r"[A-Za-z0-9+/_-]{10,}={0,2}")
+LEAST_STRING = 12
+#: Characters between a string and a sensitive word, on either side and across lines, up to which it is measured.
+NEAR = 128
 #: One of these stands in each text that the two patterns for words match.
 ASSIGNED_PARTS = ("passw", "secret", "token", "api")
 SENSITIVE_PARTS = (*ASSIGNED_PARTS, "passphrase", "pwd", "credential", "bearer", "authorization", "key")
@@ -61,18 +63,34 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return (len(_compressor.compress(around + own)) - len(_compressor.compress(around))) / max(1, len(own))
 
 
+def novel_spans(text: str, fixed: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """New strings near sensitive words, and near other new strings, as a long key goes on over many lines."""
+    near = [m.span() for m in SENSITIVE.finditer(text)]
+    strings = [m.span() for m in STRING.finditer(text) if len(m[0]) >= LEAST_STRING] if near else []
+    ends, measured, novel = [end for _, end in strings], set(), []
+    taken = bytearray(len(text))
+    for start, end, _ in fixed:
+        taken[start:end] = b"\1" * (end - start)
+    while near:
+        first, last = near.pop()
+        for i in range(bisect_left(ends, first - NEAR), bisect_right(strings, (last + NEAR, len(text)))):
+            if i in measured:
+                continue
+            measured.add(i)
+            start, end = strings[i]
+            if 1 not in taken[start:end] and novelty(text[start:end], text[max(0, start - SURROUNDING) : start], text[end : end + SURROUNDING]) >= NOVEL:
+                novel.append((start, end, "novel"))
+                near.append((start, end))
+    return sorted(novel)
+
+
 def secret_spans(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
     """(spans of fixed format, novel spans), each (start, end, kind) in code points, the end exclusive."""
     lower = text.lower()
     fixed = [(*m.span(), "assign") for m in ASSIGNED.finditer(text) if len(m[2]) >= LEAST_ASSIGNED] if any(p in lower for p in ASSIGNED_PARTS) else []
     fixed += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)] if "AKIA" in text else []
     fixed += [(*m.span(), "hex") for m in HEX_STRING.finditer(text)]
-    novel = []
-    if any(p in lower for p in SENSITIVE_PARTS):
-        for m in SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            if not any(a < end and start < b for a, b, _ in fixed) and novelty(m[1], text[max(0, start - SURROUNDING) : start], text[end : end + SURROUNDING]) >= NOVEL:
-                novel.append((start, end, "novel"))
+    novel = novel_spans(text, fixed) if any(p in lower for p in SENSITIVE_PARTS) else []
     return fixed, novel
 
 
