@@ -106,14 +106,20 @@ def _date(m: re.Match, key: bytes, back: bool) -> str | None:
     return f"{new.year:04d}-{new.month:02d}-{new.day:02d}" if m["y"] else f"{new.day:02d}{m['s']}{new.month:02d}{m['s']}{new.year:04d}"
 
 
-#: Formats in the order in which they are sought; where two overlap, the first holds.
-FORMATS: dict[str, tuple[re.Pattern, Callable[[re.Match, bytes, bool], str | None]]] = {
-    "email": (re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9][A-Za-z0-9._%+-]*)(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
-    "date": (re.compile(r"(?<![\d./-])(?:(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)|(?P<d2>\d\d)(?P<s>[./])(?P<m2>\d\d)(?P=s)(?P<y2>\d{4}))(?![\d/-]|\.\d)", re.A), _date),
-    "ipv4": (re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", re.A), _address),
-    "phone": (re.compile(r"(?<![\w+])(\+\d{1,3}[ -]?)(\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{2,4}(?:[ -]?\d{2,4})?)(?!\d)", re.A), _phone),
-    "number": (re.compile(r"(?<![\w.+-])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\w|[.-]\d)", re.A), _number),
-}
+#: Country codes by how many digits always follow them.
+COUNTRIES = {10: "1|7|30|44|90|91", 9: "27|31|33|34|41|48|61|351|380|420|421", 8: "45|47|65|852"}
+#: Elsewhere numbers vary in length; they end with a group of four digits, or with the group after a shorter one.
+OTHER_PHONE = r"(?<![\w+])(\+\d{1,3}[ -]?)(\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?(?:\d{2,3}[ -]?\d{2,4}|\d{2,4}))(?!\d)"
+
+#: Formats in the order in which they are sought, each in the text between the values found before.
+FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes, bool], str | None]]] = [
+    ("email", re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9][A-Za-z0-9._%+-]*)(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
+    ("date", re.compile(r"(?<![\d./-])(?:(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)|(?P<d2>\d\d)(?P<s>[./])(?P<m2>\d\d)(?P=s)(?P<y2>\d{4}))(?![\d/-]|\.\d)", re.A), _date),
+    ("ipv4", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", re.A), _address),
+    *(("phone", re.compile(rf"(?<![\w+])(\+(?:{codes})[ -]?)((?:\(?\d\)?[ -]?){{{n - 1}}}\d)(?!\d)", re.A), _phone) for n, codes in COUNTRIES.items()),
+    ("phone", re.compile(OTHER_PHONE, re.A), _phone),
+    ("number", re.compile(r"(?<![\w.+-])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\w|[.-]\d)", re.A), _number),
+]
 _DIGIT = re.compile(r"[0-9]")
 
 
@@ -124,12 +130,13 @@ def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, list[
     """
     found: list[tuple[int, int, str, str]] = []
     numbers = _DIGIT.search(text) is not None
-    for kind, (pattern, replaced) in FORMATS.items():
+    for kind, pattern, replaced in FORMATS:
         if "@" in text if kind == "email" else numbers:
-            for m in pattern.finditer(text):
-                free = all(m.end() <= a or b <= m.start() for a, b, *_ in found)
-                if free and (new := replaced(m, key, back)) is not None:
-                    found.append((*m.span(), kind, new))
+            bounds = [0, *(x for f in sorted(found) for x in f[:2]), len(text)]
+            for first, last in zip(bounds[::2], bounds[1::2], strict=True):
+                for m in pattern.finditer(text, first, last):
+                    if (new := replaced(m, key, back)) is not None:
+                        found.append((*m.span(), kind, new))
     parts, at = [], 0
     for start, end, _, new in sorted(found):
         parts += [text[at:start], new]
