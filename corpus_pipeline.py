@@ -20,8 +20,14 @@ from tablelens.sources.readers import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with text in a language that the corpus names; ``lang`` stays as delivered."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
+    """Documents with text in a language that the corpus names; ``lang`` stays as delivered.
+
+    If no row names a language, none can be learned, and all documents with a letter stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
