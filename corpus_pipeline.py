@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.benchmark_overlap import without_benchmark
 from tablelens.llm.jobs import tokenizer_path
-from tablelens.llm.language import UNDETERMINED, identify_languages, learn_languages
+from tablelens.llm.language import identify_languages, learn_languages
 from tablelens.llm.packing import pack_documents
 from tablelens.llm.repeated_lines import without_repeated_lines
 from tablelens.llm.similar_documents import without_similar
@@ -19,16 +19,30 @@ from tablelens.llm.storage import stored
 from tablelens.sources.readers import table_path
 
 
+#: Texts that score less are in no learned language. Of 2,498 labelled documents kept from training, the lowest had 0.59;
+#: Russian, Japanese, Dutch, Polish and Italian texts and random letters had at most 0.26.
+LEAST_SCORE = 0.4
+#: The share of labelled documents that may lie below the limit. Where little text is labelled all score low, and the limit falls with them.
+LABELLED_BELOW = 0.05
+#: Texts with fewer than six letters are too short to tell their language.
+SIX_LETTERS = r"(?:\p{L}\P{L}*+){6}"
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with text in a language that the corpus names; ``lang`` stays as delivered.
 
-    If no row names a language, none can be learned, and all documents with a letter stay.
+    Texts without a letter go, and so do those of six letters or more whose
+    score lies below ``LEAST_SCORE``. If no row names a language, none can be
+    learned, and all documents with a letter stay.
     """
     model = learn_languages(docs)
+    worded = docs.where(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).where(F.col("lang_pred") == UNDETERMINED).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+        return worded
+    judged = worded.where(F.col("text").rlike(SIX_LETTERS))
+    low = identify_languages(judged.where("lang is not null"), model).approxQuantile("score", [LABELLED_BELOW], 0.001)
+    foreign = identify_languages(judged, model).where(F.col("score") < min([LEAST_SCORE, *low])).select("doc_id").distinct()
+    return worded.join(foreign, "doc_id", "left_anti").select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
