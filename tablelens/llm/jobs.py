@@ -15,9 +15,14 @@ from tablelens.llm.packing import pack_documents
 from tablelens.llm.pseudonyms import pseudonymise
 from tablelens.llm.repeated_lines import without_repeated_lines
 from tablelens.llm.secret_spans import find_secrets
+from tablelens.llm.shards import shuffle_into_shards
 from tablelens.llm.similar_documents import similar_documents
+from tablelens.llm.vector_codes import compress_vectors
 from tablelens.sources.readers import table_path
 
+#: Shards that the documents are dealt to.
+SHARDS = 8
+
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -79,3 +84,24 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies(_read(spark, folder, "documents"))
+
+
+def run_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' places in shards of equal row counts, with the size and checksum of each text.
+
+    ``grown_shard`` is null: with another number of shards, all rows move.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(_read(spark, folder, "documents"), SHARDS).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return compress_vectors(_read(spark, folder, "embeddings"))
