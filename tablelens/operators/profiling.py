@@ -6,7 +6,7 @@ rows; wide results are turned long with ``inline`` on the single result row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,3 +162,12 @@ def downcast_plan(df: DataFrame, integer_columns: Sequence[str], float_columns:
         entries.append(F.struct(F.lit(c).alias("column_name"), mn.alias("min"), mx.alias("max"),
                                 target.alias("target_type")))
     return ranges.select(F.inline(F.array(*entries)))
+
+
+def narrowed(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """``df`` with the columns of ``types`` stored in the types given there, as :func:`downcast_plan` names them.
+
+    Numbers become the nearest value of a narrower ``float``. A value that an
+    integer type can't hold stops the job in Spark's default ANSI mode.
+    """
+    return df.select(*(F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelens.plans import listing_market, listing_prices
 from tablelens.plans import listings as L
 from tablelens.sources.readers import read_listing_tables, read_table
 
@@ -120,6 +121,22 @@ def run_town_sale_speed(spark: SparkSession, folder: str) -> DataFrame:
     return L.town_sale_speed(read_listing_tables(spark, folder), TOWN_TYPE_ID, MIN_LISTINGS)
 
 
+def run_listing_time_to_sell(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_market.listing_time_to_sell(read_listing_tables(spark, folder), METRO_ID)
+
+
+def run_listing_stock_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_market.listing_stock_by_month(read_listing_tables(spark, folder), METRO_ID)
+
+
+def run_listing_relistings(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_market.listing_relistings(read_listing_tables(spark, folder))
+
+
+def run_listing_price_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_prices.listing_price_estimate(read_listing_tables(spark, folder))
+
+
 def run_listing_joined_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean listing table, write it and return the written copy."""
     from tablelens.sources.writers import output_folder, write_parquet

@@ -297,3 +297,49 @@ SELECT g.city_id, c.city, CAST(n AS BIGINT) sold, q1 q1_days, med median_days, q
        CAST(round(CAST(m AS DECIMAL(38,9)), 2) AS DOUBLE) mean_days
 FROM g LEFT JOIN city c ON c.city_id = g.city_id
 """
+
+# Listings with whole days listed, closing date and region, without trimming.
+_PLAIN_CTES = """
+WITH lst AS (
+    SELECT *, CAST(round_even(days_exposition, 0) AS INTEGER) AS t,
+           first_day_exposition + CAST(round_even(days_exposition, 0) AS INTEGER) AS closed_on,
+           CASE WHEN city_id = 'R4WN' THEN 'main city' ELSE 'other localities' END AS region
+    FROM (SELECT DISTINCT * FROM advertisement) JOIN flats USING (id))
+"""
+
+LISTING_TIME_TO_SELL_SQL = _PLAIN_CTES + """
+, kept AS (SELECT *, max(greatest(first_day_exposition, closed_on)) OVER () AS last_date FROM lst
+           WHERE city_id IS NOT NULL AND rooms IS NOT NULL AND coalesce(days_exposition, 0) >= 0)
+, seen AS (SELECT region, rooms, t IS NOT NULL AS is_sold, coalesce(t, last_date - first_day_exposition) AS d FROM kept)
+, days AS (SELECT region, rooms, d, count(*) AS n, count(*) FILTER (is_sold) AS s FROM seen GROUP BY ALL)
+, risk AS (SELECT *, sum(n) OVER (PARTITION BY region, rooms ORDER BY d DESC) AS at_risk FROM days)
+, curve AS (SELECT *, product(1 - s / at_risk) OVER (PARTITION BY region, rooms ORDER BY d) AS remaining FROM risk)
+SELECT region, rooms, CAST(sum(n) AS BIGINT) AS listings, CAST(sum(s) AS BIGINT) AS sold,
+       CAST(min(d) FILTER (remaining <= 0.5 + 1e-9) AS INTEGER) AS median_days,
+       coalesce(min(remaining) FILTER (d <= 30), 1) AS unsold_30,
+       coalesce(min(remaining) FILTER (d <= 90), 1) AS unsold_90,
+       coalesce(min(remaining) FILTER (d <= 180), 1) AS unsold_180
+FROM curve GROUP BY region, rooms
+"""
+
+LISTING_STOCK_BY_MONTH_SQL = _PLAIN_CTES + """
+, kept AS (SELECT * FROM lst WHERE city_id IS NOT NULL AND coalesce(days_exposition, 0) >= 0)
+, months AS (SELECT DISTINCT region, CAST(unnest(generate_series(
+        (SELECT date_trunc('month', min(first_day_exposition)) FROM kept),
+        (SELECT max(greatest(first_day_exposition, closed_on)) FROM kept), INTERVAL 1 MONTH)) AS DATE) AS month FROM kept)
+, figures AS (SELECT region, month,
+        (SELECT count(*) FROM kept k WHERE k.region = m.region AND date_trunc('month', first_day_exposition) = month) AS published,
+        (SELECT count(*) FROM kept k WHERE k.region = m.region AND date_trunc('month', closed_on) = month) AS sold,
+        (SELECT count(*) FROM kept k WHERE k.region = m.region AND first_day_exposition < month + INTERVAL 1 MONTH
+            AND coalesce(closed_on >= month + INTERVAL 1 MONTH, true)) AS open_at_end
+    FROM months m)
+SELECT *, CASE WHEN sold > 0 THEN open_at_end / sold END AS months_of_supply FROM figures
+"""
+
+LISTING_RELISTINGS_SQL = _PLAIN_CTES + """
+SELECT b.id, a.id AS previous_id, CAST(b.first_day_exposition - a.closed_on AS INTEGER) AS gap_days,
+       CASE WHEN a.last_price <> 0 THEN 100 * (b.last_price - a.last_price) / a.last_price END AS price_change_pct
+FROM lst a JOIN lst b USING (city_id, total_area, rooms, floor)
+WHERE a.first_day_exposition < b.first_day_exposition AND b.first_day_exposition - a.closed_on BETWEEN 0 AND 30
+QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY a.closed_on DESC, a.id) = 1
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelens.plans import venue_market
 from tablelens.plans import venues as V
 from tablelens.sources.readers import read_table, read_venue_tables
 
@@ -19,6 +20,9 @@ ALWAYS_OPEN = "ежедневно, круглосуточно"
 FOCUS_DISTRICT = "Центральный округ"
 GENERIC_NAME = "Кафе"
 TOP_K = 15
+# Narrow storage types of the compact venue table, and what stands for a missing category there.
+COMPACT_TYPES = {"chain": "tinyint", "rating": "float", "seats": "float", "middle_avg_bill": "float", "middle_coffee_cup": "float"}
+NO_CATEGORY = "нет данных"
 
 
 def _venues(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,3 +209,24 @@ def run_venue_market_report(spark: SparkSession, folder: str) -> DataFrame:
         spark, read_venue_tables(spark, folder), output_folder(spark, "venue_market_report"),
         PRICE_LEVELS, ALWAYS_OPEN, FOCUS_DISTRICT, GENERIC_NAME, TOP_K,
     )
+
+
+def run_venue_opening_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return venue_market.venue_opening_gaps(read_venue_tables(spark, folder))
+
+
+def run_venue_open_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly timetable; venues with unreadable hours are written to a table of their own."""
+    from tablelens.sources.writers import output_folder, write_parquet
+
+    info = _info(spark, folder)
+    write_parquet(venue_market.venues_with_unreadable_hours(info), output_folder(spark, "unreadable_hours"))
+    return venue_market.venue_open_by_hour(info)
+
+
+def run_venue_compact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the compact venue table, write it and return the written copy."""
+    from tablelens.sources.writers import output_folder, write_parquet
+
+    table = venue_market.venue_compact_table(_venues(spark, folder), COMPACT_TYPES, NO_CATEGORY)
+    return write_parquet(table, output_folder(spark, "venue_compact_table"))

@@ -355,3 +355,25 @@ SELECT district, category, CAST(venues AS BIGINT) venues,
        round_even(CAST(100 AS DOUBLE) * venues / sum(venues) OVER (PARTITION BY district) * 100, 0) / 100 AS share
 FROM c
 """
+
+VENUE_OPENING_GAPS_SQL = """
+WITH pairs AS (SELECT * FROM (SELECT DISTINCT district FROM rest_info) CROSS JOIN (SELECT DISTINCT category FROM rest_info)),
+figures AS (SELECT district, category, count(*) AS venues, median(seats) AS median_seats, avg(rating) AS mean_rating,
+                   avg(middle_avg_bill) FILTER (middle_avg_bill > 0) AS mean_bill
+            FROM rest_info LEFT JOIN rest_price USING (id) GROUP BY ALL),
+expected AS (SELECT *, (SELECT count(*) FROM rest_info i WHERE i.district = p.district)
+                     * (SELECT count(*) FROM rest_info i WHERE i.category = p.category) / (SELECT count(*) FROM rest_info) AS expected
+             FROM pairs p)
+SELECT district, category, coalesce(venues, 0) AS venues, expected, coalesce(venues, 0) / expected AS presence,
+       median_seats, mean_rating, mean_bill
+FROM expected LEFT JOIN figures USING (district, category)
+"""
+
+VENUE_COMPACT_TABLE_SQL = """
+SELECT id, name, address, district, coalesce(category, 'нет данных') AS category, hours, CAST(rating AS FLOAT) AS rating,
+       CAST(chain AS TINYINT) AS chain, CAST(seats AS FLOAT) AS seats,
+       CASE WHEN price IN ('низкие', 'средние', 'выше среднего', 'высокие') THEN price END AS price,
+       avg_bill, CAST(middle_avg_bill AS FLOAT) AS middle_avg_bill, CAST(middle_coffee_cup AS FLOAT) AS middle_coffee_cup,
+       coalesce(contains(hours, 'ежедневно, круглосуточно'), false) AS is_24h
+FROM rest_info FULL JOIN rest_price USING (id)
+"""

@@ -32,6 +32,9 @@ CASES = [
     (J.run_locality_type_resolution, S.LOCALITY_TYPE_RESOLUTION_SQL),
     (J.run_listing_area_box_stats, S.LISTING_AREA_BOX_STATS_SQL),
     (J.run_unit_price_histogram, S.UNIT_PRICE_HISTOGRAM_SQL),
+    (J.run_listing_time_to_sell, S.LISTING_TIME_TO_SELL_SQL),
+    (J.run_listing_stock_by_month, S.LISTING_STOCK_BY_MONTH_SQL),
+    (J.run_listing_relistings, S.LISTING_RELISTINGS_SQL),
 ]
 
 

@@ -44,6 +44,8 @@ CASES = [
     (J.run_venue_rating_histogram_by_price, S.VENUE_RATING_HISTOGRAM_BY_PRICE_SQL),
     (J.run_venue_rating_density_by_price, S.VENUE_RATING_DENSITY_BY_PRICE_SQL),
     (J.run_venue_pairwise_chi2, S.VENUE_PAIRWISE_CHI2_SQL),
+    (J.run_venue_opening_gaps, S.VENUE_OPENING_GAPS_SQL),
+    (J.run_venue_compact_table, S.VENUE_COMPACT_TABLE_SQL),
 ]
 
 
