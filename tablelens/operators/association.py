@@ -61,14 +61,14 @@ def variable_pairs(variables: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(variables) for b in variables[i + 1:]]
 
 
-def pairwise_chi2(levels: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Pearson chi-square for every pair of level columns (``var_a`` before ``var_b``).
+def pairwise_chi2(levels: DataFrame, variables: Sequence[str], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Pearson chi-square for every pair of level columns (``var_a`` before ``var_b``), or for ``pairs`` only.
 
     ``levels`` holds one string level column per variable. Missing values are
     dropped per pair. Returns var_a, var_b, n, r, k (observed levels) and
     ``chi2 = n * (sum(O^2 / (R*C)) - 1)``, NULL when n = 0.
     """
-    pairs = variable_pairs(variables)
+    pairs = pairs or variable_pairs(variables)
     records = F.array(*[
         F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
                F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelens.operators.parameters import literal, one_row
+from tablelens.operators.partitioning import materialize
 from tablelens.operators.quantiles import quantile_row
 
 
@@ -104,10 +105,10 @@ def resolve_attribute(df: DataFrame, entity: str, attribute: str, preferred: str
     """Give ``preferred`` to every row of an entity that has it on any row.
 
     Other rows keep their own value (which may be NULL or unknown). The set of
-    entities having the preferred value is one row per entity; Spark picks a
-    broadcast or a shuffle join for it by its measured size.
+    entities having the preferred value is written first: Spark then knows its
+    size and broadcasts a small one, so that ``df`` is not shuffled by entity.
     """
-    having = entities_with(df, entity, attribute, preferred).withColumn("_has", F.lit(True))
+    having = materialize(entities_with(df, entity, attribute, preferred), "entities").withColumn("_has", F.lit(True))
     return (
         df.join(having, entity, "left")
         .withColumn(output, F.when(F.col("_has"), F.lit(preferred)).otherwise(F.col(attribute)))

@@ -33,11 +33,11 @@ def run_listings_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_listing_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return L.listing_duration_stats(read_table(spark, folder, "advertisement"))
+    return L.listing_duration_stats(L.unique_publications(read_table(spark, folder, "advertisement")))
 
 
 def run_listing_sold_share(spark: SparkSession, folder: str) -> DataFrame:
-    return L.listing_sold_share(read_table(spark, folder, "advertisement"))
+    return L.listing_sold_share(L.unique_publications(read_table(spark, folder, "advertisement")))
 
 
 def run_listing_metro_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ total_area``, never a ratio of sums. Report rounding is half away from zero.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from tablelens.operators.cleaning import (
 )
 from tablelens.operators.distributions import box_stats, equal_width_histogram
 from tablelens.operators.parameters import exactly_one_row, one_row
+from tablelens.operators.partitioning import materialize
 from tablelens.operators.quantiles import Quantile, keyed_summary
 from tablelens.operators.ranking import global_ntile
 from tablelens.sources.readers import ListingTables
@@ -64,10 +66,13 @@ def unique_publications(advertisement: DataFrame) -> DataFrame:
     return advertisement.dropDuplicates(["id"])
 
 
-def listings(t: ListingTables, flats: DataFrame | None = None) -> DataFrame:
-    """Listings: ids in both tables, one row each, with all their columns."""
+def listings(t: ListingTables, flats: DataFrame | None = None, publications: DataFrame | None = None) -> DataFrame:
+    """Listings: ids in both tables, one row each, with all their columns.
+
+    ``publications`` are :func:`unique_publications` that several reports share.
+    """
     flats = t.flats if flats is None else flats
-    return unique_publications(t.advertisement).join(flats, "id")
+    return (unique_publications(t.advertisement) if publications is None else publications).join(flats, "id")
 
 
 def outlier_limits(flats: DataFrame) -> DataFrame:
@@ -93,8 +98,13 @@ def trimmed_flats(flats: DataFrame, rules: Sequence[TrimRule] = LISTING_TRIM_RUL
 
 
 def town_localities(flats: DataFrame, town_type_id: str) -> DataFrame:
-    """Distinct non-null ``city_id`` having a flat of ``town_type_id``."""
-    return entities_with(flats, "city_id", "type_id", town_type_id)
+    """Distinct non-null ``city_id`` having a flat of ``town_type_id``.
+
+    The set is written first: Spark then knows its size and broadcasts a small
+    one, so that listings are not shuffled by locality, where the main city
+    would be one hot key.
+    """
+    return materialize(entities_with(flats, "city_id", "type_id", town_type_id), "town-localities")
 
 
 def trimmed_listings(t: ListingTables, rules: Sequence[TrimRule] = LISTING_TRIM_RULES, limits=None) -> DataFrame:
@@ -126,9 +136,9 @@ def listings_by_type(flats: DataFrame, settlement_type: DataFrame) -> DataFrame:
     )
 
 
-def listing_duration_stats(advertisement: DataFrame) -> DataFrame:
-    """Min, max, rounded mean and discrete median of days listed, over closed listings."""
-    closed = unique_publications(advertisement).where(F.col("days_exposition").isNotNull())
+def listing_duration_stats(publications: DataFrame) -> DataFrame:
+    """Min, max, rounded mean and discrete median of days listed, over closed listings of unique ``publications``."""
+    closed = publications.where(F.col("days_exposition").isNotNull())
     summary = keyed_summary(closed, [], "days_exposition", [Quantile("med", 0.5, False)])
     return exactly_one_row(summary.select(
         F.col("min").alias("min_de"),
@@ -138,10 +148,9 @@ def listing_duration_stats(advertisement: DataFrame) -> DataFrame:
     ))
 
 
-def listing_sold_share(advertisement: DataFrame) -> DataFrame:
-    """Unrounded percentage of listings that closed."""
-    pubs = unique_publications(advertisement)
-    return pubs.agg(
+def listing_sold_share(publications: DataFrame) -> DataFrame:
+    """Unrounded percentage of unique ``publications`` that closed."""
+    return publications.agg(
         F.try_divide(100.0 * F.count_if(F.col("days_exposition").isNotNull()), F.count(F.lit(1))).alias("sold_share")
     )
 
@@ -153,9 +162,9 @@ def listing_metro_share(flats: DataFrame, metro_id: str) -> DataFrame:
     )
 
 
-def listing_unit_price_stats(t: ListingTables) -> DataFrame:
+def listing_unit_price_stats(t: ListingTables, publications: DataFrame | None = None) -> DataFrame:
     """Min, max, rounded mean and interpolated median of price per square metre."""
-    ppm = listings(t).select(price_per_meter().alias("ppm")).where(F.col("ppm").isNotNull())
+    ppm = listings(t, publications=publications).select(price_per_meter().alias("ppm")).where(F.col("ppm").isNotNull())
     summary = keyed_summary(ppm, [], "ppm", [Quantile("med", 0.5, True)])
     return exactly_one_row(summary.select(
         F.col("min").alias("min_ppm"),
@@ -357,11 +366,11 @@ def monthly_seasonality(t: ListingTables, town_type_id: str, first_year: int, la
     """
     start = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
     stop = F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1))
-    base = (
-        (trimmed_listings(t, limits=limits) if trimmed is None else trimmed)
-        .where((F.col("first_day_exposition") >= start) & (F.col("first_day_exposition") < stop))
-        .join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
-    )
+    in_years = (F.col("first_day_exposition") >= start) & (F.col("first_day_exposition") < stop)
+    if trimmed is None:
+        # Repeated publications are copies, so those of other years can go before the rest is made unique.
+        trimmed = trimmed_listings(replace(t, advertisement=t.advertisement.where(in_years)), limits=limits)
+    base = trimmed.where(in_years).join(town_localities(t.flats, town_type_id), "city_id", "left_semi")
     published = F.struct(
         F.month("first_day_exposition").alias("month"), F.lit(True).alias("is_pub"),
         F.lit(None).cast("double").alias("area"), F.lit(None).cast("double").alias("ppm"),

@@ -19,6 +19,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators.partitioning import materialize
 from tablelens.plans import listings as L
 from tablelens.plans import venues as V
 from tablelens.sources.readers import ListingTables, VenueTables
@@ -56,13 +57,14 @@ def as_long(df: DataFrame, check: str, item: str | None = None) -> DataFrame:
 
 def listing_quality_report(t: ListingTables, metro_id: str) -> DataFrame:
     """Date range, counts by type, durations, sold share, main-city share, unit price and feature profile."""
+    publications = materialize(L.unique_publications(t.advertisement), "unique-publications")
     parts = run_concurrently([
         lambda: as_long(L.listing_date_range(t.advertisement), "date_range"),
         lambda: as_long(L.listings_by_type(t.flats, t.settlement_type), "listings_by_type", "type"),
-        lambda: as_long(L.listing_duration_stats(t.advertisement), "duration"),
-        lambda: as_long(L.listing_sold_share(t.advertisement), "sold_share"),
+        lambda: as_long(L.listing_duration_stats(publications), "duration"),
+        lambda: as_long(L.listing_sold_share(publications), "sold_share"),
         lambda: as_long(L.listing_metro_share(t.flats, metro_id), "metro_share"),
-        lambda: as_long(L.listing_unit_price_stats(t), "unit_price"),
+        lambda: as_long(L.listing_unit_price_stats(t, publications), "unit_price"),
         lambda: as_long(L.listing_feature_profile(t.flats), "feature_profile", "parameter"),
         lambda: as_long(L.advertisement_duplicates(t.advertisement), "duplicates"),
     ])
@@ -125,7 +127,7 @@ def venue_market_report(spark: SparkSession, t: VenueTables, folder: str, price_
                         always_open: str, district: str, generic_name: str, k: int) -> DataFrame:
     """The venue market study: shares, chains, seats, ratings, all-day venues,
     top chains, bills by district and rating drivers, written under ``folder``."""
-    venues = V.venue_table(t, price_levels, always_open)
+    venues = materialize(V.venue_table(t, price_levels, always_open), "venues")
     info = t.rest_info
     return write_reports(spark, [
         ("category_share", lambda: V.venue_category_share(info)),

@@ -19,9 +19,11 @@ from tablelens.operators.association import (
     equal_width_levels,
     pairwise_chi2,
     phik_matrix,
+    variable_pairs,
 )
 from tablelens.operators.distributions import bin_index, box_stats, describe, equal_width_histogram
 from tablelens.operators.parameters import literal, one_row
+from tablelens.operators.partitioning import materialize
 from tablelens.operators.profiling import (
     distinct_values,
     downcast_plan,
@@ -90,7 +92,7 @@ def venue_duplicate_check(t: VenueTables, venues: DataFrame) -> DataFrame:
     return (
         duplicate_counts(t.rest_info, "rest_info")
         .unionByName(duplicate_counts(t.rest_price, "rest_price"))
-        .unionByName(duplicate_counts(venues, "venues"))
+        .unionByName(duplicate_counts(materialize(venues, "venues"), "venues"))
     )
 
 
@@ -518,7 +520,12 @@ def venue_rating_density_by_price(t: VenueTables, price_levels: Sequence[str], p
 # ---------------------------------------------------------------- rating drivers
 
 def driver_levels(venues: DataFrame) -> DataFrame:
-    """One string level column per rating driver; numeric drivers cut into 10 equal-width bins."""
+    """One string level column per rating driver; numeric drivers cut into 10 equal-width bins.
+
+    The drivers are written first, as their ranges and their levels both need
+    them and ``venues`` is a join.
+    """
+    venues = materialize(venues.select(*RATING_DRIVERS), "rating-drivers")
     binned = equal_width_levels(venues, BINNED_DRIVERS, DRIVER_BINS)
     return venues.select(*[
         (binned[name] if name in binned else F.col(name).cast("string")).alias(name) for name in RATING_DRIVERS
@@ -534,4 +541,6 @@ def venue_phik_matrix(venues: DataFrame) -> DataFrame:
 
 
 def venue_rating_drivers(venues: DataFrame) -> DataFrame:
-    return association_ranking(venue_phik_matrix(venues), "rating")
+    """Venue traits ranked by their association with rating; only pairs with rating are counted."""
+    pairs = [pair for pair in variable_pairs(RATING_DRIVERS) if "rating" in pair]
+    return association_ranking(phik_matrix(pairwise_chi2(driver_levels(venues), RATING_DRIVERS, pairs)), "rating")

@@ -40,3 +40,24 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<first_day_exposition:date>" in text
     text = plan_text(listing_jobs.run_listing_metro_share(spark, folder))
     assert "ReadSchema: struct<city_id:string>" in text
+
+
+TOWN_JOBS = [
+    listing_jobs.run_town_ranking, listing_jobs.run_town_ranking_by_locality, listing_jobs.run_monthly_seasonality,
+    listing_jobs.run_sale_speed_segments, listing_jobs.run_locality_type_resolution,
+]
+
+
+@pytest.mark.parametrize("job", TOWN_JOBS, ids=[job.__name__ for job in TOWN_JOBS])
+def test_rows_are_not_shuffled_by_locality(spark, job):
+    """With tables of listings too large to broadcast, the set of towns still is, as its size is known."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60kB")
+    try:
+        assert "SortMergeJoin [city_id" not in plan_text(job(spark, data_folder("sf0.1")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [venue_jobs.run_venue_duplicate_check, venue_jobs.run_venue_pairwise_chi2, venue_jobs.run_venue_rating_drivers])
+def test_venue_tables_are_joined_before_several_steps_need_them(spark, job):
+    assert "FullOuter" not in plan_text(job(spark, data_folder("sf0.001")))
