@@ -33,6 +33,8 @@ BAND_GROWTH = 1.5
 CHANCE = 100_000
 #: A key that more sets have is common.
 COMMON = 8
+#: Columns of keys that are compared round by round.
+SIZED = ("key", "set_id", "n_shingles", "largest")
 #: Cells of the counts that rule out pairs before their sets are fetched.
 CELLS = 64
 #: Text bytes for each part of the index, about.
@@ -304,7 +306,7 @@ def _linked(pairs: DataFrame, samples: DataFrame, docs: DataFrame) -> DataFrame:
     differ = "aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(x - y)), 0L, (x, y) -> x + y)"
     likely = pairs.join(a, "a").join(b, "b").where(f"{100 + SIMILAR} * {differ} <= {100 - SIMILAR} * (n_shingles_a + n_shingles_b)")
     likely = stored(likely.select("a", "b", "doc_id_a", "doc_id_b"), "likely-pairs")
-    wanted = stored(likely.selectExpr("doc_id_a AS doc_id").union(likely.select("doc_id_b")).distinct().coalesce(1), "compared-documents")
+    wanted = stored(likely.selectExpr("doc_id_a AS doc_id").union(likely.select("doc_id_b")).distinct(), "compared-documents")
     sets = stored(_shingle_arrays(docs.join(wanted, "doc_id", "left_semi")), "compared-sets")
     a, b = sets.selectExpr("set_id AS a", "shingles AS first"), sets.selectExpr("set_id AS b", "shingles AS second")
     return (
@@ -315,11 +317,11 @@ def _linked(pairs: DataFrame, samples: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _open(keys: DataFrame, roots: DataFrame) -> DataFrame:
-    """Those of ``keys`` (key, set_id) whose sets are not all in one group yet."""
-    rooted = keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
+    """Those of ``keys`` (key, set_id and others) whose sets are not all in one group yet."""
+    rooted = keys.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(*keys.columns, F.coalesce("root", "set_id").alias("root"))
     rooted = rooted.repartition("key")  # serves the sums and the join
     several = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    return stored(rooted.join(several, "key").select("key", "set_id"), "open-keys")
+    return stored(rooted.join(several, "key").select(*keys.columns), "open-keys")
 
 
 def _needed(keys: DataFrame, roots: DataFrame) -> DataFrame:
@@ -341,7 +343,9 @@ def _split_common(keys: DataFrame, samples: DataFrame, docs: DataFrame) -> DataF
     differ. The sets with common keys are therefore cut once more, into segments
     of one shingle each. Similar sets then share a rare shingle, or the common
     shingles of each are enough for four fifths of their joint set. Common keys
-    stay only where sizes allow the latter.
+    stay only where sizes allow the latter, and carry n_shingles and ``largest``:
+    two sets need comparing for a common key only if neither is larger than the
+    other's ``largest``. Both are null for other keys.
     """
     common = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > COMMON)
     crowded = stored(keys.join(common, "key").select("key", "set_id"), "common-keys")
@@ -357,7 +361,15 @@ def _split_common(keys: DataFrame, samples: DataFrame, docs: DataFrame) -> DataF
     sized = stored(members.join(rares, "set_id", "left").select("set_id", "n_shingles", largest.alias("largest")).join(crowded, "set_id"), "common-keys")
     limits = sized.groupBy("key").agg(F.min("n_shingles").alias("low"), F.max("largest").alias("high"))
     still = sized.join(limits, "key").where("largest >= low AND n_shingles <= high")
-    return keys.join(common, "key", "left_anti").union(rare.where("n > 1").select("key", "set_id")).union(still.select("key", "set_id"))
+    others = keys.join(common, "key", "left_anti").union(rare.where("n > 1").select("key", "set_id"))
+    return others.unionByName(still.select(*SIZED), allowMissingColumns=True)
+
+
+def _hubs(keys: DataFrame, roots: DataFrame, samples: DataFrame, shares: int) -> DataFrame:
+    """For each key the hubs of ``shares`` random shares of its sets, written once for all of them."""
+    share = F.pmod(F.xxhash64("set_id", F.lit(shares)), F.lit(shares))
+    hub = F.max(F.struct("rank", F.struct(*SIZED[1:]).alias("hub")))["hub"].alias("hub")
+    return stored(_ranked(keys, roots, samples).groupBy("key", share.alias("share")).agg(hub).groupBy("key").agg(F.collect_list("hub").alias("hubs")), "hubs")
 
 
 def _ranked(keys: DataFrame, roots: DataFrame, samples: DataFrame) -> DataFrame:
@@ -409,10 +421,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     while keys.limit(1).count():
         # Each key's sets are compared with the hub of each of ``hubs_each`` random shares of them. Hubs now are
         # sets outside the large groups: once these are done, the rest of a key's sets are in one group.
-        share = F.pmod(F.xxhash64("set_id", F.lit(hubs_each)), F.lit(hubs_each))
-        hubs = _ranked(keys, roots, samples).groupBy("key", share.alias("share")).agg(F.max("rank")["set_id"].alias("hub")).groupBy("key").agg(F.collect_list("hub").alias("hubs"))
-        joined = stored(keys.join(hubs, "key"), "hubs")
-        of_set = joined.groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))  # most keys of a set have the same hubs
+        hubs = _hubs(keys, roots, samples, hubs_each)
+        # Which hubs can be similar depends on sizes alone, so this is settled once for all of a key's sets of one kind.
+        kind = ["key", "n_shingles", "largest"]
+        fits = F.expr("transform(filter(hubs, h -> h.largest IS NULL OR (n_shingles <= h.largest AND h.n_shingles <= largest)), h -> h.set_id)")
+        fitting = keys.select(kind).distinct().join(hubs, "key").select(*kind, fits.alias("hubs")).where("size(hubs) > 0")
+        a, b = keys.alias("a"), fitting.alias("b")
+        met = a.join(b, (F.col("a.key") == F.col("b.key")) & F.col("a.n_shingles").eqNullSafe(F.col("b.n_shingles")) & F.col("a.largest").eqNullSafe(F.col("b.largest")))
+        of_set = met.groupBy("set_id").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))  # most keys of a set have the same hubs
         pairs = of_set.select("set_id", F.explode("hubs").alias("hub")).where("set_id != hub").selectExpr("greatest(set_id, hub) AS a", "least(set_id, hub) AS b").distinct()
         a, b = roots.selectExpr("node AS a", "root AS root_a"), roots.selectExpr("node AS b", "root AS root_b")
         apart = pairs.join(a, "a", "left").join(b, "b", "left").where("NOT coalesce(coalesce(root_a, a) = coalesce(root_b, b), false)").select("a", "b")
@@ -420,7 +436,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         if new.limit(1).count():
             roots = connected(new.union(roots.selectExpr("node AS a", "root AS b")))
         # Hubs are done, and so is a key when the rest of its sets are in one group.
-        keys, hubs_each = _open(joined.where(~F.array_contains("hubs", F.col("set_id"))).select("key", "set_id"), roots), hubs_each * 4
+        keys, hubs_each = _open(keys.join(hubs.select("key", F.inline("hubs")), ["key", "set_id"], "left_anti"), roots), hubs_each * 4
 
     grouped = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.when(F.col("set_id") != 0, F.coalesce("root", "set_id"))
