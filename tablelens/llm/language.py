@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.llm.storage import stored
 from tablelens.llm.tokens import CHUNK_BYTES, chunks, mix, text_bytes
 
 #: Documents from which the filter is learned, about; they are drawn by a hash of doc_id.
 TRAINING_DOCUMENTS = 20_000
+#: Of each language at least so many are read, or all, so that rare languages are learned, too.
+LEAST_DOCUMENTS = 1_000
 #: An n-gram is typical of a language if it is this common there, against the language where it is most common.
 TYPICAL = 0.3
 LEAST_COUNT = 3
@@ -50,7 +53,7 @@ def ngrams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``cells``: a bit for each of ``languages``; ``chance``: how often each is hit by an n-gram that it lacks."""
+    """``cells``: a bit for each of ``languages``, in as many rows as these need; ``chance``: how often each is hit by an n-gram that it lacks."""
 
     languages: tuple[str, ...]
     cells: np.ndarray
@@ -65,8 +68,6 @@ class LanguageFilter:
     def build(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]], cells: int = CELLS) -> LanguageFilter:
         """``counts``: by language, sorted n-grams and how often each occurs."""
         languages = tuple(sorted(counts))
-        if len(languages) > 64:
-            raise ValueError("one filter holds at most 64 languages")
         grams = np.unique(np.concatenate([np.zeros(0, np.uint32), *(counts[x][0] for x in languages)]))
         share = np.zeros((len(languages), len(grams)))
         for i, x in enumerate(languages):
@@ -74,21 +75,26 @@ class LanguageFilter:
             share[i, np.searchsorted(grams, found)] = np.where(n >= LEAST_COUNT, n, 0) / max(1, n.sum())
         typical = (share > 0) & (share >= TYPICAL * share.max(axis=0, initial=0))
         kind = np.uint8 if len(languages) <= 8 else np.uint64
-        table = np.zeros(cells, kind)
+        bits = 8 * np.dtype(kind).itemsize
+        table = np.zeros((-(-len(languages) // bits), cells), kind)
+        full = np.zeros(len(languages))
         for i in range(len(languages)):
+            row, bit = table[i // bits], kind(i % bits)
             for places in cls._places(grams[typical[i]], cells):
-                table[places] |= kind(1 << i)
-        full = np.array([(table >> kind(i) & kind(1)).mean() for i in range(len(languages))])
+                row[places] |= kind(1) << bit
+            full[i] = (row >> bit & kind(1)).mean()
         return cls(languages, table, full**2)
 
     def hits(self, grams: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """By text and language, the share of n-grams that are typical of it, corrected for chance."""
-        first, second = self._places(grams, len(self.cells))
-        found = self.cells[first] & self.cells[second]
+        first, second = self._places(grams, self.cells.shape[1])
+        bits = 8 * self.cells.itemsize
         n = np.maximum(1, np.diff(ends))
         out = np.zeros((len(ends) - 1, len(self.languages)))
         for i, chance in enumerate(self.chance):
-            total = np.concatenate([[0], np.cumsum(found >> found.dtype.type(i) & found.dtype.type(1), dtype=np.int64)])
+            if i % bits == 0:
+                found = self.cells[i // bits][first] & self.cells[i // bits][second]
+            total = np.concatenate([[0], np.cumsum(found >> found.dtype.type(i % bits) & found.dtype.type(1), dtype=np.int64)])
             out[:, i] = np.maximum(0, (np.diff(total[ends]) / n - chance) / (1 - chance))
         return out
 
@@ -100,12 +106,16 @@ def _prepared(docs: DataFrame, *columns: str) -> DataFrame:
 def learn_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageFilter:
     """A filter from ``docs`` (doc_id, text, lang); rows without a lang are left out.
 
-    It reads about ``documents`` of them, whole, drawn by a hash of doc_id; a
+    It reads about ``documents`` of them, whole, drawn by a hash of doc_id, and
+    more of languages that would have less than ``LEAST_DOCUMENTS`` there; a
     smaller table is read in full.
     """
     labelled = docs.where("lang is not null")
-    share = min(1.0, documents / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    of_language = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    total = of_language.agg(F.sum("n")).first()[0] or 1
+    share = F.greatest(F.lit(documents / total), LEAST_DOCUMENTS / F.col("n"))
+    chance = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
+    drawn = labelled.join(stored(of_language.select("lang", share.alias("share")), "language-shares"), "lang").where(chance < F.col("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
