@@ -26,6 +26,8 @@ from tablelens.llm.storage import stored
 
 CAPACITY = 1024
 END_OF_TEXT = 2
+#: tiktoken runs out of stack on several times as much white space in a row.
+LONG_SPACE = 100_000
 #: How byte-level BPE cuts text into words before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -43,10 +45,12 @@ class ByteTokenizer:
         ranks = {bytes(byte[c] for c in word): i for word, i in self._tokenizer.get_vocab().items() if word not in special}
         self._fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self._long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as little-endian 32-bit integers."""
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids if self._special.search(text) else self._fast.encode_ordinary(text)
+        slow = self._special.search(text) or len(text) >= LONG_SPACE and self._long_space.search(text)
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids if slow else self._fast.encode_ordinary(text)
         return np.array(ids, "<u4")
 
 

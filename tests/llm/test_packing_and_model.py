@@ -5,10 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from tablelens.llm import language_model
-from tablelens.llm.packing import pack, pack_documents, packing_plan
+from tablelens.llm.packing import ByteTokenizer, pack, pack_documents, packing_plan
 from tests.llm.corpus import documents, odd_texts, sentence
 
 
@@ -44,6 +45,13 @@ def test_packed_documents_hold_all_ids(spark):
         assert [a for a, _ in sorted(held)] == [0, *np.cumsum([n for _, n in sorted(held)])[:-1]] and sum(n for _, n in held) <= 1024
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u00a0"])
+def test_a_million_spaces_in_a_row_are_tokenised(space):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "before" + space * 1_000_000 + "after"
+    assert ByteTokenizer(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_no_pieces(spark):
     assert pack(spark.createDataFrame([], "doc_id long, piece int, length long")).count() == 0
 
