@@ -230,3 +230,12 @@ def run_venue_compact_table(spark: SparkSession, folder: str) -> DataFrame:
 
     table = venue_market.venue_compact_table(_venues(spark, folder), COMPACT_TYPES, NO_CATEGORY)
     return write_parquet(table, output_folder(spark, "venue_compact_table"))
+
+
+def run_venue_street_market(spark: SparkSession, folder: str) -> DataFrame:
+    """The streets compared; venues whose address names no street are written to a table of their own."""
+    from tablelens.sources.writers import output_folder, write_parquet
+
+    t = read_venue_tables(spark, folder)
+    write_parquet(venue_market.venues_without_street(t.rest_info), output_folder(spark, "venues_without_street"))
+    return venue_market.venue_street_market(t)

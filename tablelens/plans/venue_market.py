@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.opening_hours import HOURS_OF_WEEK, open_hours
@@ -93,3 +93,49 @@ def venue_compact_table(venues: DataFrame, types: Mapping[str, str], no_category
     Other missing values stay null. The price column keeps its ordered levels.
     """
     return narrowed(venues, types).withColumn("category", F.coalesce("category", F.lit(no_category)))
+
+
+def street(address: Column) -> Column:
+    """The street in an address of the form 'city, street, rest', in lower case with single spaces; null if it names none."""
+    parts = F.split(address, ",")
+    name = F.lower(F.regexp_replace(F.regexp_replace(F.get(parts, F.lit(1)), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
+    return F.when((F.size(parts) >= 3) & (name != ""), name)
+
+
+def venues_without_street(info: DataFrame) -> DataFrame:
+    """id and address of the venues whose address names no street."""
+    return info.where(street(F.col("address")).isNull()).select("id", "address")
+
+
+def venue_street_market(t: VenueTables) -> DataFrame:
+    """Competitors on each street: how many, of what kind, how well rated and how expensive.
+
+    ``main_category`` is the street's commonest category, of equals the first
+    in code-point order. Shares are in percent. ``median_bill`` leaves out
+    bills of 0, which are entry errors. :func:`venues_without_street` lists
+    the venues that count nowhere.
+
+    Venues are counted per street and category first, so a long street is a
+    few rows when its figures are put together.
+    """
+    placed = t.rest_info.select("id", street(F.col("address")).alias("street"), "category", "chain", "rating").where(F.col("street").isNotNull())
+    kinds = placed.groupBy("street", "category").agg(
+        F.count("*").alias("n"), F.count_if(F.col("chain") == 1).alias("chains"), F.sum("rating").alias("ratings"), F.count("rating").alias("rated")
+    )
+    figures = kinds.groupBy("street").agg(
+        F.sum("n").alias("venues"), F.sum("chains").alias("chains"), F.try_divide(F.sum("ratings"), F.sum("rated")).alias("mean_rating"),
+        F.min(F.struct((-F.col("n")).alias("minus_n"), "category")).alias("main"),
+    )
+    bills = placed.select("id", "street").join(t.rest_price.where("middle_avg_bill > 0").select("id", "middle_avg_bill"), "id")
+    medians = keyed_quantiles(bills, ["street"], "middle_avg_bill", [Quantile("median_bill", 0.5, True)]).select("street", "median_bill")
+    return (
+        figures.join(medians, "street", "left")
+        .select(
+            "street", "venues",
+            (100.0 * F.col("chains") / F.col("venues")).alias("chain_share"),
+            F.col("main.category").alias("main_category"),
+            (-100.0 * F.col("main.minus_n") / F.col("venues")).alias("main_category_share"),
+            "mean_rating", "median_bill",
+        )
+        .orderBy(F.col("venues").desc(), "street")
+    )

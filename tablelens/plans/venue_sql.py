@@ -377,3 +377,14 @@ SELECT id, name, address, district, coalesce(category, 'нет данных') AS
        coalesce(contains(hours, 'ежедневно, круглосуточно'), false) AS is_24h
 FROM rest_info FULL JOIN rest_price USING (id)
 """
+
+VENUE_STREET_MARKET_SQL = r"""
+WITH placed AS (SELECT *, lower(trim(regexp_replace(split_part(address, ',', 2), '\s+', ' ', 'g'))) AS street
+                FROM rest_info LEFT JOIN rest_price USING (id) WHERE len(string_split(address, ',')) >= 3),
+kinds AS (SELECT street, category, count(*) AS n FROM placed GROUP BY street, category
+          QUALIFY row_number() OVER (PARTITION BY street ORDER BY count(*) DESC, category) = 1)
+SELECT street, count(*) AS venues, 100.0 * count(*) FILTER (chain = 1) / count(*) AS chain_share,
+       any_value(kinds.category) AS main_category, 100.0 * any_value(kinds.n) / count(*) AS main_category_share,
+       avg(rating) AS mean_rating, median(middle_avg_bill) FILTER (middle_avg_bill > 0) AS median_bill
+FROM placed JOIN kinds USING (street) WHERE street <> '' GROUP BY street
+"""

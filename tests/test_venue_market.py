@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.opening_hours import open_hours
 from tablelens.plans import venue_jobs as J
-from tablelens.plans.venue_market import venue_open_by_hour, venue_opening_gaps, venues_with_unreadable_hours
+from tablelens.plans.venue_market import (
+    venue_open_by_hour,
+    venue_opening_gaps,
+    venue_street_market,
+    venues_with_unreadable_hours,
+    venues_without_street,
+)
 from tablelens.sources.readers import VenueTables
 from tablelens.sources.schemas import REST_INFO, REST_PRICE
 from tests.conftest import data_folder
@@ -65,6 +71,18 @@ def test_gaps_include_pairs_without_a_venue(spark):
     }
 
 
+def test_streets_are_compared_whatever_their_spelling(spark):
+    addresses = ["City,  Long   STREET , 1", "Other, long street, 2, b", "City, long street, 3", "City, Ель, 1", "City, 5", "City, , 5", ""]
+    categories = ["y", "x", "z", "x", "x", "x", "x"]
+    rows = [(str(i), "name", a, "A", c, None, 3.0 + i, int(i == 0), None) for i, (a, c) in enumerate(zip(addresses, categories))]
+    prices = [("0", None, None, 0.0, None), ("1", None, None, 100.0, None), ("2", None, None, 200.0, None), ("9", None, None, 9.0, None)]
+    t = VenueTables(spark.createDataFrame(rows, REST_INFO), spark.createDataFrame(prices, REST_PRICE))
+    assert [tuple(r) for r in venue_street_market(t).collect()] == [
+        ("long street", 3, pytest.approx(100 / 3), "x", pytest.approx(100 / 3), 4.0, 150.0), ("ель", 1, 0.0, "x", 100.0, 6.0, None)
+    ]
+    assert {r.id for r in venues_without_street(t.rest_info).collect()} == {"4", "5", "6"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_compact_table_keeps_its_types_and_levels_when_read_back(spark, scale):
     stored = J.run_venue_compact_table(spark, data_folder(scale))

@@ -46,6 +46,7 @@ CASES = [
     (J.run_venue_pairwise_chi2, S.VENUE_PAIRWISE_CHI2_SQL),
     (J.run_venue_opening_gaps, S.VENUE_OPENING_GAPS_SQL),
     (J.run_venue_compact_table, S.VENUE_COMPACT_TABLE_SQL),
+    (J.run_venue_street_market, S.VENUE_STREET_MARKET_SQL),
 ]
 
 
