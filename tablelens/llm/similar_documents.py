@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.storage import stored
+from tablelens.llm.storage import stored, stored_alone
 from tablelens.llm.tokens import WHITE_SPACE, batches_of_words, mix
 
 SHINGLE_WORDS = 5
@@ -306,11 +306,14 @@ def _linked(pairs: DataFrame, samples: DataFrame, docs: DataFrame) -> DataFrame:
     differ = "aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(x - y)), 0L, (x, y) -> x + y)"
     likely = pairs.join(a, "a").join(b, "b").where(f"{100 + SIMILAR} * {differ} <= {100 - SIMILAR} * (n_shingles_a + n_shingles_b)")
     likely = stored(likely.select("a", "b", "doc_id_a", "doc_id_b"), "likely-pairs")
-    wanted = stored(likely.selectExpr("doc_id_a AS doc_id").union(likely.select("doc_id_b")).distinct(), "compared-documents")
-    sets = stored(_shingle_arrays(docs.join(wanted, "doc_id", "left_semi")), "compared-sets")
-    a, b = sets.selectExpr("set_id AS a", "shingles AS first"), sets.selectExpr("set_id AS b", "shingles AS second")
+
+    def sets(side: str, shingles: str) -> DataFrame:
+        wanted = likely.select(F.col(f"doc_id_{side}").alias("doc_id")).distinct()
+        return _shingle_arrays(docs.join(wanted, "doc_id", "left_semi")).toDF(side, shingles)
+
+    # Neither side is written: hubs are few, and the sets compared with them travel once.
     return (
-        likely.select("a", "b").join(a, "a").join(b, "b")
+        likely.select("a", "b").join(sets("a", "first"), "a").join(sets("b", "second"), "b")
         .where((100 + SIMILAR) * F.size(F.array_intersect("first", "second")) >= SIMILAR * (F.size("first") + F.size("second")))
         .select("a", "b")
     )
@@ -353,7 +356,7 @@ def _split_common(keys: DataFrame, samples: DataFrame, docs: DataFrame) -> DataF
     sets = _shingle_arrays(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     single = sets.select("set_id", F.explode("shingles").alias("key")).repartition("key")  # serves the sums and the join
     few = single.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= COMMON)
-    rare = stored(single.join(few, "key").select("key", "set_id", "n"), "rare-shingles")
+    rare = stored_alone(single.join(few, "key").select("key", "set_id", "n"), "rare-shingles")
 
     # The largest set that can be similar to this one through common shingles alone.
     largest = F.floor(((100 + SIMILAR) * (F.col("n_shingles") - F.coalesce("rare", F.lit(0))) - SIMILAR * F.col("n_shingles")) / SIMILAR)
@@ -404,7 +407,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     found = rows.where("set_id != 0").groupBy(band.alias("band")).agg(F.countDistinct("set_id").alias("n")).collect()  # one row for each band
     plans = {r["band"]: plan for r in found if (plan := segments_for(r["band"], r["n"]))}
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    keys = stored(shared_keys(docs, plans, max(8, -(-size // PART_BYTES))), "shared-keys")
+    keys = stored_alone(shared_keys(docs, plans, max(8, -(-size // PART_BYTES))), "shared-keys")
 
     degrees = keys.groupBy("set_id").agg(F.sum("n").alias("degree"))
     samples = rows.join(degrees, "set_id").groupBy("set_id", "degree").agg(
@@ -416,7 +419,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     hub = F.max(F.struct("degree", "set_id"))["set_id"].alias("hub")
     hubs = keys.join(samples.select("set_id", "degree"), "set_id").groupBy("key").agg(hub)
     nearest = keys.join(hubs, "key").where("set_id != hub").groupBy("set_id").agg(F.mode("hub", True).alias("hub"))
-    roots = connected(_linked(nearest.selectExpr("set_id AS a", "hub AS b"), samples, docs))
+    roots = connected(stored_alone(_linked(nearest.selectExpr("set_id AS a", "hub AS b"), samples, docs), "new-links"))
     keys, hubs_each = _open(_split_common(_needed(keys, roots), samples, docs), roots), 16
     while keys.limit(1).count():
         # Each key's sets are compared with the hub of each of ``hubs_each`` random shares of them. Hubs now are
@@ -432,7 +435,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         pairs = of_set.select("set_id", F.explode("hubs").alias("hub")).where("set_id != hub").selectExpr("greatest(set_id, hub) AS a", "least(set_id, hub) AS b").distinct()
         a, b = roots.selectExpr("node AS a", "root AS root_a"), roots.selectExpr("node AS b", "root AS root_b")
         apart = pairs.join(a, "a", "left").join(b, "b", "left").where("NOT coalesce(coalesce(root_a, a) = coalesce(root_b, b), false)").select("a", "b")
-        new = stored(_linked(apart, samples, docs), "new-links")
+        new = stored_alone(_linked(apart, samples, docs), "new-links")
         if new.limit(1).count():
             roots = connected(new.union(roots.selectExpr("node AS a", "root AS b")))
         # Hubs are done, and so is a key when the rest of its sets are in one group.

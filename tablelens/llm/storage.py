@@ -24,6 +24,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(df: DataFrame, name: str) -> DataFrame:
+    """:func:`stored`, after which Spark deletes the shuffle files of all jobs that nothing refers to any more.
+
+    Spark finds these only when the driver's memory is cleaned up, which can
+    come hours after a large shuffle; until then they fill the executors' disks.
+    """
+    written = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return written
+
+
 def _open(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
