@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Letters of an e-mail name that are permuted together; their range has to fit into two digests of 256 bits.
+NAME_PIECE = 100
 #: Dates from the first to the last day, both included, are permuted among themselves.
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 
@@ -72,9 +74,21 @@ def _phone(m: re.Match, key: bytes, back: bool) -> str | None:
 
 
 def _email(m: re.Match, key: bytes, back: bool) -> str | None:
-    """Letters of the local part stay letters, digits stay digits; the domain stays."""
+    """Letters of the local part stay letters, digits stay digits; the domain stays.
+
+    Longer names are permuted in pieces, each under a key that depends on the pseudonym before it.
+    """
+    out = ""
+    for at in range(0, len(m[1]), NAME_PIECE):
+        piece = m[1][at : at + NAME_PIECE]
+        before = (m[1] if back else out)[max(0, at - NAME_PIECE) : at]
+        out += _name_piece(piece, hashlib.blake2b(before.encode(), digest_size=32, key=key).digest() if at else key, back)
+    return out + m[2]
+
+
+def _name_piece(name: str, key: bytes, back: bool) -> str:
     size, value, places = 1, 0, []
-    for c in m[1]:
+    for c in name:
         radix, base = (10, "0") if c.isdigit() else (26, "a" if c.islower() else "A") if c.isalpha() else (1, c)
         value, size = value * radix + ord(c) - ord(base), size * radix
         places.append((radix, base))
@@ -83,7 +97,7 @@ def _email(m: re.Match, key: bytes, back: bool) -> str | None:
     for radix, base in reversed(places):
         value, rest = divmod(value, radix)
         out.append(chr(ord(base) + rest))
-    return "".join(reversed(out)) + m[2]
+    return "".join(reversed(out))
 
 
 def _address(m: re.Match, key: bytes, back: bool) -> str | None:
