@@ -27,6 +27,8 @@ FACTORS = 4
 STEPS, RATE, PENALTY = 400, 0.05, 0.0003
 #: Besides words, their first bytes are terms, for inflected forms and compounds.
 STEM_BYTES = 6
+#: The score of every text when no labelled document is given.
+UNTAUGHT = 0.05
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 
@@ -65,7 +67,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine
     n, labels = len(documents), np.asarray(labels, float)
     rows = np.repeat(np.arange(n), [len(d) for d in documents])
     terms = np.concatenate([np.zeros(0, np.int64), *documents]).astype(np.int64)
-    rate = (labels.sum() + 1) / (n + 2)
+    rate = (labels.sum() + 1) / (n + 2) if n else UNTAUGHT
     seen, positive = np.bincount(terms, minlength=BUCKETS), np.bincount(terms, labels[rows], BUCKETS)
     surprise = np.where(seen >= LEAST_DOCUMENTS, np.abs(positive - rate * seen) / np.sqrt(rate * (1 - rate) * np.maximum(1, seen)), 0)
     kept = np.argsort(-surprise, kind="stable")[:TERMS]
@@ -104,10 +106,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
 
     It reads about ``documents`` labelled rows, drawn by a hash of doc_id, with
     their whole texts; fewer are all read. Rows without a label are left out.
+    Without any label all texts score ``UNTAUGHT``.
     """
     labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("__toxic"))
     share = min(1.0, documents / max(1, labels.count()))
-    drawn = labels.where(F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = labels.where(F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(10**15)) < round(share * 10**15))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
