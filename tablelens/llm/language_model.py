@@ -26,6 +26,7 @@ END = np.uint64(0)
 PART_BYTES = 16 << 20
 #: Tokens that a task gathers before it adds them up.
 GATHERED = 2_000_000
+LARGEST_COUNT = (1 << 32) - 1
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -51,7 +52,15 @@ _BLOCKS = "part int, keys binary, counts binary"
 
 
 def _blocks(keys: np.ndarray, counts: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, of sorted ``keys`` whose parts ascend with them."""
+    """One row for each part, of sorted ``keys`` whose parts ascend with them.
+
+    Counts take 32 bits; a key with a larger one stands several times, and readers add its counts up.
+    """
+    times = np.maximum(1, -(-counts // LARGEST_COUNT))
+    if (times > 1).any():
+        again = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        keys, part, counts = (np.repeat(x, times) for x in (keys, part, counts))
+        counts = np.minimum(counts - again * LARGEST_COUNT, LARGEST_COUNT)
     parts, first = np.unique(part, return_index=True)
     bounds = [*first, len(keys)]
     slices = [slice(a, b) for a, b in zip(bounds, bounds[1:], strict=False)]
@@ -205,6 +214,8 @@ def train(docs: DataFrame) -> BigramModel:
     rows = texts.mapInArrow(count_words, _BLOCKS).groupBy("part").applyInArrow(write_words, "part int, n long, total long").collect()
     sizes = {r["part"]: r["n"] for r in rows}
     words = tuple(sizes.get(i, 0) for i in range(parts))
+    if sum(words) > 1 << 32:
+        raise ValueError(f"the texts have {sum(words)} distinct words; pairs of words hold ids up to 2**32")
     model = BigramModel(folder, parts, words, (), sum(r["total"] for r in rows), 0, 1.0, (0.5,) * 3, (0.5,) * 3)
 
     # Pairs are first gathered by their second word, which gives how many words stand before each word.

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -95,6 +96,13 @@ def test_scores_equal_those_of_plain_counting(spark):
         assert math.isclose(r.score, sum(math.log10(probability(a, b)) for a, b in zip([b"\n", *tokens], tokens, strict=False)), rel_tol=1e-9)
 
 
+def test_counts_above_32_bits_are_kept():
+    keys, counts, part = np.array([3, 5, 9], np.uint64), np.array([7, (1 << 32) + 5, 3 << 33]), np.array([0, 0, 1])
+    blocks = pa.Table.from_batches([language_model._blocks(keys, counts, part)])
+    found = [language_model._read(blocks.slice(i, 1)) for i in range(2)]
+    assert [(k.tolist(), n.tolist()) for k, n in found] == [([3, 5], [7, (1 << 32) + 5]), ([9], [3 << 33])]
+
+
 def test_a_pair_seen_once_counts(spark):
     model = language_model.train(documents(spark, ["a b", "c d", "a e", "c e"]))
     seen, new = (r.score for r in language_model.score_texts(documents(spark, ["a b", "c b"]), model).orderBy("doc_id").collect())
