@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.plans import listing_market, listing_prices
+from tablelens.plans import listing_market, listing_offers, listing_prices
 from tablelens.plans import listings as L
-from tablelens.sources.readers import read_listing_tables, read_table
+from tablelens.sources.readers import read_listing_tables, read_table, table_path
 
 # Codes of the listing export: the main city, and the 'город' (town) settlement type.
 METRO_ID = "R4WN"
@@ -137,6 +137,35 @@ def run_listing_price_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return listing_prices.listing_price_estimate(read_listing_tables(spark, folder))
 
 
+def run_listing_comparables(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_offers.listing_comparables(read_listing_tables(spark, folder))
+
+
+def run_listing_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the dashboard extract, write it and return the written copy."""
+    from tablelens.sources.writers import output_folder, write_parquet
+
+    extract = listing_offers.listing_dashboard_extract(read_listing_tables(spark, folder))
+    return write_parquet(extract, output_folder(spark, "listing_dashboard_extract"))
+
+
+def run_listing_limits_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of each publication month and form the limits from the stored ones."""
+    from tablelens.sources.writers import output_folder, write_parquet
+
+    summaries = listing_offers.month_summaries(L.listings(read_listing_tables(spark, folder)))
+    return listing_offers.limits_by_month(write_parquet(summaries, output_folder(spark, "month_summaries")))
+
+
+def run_listing_feed_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in all publications of the folder as deliveries, into new tables."""
+    from tablelens.sources.writers import output_folder
+    from tablelens.streaming.listing_feed import take_in_listings
+
+    deliveries = table_path(folder, "{advertisement}")  # a pattern: a stream takes a single file only by one
+    return take_in_listings(spark, deliveries, read_table(spark, folder, "flats"), output_folder(spark, "listing_feed"))
+
+
 def run_listing_joined_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean listing table, write it and return the written copy."""
     from tablelens.sources.writers import output_folder, write_parquet

@@ -343,3 +343,26 @@ FROM lst a JOIN lst b USING (city_id, total_area, rooms, floor)
 WHERE a.first_day_exposition < b.first_day_exposition AND b.first_day_exposition - a.closed_on BETWEEN 0 AND 30
 QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY a.closed_on DESC, a.id) = 1
 """
+
+LISTING_COMPARABLES_SQL = _PLAIN_CTES + """
+, kept AS (SELECT * FROM lst WHERE city_id IS NOT NULL AND rooms IS NOT NULL AND total_area > 0)
+SELECT o.id, CAST(row_number() OVER (PARTITION BY o.id ORDER BY round(abs(o.total_area - s.total_area), 2), s.closed_on DESC, s.id) AS INTEGER) AS rank,
+       s.id AS comparable_id, round(abs(o.total_area - s.total_area), 2) AS area_gap, s.last_price, s.closed_on AS closing_date
+FROM kept o JOIN kept s USING (city_id, rooms)
+WHERE o.days_exposition IS NULL AND s.days_exposition >= 0
+QUALIFY rank <= 5
+"""
+
+LISTING_DASHBOARD_EXTRACT_SQL = _PLAIN_CTES + """
+, cells AS (SELECT *, CAST(year(first_day_exposition) AS INTEGER) AS year FROM lst)
+SELECT city_id, rooms, year, grouping(city_id) = 1 AS all_localities, grouping(rooms) = 1 AS all_rooms, grouping(year) = 1 AS all_years,
+       count(*) AS listings, count(days_exposition) AS sold, quantile_disc(days_exposition, 0.5) AS median_days,
+       quantile_cont(last_price / total_area, 0.5) FILTER (total_area > 0) AS median_unit_price
+FROM cells GROUP BY CUBE (city_id, rooms, year) HAVING count(*) > 0
+"""
+
+LISTING_FEED_INTAKE_SQL = """
+SELECT DISTINCT a.*, CASE WHEN f.id IS NULL THEN 'no flat' WHEN days_exposition < 0 THEN 'bad duration'
+                          WHEN last_price > 0 AND NOT isnan(last_price) THEN NULL ELSE 'bad price' END AS problem
+FROM advertisement a LEFT JOIN flats f USING (id)
+"""

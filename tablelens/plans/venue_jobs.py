@@ -239,3 +239,7 @@ def run_venue_street_market(spark: SparkSession, folder: str) -> DataFrame:
     t = read_venue_tables(spark, folder)
     write_parquet(venue_market.venues_without_street(t.rest_info), output_folder(spark, "venues_without_street"))
     return venue_market.venue_street_market(t)
+
+
+def run_venue_repeated_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return venue_market.venue_repeated_entries(_info(spark, folder))

@@ -139,3 +139,51 @@ def venue_street_market(t: VenueTables) -> DataFrame:
         )
         .orderBy(F.col("venues").desc(), "street")
     )
+
+
+def venue_repeated_entries(info: DataFrame) -> DataFrame:
+    """Pairs of venues that the catalogue probably lists twice under different ids.
+
+    Their addresses are equal and their names differ in at most a fifth of the
+    longer name's characters (inserted, deleted or replaced ones), where case,
+    'ё' for 'е' and the amount of white space don't count. Two branches of one
+    chain at one address are a pair, too.
+
+    Names at one address are not all compared with each other. A name of n
+    characters is cut into one piece more than it may have differences; one piece
+    then stands unchanged in each similar name, at most that many places away.
+    Names that share such a piece are joined and their distance computed.
+    """
+    def plain(c: str) -> Column:
+        return F.trim(F.regexp_replace(F.translate(F.lower(c), "ё", "е"), r"(?U)\s+", " "))
+
+    venues = info.select("id", "category", plain("name").alias("name"), plain("address").alias("address"))
+    names = materialize(venues.groupBy("address", "name").agg(F.count("*").alias("venues")), "names-by-address")
+    several = names.groupBy("address").agg(F.count("*").alias("names")).where("names > 1")
+    pieces = names.join(several, "address").selectExpr("address", "name", "length(name) AS n").where("n > 0")
+    longer = pieces.selectExpr("address", "name", "n AS longest", "explode(sequence(0, n div 5)) AS piece").selectExpr(
+        "address", "name AS a", "longest", "piece",
+        "substring(name, 1 + int(piece * longest div (longest div 5 + 1)), int((piece + 1) * longest div (longest div 5 + 1) - piece * longest div (longest div 5 + 1))) AS text",
+    )
+    shorter = (
+        pieces.selectExpr("*", "explode(sequence(n, n + n div 4)) AS longest").where("longest - n <= longest div 5")
+        .selectExpr("*", "longest div 5 AS most", "explode(sequence(0, longest div 5)) AS piece")
+        .selectExpr("*", "piece * longest div (most + 1) AS start", "(piece + 1) * longest div (most + 1) - piece * longest div (most + 1) AS size")
+        .selectExpr("*", "explode(sequence(-most, most)) AS shift").where("start + shift BETWEEN 0 AND n - size")
+        .selectExpr("address", "name AS b", "longest", "piece", "substring(name, int(1 + start + shift), int(size)) AS text")
+    )
+    similar = (
+        longer.join(shorter, ["address", "longest", "piece", "text"]).where("a != b")
+        .select("address", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .withColumn("name_distance", F.levenshtein("a", "b"))
+        .where("name_distance <= greatest(length(a), length(b)) div 5")
+    )
+    equal = names.where("venues > 1").select("address", F.col("name").alias("a"), F.col("name").alias("b"), F.lit(0).alias("name_distance"))
+    first, second = (venues.select("address", F.col("name").alias(x), F.struct("id", "category").alias(f"venue_{x}")) for x in "ab")
+    pairs = similar.unionByName(equal).join(first, ["address", "a"]).join(second, ["address", "b"])
+    return pairs.where("a != b OR venue_a.id < venue_b.id").select(
+        F.least("venue_a.id", "venue_b.id").alias("id"),
+        F.greatest("venue_a.id", "venue_b.id").alias("repeat_id"),
+        "name_distance",
+        (F.col("venue_a.category") == F.col("venue_b.category")).alias("same_category"),
+    )

@@ -388,3 +388,11 @@ SELECT street, count(*) AS venues, 100.0 * count(*) FILTER (chain = 1) / count(*
        avg(rating) AS mean_rating, median(middle_avg_bill) FILTER (middle_avg_bill > 0) AS median_bill
 FROM placed JOIN kinds USING (street) WHERE street <> '' GROUP BY street
 """
+
+VENUE_REPEATED_ENTRIES_SQL = r"""
+WITH v AS (SELECT id, category, trim(regexp_replace(replace(lower(name), 'ё', 'е'), '\s+', ' ', 'g')) AS name,
+                  trim(regexp_replace(replace(lower(address), 'ё', 'е'), '\s+', ' ', 'g')) AS address FROM rest_info)
+SELECT a.id, b.id AS repeat_id, CAST(levenshtein(a.name, b.name) AS INTEGER) AS name_distance, a.category = b.category AS same_category
+FROM v a JOIN v b ON a.address = b.address AND a.id < b.id
+WHERE levenshtein(a.name, b.name) <= greatest(length(a.name), length(b.name)) // 5
+"""

@@ -1,5 +1,7 @@
 """Opening hours, gaps in the offer and the compact table on small made-up venues with answers worked out by hand."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,13 +10,16 @@ from tablelens.plans import venue_jobs as J
 from tablelens.plans.venue_market import (
     venue_open_by_hour,
     venue_opening_gaps,
+    venue_repeated_entries,
     venue_street_market,
     venues_with_unreadable_hours,
     venues_without_street,
 )
+from tablelens.plans.venue_sql import VENUE_REPEATED_ENTRIES_SQL
 from tablelens.sources.readers import VenueTables
 from tablelens.sources.schemas import REST_INFO, REST_PRICE
 from tests.conftest import data_folder
+from tests.oracle import assert_same_rows
 
 MONDAY, SATURDAY, SUNDAY = 0, 5 * 24, 6 * 24
 
@@ -93,3 +98,28 @@ def test_compact_table_keeps_its_types_and_levels_when_read_back(spark, scale):
     full = J.run_venue_table(spark, data_folder(scale))
     assert stored.count() == full.count()
     assert stored.where(F.col("category") == J.NO_CATEGORY).count() == full.where("category IS NULL").count()
+
+
+def repeated(spark, rows):
+    venues = [(i, name, address, "Д", category, None, 4.0, 0, None) for i, name, address, category in rows]
+    return sorted(map(tuple, venue_repeated_entries(spark.createDataFrame(venues, REST_INFO)).collect()))
+
+
+def test_entries_of_one_venue_under_two_ids(spark):
+    rows = [("b", "Чайная Ёлка", "Улица  Мира, 1", "кафе"), ("a", " чайная  елки", "улица мира, 1 ", "бар"), ("c", "Чайная елка", "улица мира, 2", "кафе"),
+            ("d", "Суши", "x", "кафе"), ("e", "Сушы", "x", "кафе"), ("f", "суши", "x", "кафе")]
+    assert repeated(spark, rows) == [("a", "b", 1, False), ("d", "f", 0, True)]
+
+
+def test_no_similar_names_at_a_crowded_address_are_missed(spark):
+    rng = random.Random(3)
+    names = {"".join(rng.choice("аб") for _ in range(rng.randint(1, 16))) for _ in range(150)}
+    rows = [(f"{i:03d}", name, "one address", "кафе") for i, name in enumerate(sorted(names))]
+    plain = spark.createDataFrame([(a[0], b[0], a[1], b[1]) for a in rows for b in rows if a[0] < b[0]], "id string, repeat_id string, a string, b string")
+    near = plain.where("levenshtein(a, b) * 5 <= greatest(length(a), length(b))").selectExpr("id", "repeat_id", "levenshtein(a, b)", "true")
+    assert repeated(spark, rows) == sorted(map(tuple, near.collect())) != []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repeated_entries_match_sql(spark, scale):
+    assert_same_rows(J.run_venue_repeated_entries(spark, data_folder(scale)), data_folder(scale), VENUE_REPEATED_ENTRIES_SQL)
