@@ -125,6 +125,10 @@ def run_listing_time_to_sell(spark: SparkSession, folder: str) -> DataFrame:
     return listing_market.listing_time_to_sell(read_listing_tables(spark, folder), METRO_ID)
 
 
+def run_listing_sale_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_market.listing_sale_drivers(read_listing_tables(spark, folder), METRO_ID)
+
+
 def run_listing_stock_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return listing_market.listing_stock_by_month(read_listing_tables(spark, folder), METRO_ID)
 

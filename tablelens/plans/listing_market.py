@@ -1,4 +1,4 @@
-"""Supply and demand for flats: time to sell, stock on offer and flats listed again.
+"""Supply and demand for flats: time to sell and what shortens it, stock on offer and flats listed again.
 
 A listing is an id present in both listing tables, as in
 :mod:`tablelens.plans.listings`. No outliers are trimmed here. A listing closes
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tablelens.functions import add_days
 from tablelens.operators.parameters import one_row
 from tablelens.operators.partitioning import materialize
-from tablelens.operators.survival import survival_curve
-from tablelens.plans.listings import listings
+from tablelens.operators.survival import rate_ratios, survival_curve
+from tablelens.plans.listings import listings, price_per_meter
 from tablelens.sources.readers import ListingTables
 
 #: What has to be equal for two listings to show the same flat.
@@ -84,6 +84,43 @@ def listing_time_to_sell(t: ListingTables, metro_id: str) -> DataFrame:
     )
 
 
+def listing_sale_drivers(t: ListingTables, metro_id: str) -> DataFrame:
+    """What makes flats sell faster, all else being equal, with open listings counted.
+
+    One row for each feature: ``rate_ratio`` is how many times as fast flats
+    sell where the feature is one standard deviation higher and the others are
+    the same; ``low`` and ``high`` are its 95% limits. Above 1, the feature
+    speeds sales up. An open listing counts as unsold until the last date in
+    the data. Listings without a locality, rooms, area or price are left out,
+    as are negative durations. The figures are null for a feature that all
+    listings share or whose effect the data cannot tell.
+    """
+    kept = materialize(
+        listings(t)
+        .where(F.col("city_id").isNotNull() & F.col("rooms").isNotNull() & (F.col("total_area") > 0) & (F.col("last_price") > 0) & plausible_duration())
+        .select(
+            "first_day_exposition", F.bround("days_exposition").cast("int").alias("days"), closing_date().alias("closed_on"),
+            (F.col("city_id") == metro_id).cast("int").alias("main_city"),
+            F.ln("total_area").alias("log_area"),
+            F.ln(price_per_meter()).alias("log_price_per_meter"),
+            "rooms",
+            F.coalesce("balcony", F.lit(0)).alias("balcony"),
+            F.col("balcony").isNull().cast("int").alias("balcony_unknown"),
+        ),
+        "sale-drivers",
+    )
+    last_date = one_row(kept.agg(F.max(F.greatest("first_day_exposition", "closed_on"))))[0]
+    observed = kept.withColumn("sold", F.col("days").isNotNull()).withColumn(
+        "days", F.coalesce("days", F.date_diff(F.lit(last_date).cast("date"), "first_day_exposition"))
+    )
+    features = ("main_city", "log_area", "log_price_per_meter", "rooms", "balcony", "balcony_unknown")
+    ratios = rate_ratios(observed, {f: F.col(f) for f in features}, "days", "sold")
+    return t.flats.sparkSession.createDataFrame(
+        [(f, *((r.ratio, r.low, r.high) if r else (None, None, None))) for f, r in ratios.items()],
+        "feature string, rate_ratio double, low double, high double",
+    )
+
+
 def listing_stock_by_month(t: ListingTables, metro_id: str) -> DataFrame:
     """Flats newly listed, sold and still on offer, per region and calendar month.
 

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import math
+import random
 
+import numpy as np
 import pytest
 
-from tablelens.plans.listing_market import listing_relistings, listing_stock_by_month, listing_time_to_sell
+from tablelens.plans.listing_market import listing_relistings, listing_sale_drivers, listing_stock_by_month, listing_time_to_sell
 from tablelens.plans.listing_prices import listing_price_estimate
 from tests.test_edge_cases import listing_tables
 
@@ -47,6 +49,52 @@ def test_half_sold_is_the_median_and_half_days_round_to_even(spark):
     assert found.median_days == 4 and found.unsold_30 == pytest.approx(0.5)
 
 
+def drivers(spark, rows):
+    return {r.feature: (r.rate_ratio, r.low, r.high) for r in listing_sale_drivers(market(spark, rows), "M0").collect()}
+
+
+def test_sale_drivers_have_the_greatest_likelihood(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(150):
+        city, rooms, area = rng.choice(["M0", "C1"]), rng.randint(1, 4), rng.uniform(25, 90)
+        published, days = rng.randint(0, 60), round(rng.expovariate((2 if city == "M0" else 1) / 40))
+        rows.append(flat(i, published, days if published + days <= 90 else None, area * rng.uniform(5e4, 2e5), city, area, rooms))
+    left_out = [flat(900, 0, 1, rooms=None), flat(901, 0, -1), flat(902, 0, 1, city=None), flat(903, 0, 1, 0.0), flat(904, 900, 1, area=0.0)]
+    found = drivers(spark, rows + left_out)
+    # No row has a balcony, so both of its features are constant.
+    assert found["balcony"] == found["balcony_unknown"] == (None, None, None)
+
+    last = max(p + (t or 0) for _, p, t, *_ in rows)
+    seen = np.array([last - p if t is None else t for _, p, t, *_ in rows])
+    sold = [i for i, r in enumerate(rows) if r[2] is not None]
+    x = np.array([[c == "M0", math.log(a), math.log(price / a), r] for _, _, _, price, c, a, r, _ in rows], float)
+    x = (x - x.mean(0)) / x.std(0)
+
+    def likelihood(b):
+        return sum(x[i] @ b - math.log(np.exp(x[seen >= seen[i]] @ b).sum()) for i in sold)
+
+    names = ["main_city", "log_area", "log_price_per_meter", "rooms"]
+    best, h, unit = np.log([found[f][0] for f in names]), 1e-3, np.eye(4)
+    slope = [(likelihood(best + h * u) - likelihood(best - h * u)) / (2 * h) for u in unit]
+    assert np.allclose(slope, 0, atol=1e-3)
+    bend = [[(likelihood(best + h * (u + v)) - likelihood(best + h * (u - v)) - likelihood(best - h * (u - v)) + likelihood(best - h * (u + v))) / (4 * h * h) for v in unit] for u in unit]
+    errors = np.sqrt(np.diag(np.linalg.inv(-np.array(bend))))
+    assert np.allclose(np.log([found[f][1] for f in names]), best - 1.96 * errors, atol=1e-4)
+    assert np.allclose(np.log([found[f][2] for f in names]), best + 1.96 * errors, atol=1e-4)
+    assert found["main_city"][1] > 1  # flats in the main city were made to sell twice as fast
+
+
+def test_sale_drivers_without_a_single_best_value_are_null(spark):
+    nothing = dict.fromkeys(["main_city", "log_area", "log_price_per_meter", "rooms", "balcony", "balcony_unknown"], (None, None, None))
+    assert drivers(spark, [flat(1, 0, None), flat(2, 3, None, city="M0")]) == nothing
+    assert drivers(spark, [flat(1, 0, -1)]) == nothing
+    # Nothing is ever sold in the main city, so its ratio could be as near to 0 as one likes; the effect of rooms still shows.
+    rows = [flat(i, 0, i + 1, rooms=i % 2 + 1, price=1e6) for i in range(8)] + [flat(20, 0, None, city="M0"), flat(21, 0, None, city="M0", rooms=1)]
+    found = drivers(spark, rows)
+    assert found["main_city"] == (None, None, None) and found["rooms"][1] < found["rooms"][0] < found["rooms"][2]
+
+
 def test_stock_runs_through_months_without_events(spark):
     # Published in January (2), April (1); sold in January (1) and May (1).
     rows = [flat(1, 0, 5), flat(2, 3, 130), flat(3, 100, None), flat(4, 95, 0, city="M0"), flat(5, 0, -1)]
