@@ -107,17 +107,66 @@ def _address(m: re.Match, key: bytes, back: bool) -> str | None:
         return None
 
 
+def _address6(m: re.Match, key: bytes, back: bool) -> str | None:
+    try:
+        return str(ipaddress.IPv6Address(permuted(int(ipaddress.IPv6Address(m[0])), 1 << 128, key, "ipv6", back)))
+    except ipaddress.AddressValueError:
+        return None
+
+
 def _date(m: re.Match, key: bytes, back: bool) -> str | None:
+    """Day before month, or month before day where only that is a date; the pseudonym can be read in the same way only."""
     year, month, day = (m["y"], m["m"], m["d"]) if m["y"] else (m["y2"], m["m2"], m["d2"])
+    month_first = m["s"] == "/" and int(month) > 12
+    if month_first:
+        month, day = day, month
     try:
-        date = datetime.date(int(year), int(month), int(day))
+        new = datetime.date(int(year), int(month), int(day))
     except ValueError:
         return None
-    if not FIRST_DAY <= date <= LAST_DAY:
+    if not FIRST_DAY <= new <= LAST_DAY:
+        return None
+    while True:
+        days = permuted((new - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date", back)
+        new = FIRST_DAY + datetime.timedelta(days)
+        if new.day > 12 or not month_first:
+            break
+    if m["y"]:
+        return f"{new.year:04d}-{new.month:02d}-{new.day:02d}"
+    first, second = (new.month, new.day) if month_first else (new.day, new.month)
+    return f"{first:02d}{m['s']}{second:02d}{m['s']}{new.year:04d}"
+
+
+def _local_phone(m: re.Match, key: bytes, back: bool) -> str | None:
+    """The same digits as after a country code, so that a number stays linked with its international form."""
+    return _digits(m[0], key, "phone", back)
+
+
+def _social_security(m: re.Match, key: bytes, back: bool) -> str | None:
+    def issued(digits: str) -> bool:
+        return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+    digits = m[0].replace("-", "")
+    if not issued(digits):
+        return None
+    while True:
+        digits = f"{permuted(int(digits), 10**9, key, 'social', back):09d}"
+        if issued(digits):
+            return f"{digits[:3]}-{digits[3:5]}-{digits[5:]}"
+
+
+def _iban(m: re.Match, key: bytes, back: bool) -> str | None:
+    """Country, spaces and the places of letters and digits stay; the new check digits are right."""
+    def checked(country: str, account: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02d}"
+
+    plain = m[0].replace(" ", "")
+    country, account = plain[:2], plain[4:]
+    if plain[2:4] != checked(country, account):
         return None
-    days = permuted((date - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date", back)
-    new = FIRST_DAY + datetime.timedelta(days)
-    return f"{new.year:04d}-{new.month:02d}-{new.day:02d}" if m["y"] else f"{new.day:02d}{m['s']}{new.month:02d}{m['s']}{new.year:04d}"
+    account = _name_piece(account, key, back)
+    new = iter(country + checked(country, account) + account)
+    return re.sub("[^ ]", lambda _: next(new), m[0])
 
 
 #: Country codes by how many digits always follow them.
@@ -125,13 +174,24 @@ COUNTRIES = {10: "1|7|30|44|90|91", 9: "27|31|33|34|41|48|61|351|380|420|421", 8
 #: Elsewhere numbers vary in length; they end with a group of four digits, or with the group after a shorter one.
 OTHER_PHONE = r"(?<![\w+])(\+\d{1,3}[ -]?)(\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?(?:\d{2,3}[ -]?\d{2,4}|\d{2,4}))(?!\d)"
 
+#: Country codes of bank accounts (IBAN) by their length.
+IBANS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|DE|GB|GE|IE|ME|RS",
+    23: "AE|GI|IL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC|SM", 28: "AL|AZ|CY|DO|GT|HU|LB|PL", 31: "MT",
+}
+IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, codes in IBANS.items())
+
 #: Formats in the order in which they are sought, each in the text between the values found before.
 FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes, bool], str | None]]] = [
     ("email", re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9][A-Za-z0-9._%+-]*)(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
+    ("iban", re.compile(rf"\b(?=[A-Z][A-Z]\d\d)(?:{IBAN})\b", re.A), _iban),
     ("date", re.compile(r"(?<![\d./-])(?:(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)|(?P<d2>\d\d)(?P<s>[./])(?P<m2>\d\d)(?P=s)(?P<y2>\d{4}))(?![\d/-]|\.\d)", re.A), _date),
     ("ipv4", re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", re.A), _address),
+    ("ipv6", re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.\d)", re.A), _address6),
     *(("phone", re.compile(rf"(?<![\w+])(\+(?:{codes})[ -]?)((?:\(?\d\)?[ -]?){{{n - 1}}}\d)(?!\d)", re.A), _phone) for n, codes in COUNTRIES.items()),
     ("phone", re.compile(OTHER_PHONE, re.A), _phone),
+    ("phone", re.compile(r"(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\w|-\d)", re.A), _local_phone),
+    ("social", re.compile(r"(?<![\w+.-])\d{3}-\d\d-\d{4}(?!\w|-\d)", re.A), _social_security),
     ("number", re.compile(r"(?<![\w.+-])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\w|[.-]\d)", re.A), _number),
 ]
 _DIGIT = re.compile(r"[0-9]")
@@ -161,10 +221,13 @@ def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, list[
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` (doc_id, text) with personal values in each whole text replaced under ``key`` (16 to 64 bytes).
 
-    E-mail addresses, valid dates, IPv4 addresses, international phone numbers
-    and card or account numbers keep their format; card numbers keep a valid
-    check digit. One row for each row of ``docs``; a null text stays null, and
-    other columns are ignored.
+    E-mail addresses, valid dates, IP addresses, phone numbers (international,
+    or as ``(415) 555-2671`` and ``415-555-2671``), US social security numbers,
+    bank accounts (IBAN) and card or account numbers keep their format; cards
+    and IBANs keep valid check digits. An IPv6 address is written in its short
+    form. Not recognised are other national phone numbers, dates with month
+    names or two-digit years, and names and streets. One row for each row of
+    ``docs``; a null text stays null, and other columns are ignored.
 
     Returns doc_id, text, n_values and spans (kind:start:end in the original text).
     """
