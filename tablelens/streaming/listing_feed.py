@@ -21,6 +21,18 @@ def _problem() -> Column:
     )
 
 
+def with_problems(publications: DataFrame, flats: DataFrame) -> DataFrame:
+    """``publications`` with their ``problem``; missing numbers, also NaN, are null.
+
+    ``flats`` can have as many rows as there are listings. Their ids take
+    little space in files but much in memory, so both sides are sorted and
+    merged: no process ever holds all ids for the join.
+    """
+    known = flats.select("id", F.lit(True).alias("_flat")).hint("merge")
+    columns = (F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name) if f.dataType.typeName() == "double" else f.name for f in ADVERTISEMENT)
+    return publications.join(known, "id", "left").select(*columns, _problem().alias("problem"))
+
+
 def take_in_listings(spark: SparkSession, deliveries: str, flats: DataFrame, folder: str) -> DataFrame:
     """Read all new deliveries of publications and add them to the tables under ``folder``.
 
@@ -38,12 +50,9 @@ def take_in_listings(spark: SparkSession, deliveries: str, flats: DataFrame, fol
 
     Returns both tables together.
     """
-    known = flats.select("id", F.lit(True).alias("_flat"))
     tables = {"accepted": F.col("problem").isNull(), "set_aside": F.col("problem").isNotNull()}
     running = [
-        spark.readStream.schema(ADVERTISEMENT).parquet(deliveries)
-        .join(known, "id", "left")
-        .select(*(F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name) if f.dataType.typeName() == "double" else f.name for f in ADVERTISEMENT), _problem().alias("problem"))
+        with_problems(spark.readStream.schema(ADVERTISEMENT).parquet(deliveries), flats)
         .where(belongs)
         .dropDuplicates(["id"])
         .writeStream.format("parquet")

@@ -13,7 +13,7 @@ from tablelens.plans.listing_offers import limits_by_month, listing_comparables,
 from tablelens.plans.listings import listings
 from tablelens.sources.readers import read_listing_tables
 from tablelens.sources.schemas import ADVERTISEMENT, FLATS
-from tablelens.streaming.listing_feed import take_in_listings
+from tablelens.streaming.listing_feed import take_in_listings, with_problems
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows
 from tests.test_listing_market import day, flat, market
@@ -86,3 +86,9 @@ def test_the_feed_goes_on_where_it_stopped(spark, tmp_path):
     assert seen[0] == [(1, None), (2, "bad duration"), (9, "no flat")]
     assert seen[1] == seen[2] == [(1, None), (2, "bad duration"), (3, "bad price"), (4, None), (9, "no flat")]
     assert {r.id for r in spark.read.parquet(str(tmp_path / "out/accepted")).collect()} == {1, 4}
+
+
+def test_the_feed_never_gathers_all_flats(spark):
+    t = market(spark, [flat(i, 0, None) for i in range(3)])
+    plan = with_problems(t.advertisement, t.flats)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
