@@ -15,20 +15,49 @@ from tablelens.sources.readers import ListingTables
 
 #: Accuracy of the stored summaries: ranks are mostly off by less than 0.07% of the rows.
 SKETCH_SIZE = 8_192
+#: Values are first counted in steps of about one part in so many.
+STEPS = 64
 
 
 def with_totals(rows: DataFrame, dimensions: dict[str, str]) -> DataFrame:
     """Each row once for every choice of ``dimensions`` that are totalled instead of kept.
 
     ``dimensions`` maps a column to the name of its flag, true where the column
-    is totalled and so null. ``cell`` names the combination; it is never null,
-    unlike the columns, so tables can be joined by it.
+    is totalled and so null. ``cell`` holds the combination; it is never null,
+    unlike the columns in it, so tables can be joined by it.
     """
     level = F.col("_level")
     flags = {flag: F.getbit(level, F.lit(i)) == 1 for i, flag in enumerate(dimensions.values())}
     leveled = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))).withColumns(flags)
     kept = leveled.withColumns({c: F.when(~F.col(flag), F.col(c)) for c, flag in dimensions.items()})
-    return kept.withColumn("cell", F.to_json(F.struct("_level", *dimensions), {"ignoreNullFields": "false"})).drop("_level")
+    return kept.withColumn("cell", F.struct("_level", *dimensions)).drop("_level")
+
+
+def _around_medians(values: DataFrame, dimensions: dict[str, str]) -> DataFrame:
+    """Counted values (cell, measure, value, _cnt) with the same medians as ``values`` for all totals of ``dimensions``.
+
+    ``values`` have a count and a ``step`` that never falls as the value grows.
+    Totals of these steps show in which one or two of them each median lies.
+    Only values there are repeated for the totals; a single row stands for all
+    smaller ones and another for all larger.
+    """
+    smallest = F.struct(*dimensions).alias("smallest")
+    in_steps = values.groupBy(*dimensions, "measure", "step").agg(F.sum("_cnt").alias("_cnt"), F.min("value").alias("value"))
+    totalled = with_totals(in_steps.select("*", smallest), dimensions)
+    steps = totalled.groupBy("cell", "measure", "step").agg(F.sum("_cnt").alias("_cnt"), F.min("value").alias("value"))
+    group = Window.partitionBy("cell", "measure")
+    ranked = steps.withColumns({
+        "_n": F.sum("_cnt").over(group),
+        "_end": F.sum("_cnt").over(group.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    })
+    side = F.expr("CASE WHEN _end < (_n + 1) div 2 THEN -1 WHEN _end - _cnt > _n div 2 THEN 1 ELSE 0 END")
+    sided = materialize(ranked.select("cell", "measure", "step", "_cnt", "value", side.alias("side")), "dashboard-steps")
+    outside = sided.where("side != 0").groupBy("cell", "measure", "side").agg(F.min("value").alias("value"), F.sum("_cnt").alias("_cnt"))
+    wanted = totalled.join(sided.where("side = 0").select("cell", "measure", "step"), ["cell", "measure", "step"]).select("smallest", "measure", "step", "cell")
+    wanted = wanted.hint("shuffle_hash")  # small beside the values, which then need no sorting
+    inside = values.select(smallest, "measure", "step", "value", "_cnt").join(wanted, ["smallest", "measure", "step"])
+    columns = ["cell", "measure", "value"]
+    return inside.groupBy(*columns).agg(F.sum("_cnt").alias("_cnt")).unionByName(outside.select(*columns, "_cnt"))
 
 
 def listing_dashboard_extract(t: ListingTables) -> DataFrame:
@@ -39,26 +68,23 @@ def listing_dashboard_extract(t: ListingTables) -> DataFrame:
     ``all_years`` tell a total from a missing value. ``median_days`` is a
     duration that occurs, ``median_unit_price`` is interpolated.
 
-    Equal values are counted within the smallest cells before the totals are
-    formed, and exact medians come from range partitions, so the grand total
-    is no single task.
+    Totals are formed from counts of the smallest cells, and only values near a
+    median are repeated for them. Exact medians come from range partitions, so
+    the grand total is no single task.
     """
     dimensions = {"city_id": "all_localities", "rooms": "all_rooms", "year": "all_years"}
-    facts = listings(t).select(
-        "city_id", "rooms", F.year("first_day_exposition").alias("year"),
-        F.inline(F.array(
-            F.struct(F.lit("days").alias("measure"), F.col("days_exposition").alias("value")),
-            F.struct(F.lit("unit price").alias("measure"), F.when(F.col("total_area") > 0, price_per_meter()).alias("value")),
-        )),
-    )
-    values = materialize(facts.groupBy(*dimensions, "measure", "value").agg(F.count("*").alias("_cnt")), "dashboard-values")
-    is_days, known = F.col("measure") == "days", F.col("value").isNotNull()
-    smallest = values.where(is_days).groupBy(*dimensions).agg(F.sum("_cnt").alias("listings"), F.sum(F.when(known, F.col("_cnt")).otherwise(0)).alias("sold"))
+    unit_price = F.when(F.col("total_area") > 0, price_per_meter()).alias("unit_price")
+    year, days = F.year("first_day_exposition").alias("year"), F.col("days_exposition").alias("days")
+    facts = materialize(listings(t).select("city_id", "rooms", year, days, unit_price), "dashboard-listings")
+    smallest = facts.groupBy(*dimensions).agg(F.count("*").alias("listings"), F.count("days").alias("sold"))
+    measures = F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ("days", "unit_price"))))
+    step = F.signum("value") * F.floor(F.log1p(F.abs("value")) * STEPS)
+    values = facts.select(*dimensions, measures).where("value IS NOT NULL").withColumns({"step": step, "_cnt": F.lit(1)})
     flags = list(dimensions.values())
     counts = with_totals(smallest, dimensions).groupBy("cell", *dimensions, *flags).agg(F.sum("listings").alias("listings"), F.sum("sold").alias("sold"))
-    totalled = with_totals(values.where(known), dimensions).groupBy("cell", "measure", "value").agg(F.sum("_cnt").alias("_cnt"))
+    is_days = F.col("measure") == "days"
     wanted = [Quantile("discrete", 0.5), Quantile("interpolated", 0.5, interpolate=True)]
-    medians = counted_quantiles(totalled, ["cell", "measure"], "value", wanted).groupBy("cell").agg(
+    medians = counted_quantiles(_around_medians(values, dimensions), ["cell", "measure"], "value", wanted).groupBy("cell").agg(
         F.max(F.when(is_days, F.col("discrete"))).alias("median_days"),
         F.max(F.when(~is_days, F.col("interpolated"))).alias("median_unit_price"),
     )

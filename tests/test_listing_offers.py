@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tablelens.plans import listing_jobs as J
 from tablelens.plans import listing_sql as S
-from tablelens.plans.listing_offers import limits_by_month, listing_comparables, listing_dashboard_extract, month_summaries
+from tablelens.plans.listing_offers import (
+    _around_medians,
+    limits_by_month,
+    listing_comparables,
+    listing_dashboard_extract,
+    month_summaries,
+    with_totals,
+)
 from tablelens.plans.listings import listings
 from tablelens.sources.readers import read_listing_tables
 from tablelens.sources.schemas import ADVERTISEMENT, FLATS
@@ -49,6 +56,19 @@ def test_totals_and_missing_values_have_rows_of_their_own(spark):
     assert found["C1", 2, 2020, False, False, False] == (2, 2, 10.0, 150.0)
 
 
+def test_few_values_are_repeated_for_the_totals(spark):
+    rng = random.Random(2)
+    rows = [(f"C{i % 7}", i % 3 or None, 2015 + i % 4, "price", rng.lognormvariate(11, 0.5), 1) for i in range(20_000)]
+    values = spark.createDataFrame(rows, "city_id string, rooms int, year int, measure string, value double, _cnt long").withColumn("step", F.expr("floor(log(value) * 64)"))
+    dimensions = {"city_id": "all_localities", "rooms": "all_rooms", "year": "all_years"}
+    around = _around_medians(values, dimensions).cache()
+    assert around.count() < len(rows) / 2  # all values for all totals would be 8 times as many rows
+    medians = "median(value)", "percentile_disc(0.5) WITHIN GROUP (ORDER BY value)"
+    exact = with_totals(values, dimensions).groupBy("cell").agg(F.count("*"), *map(F.expr, medians)).collect()
+    found = around.withColumn("value", F.explode(F.array_repeat("value", F.col("_cnt").cast("int")))).groupBy("cell").agg(F.count("*"), *map(F.expr, medians)).collect()
+    assert len(exact) == 8 * 4 * 5 and set(found) == set(exact)
+
+
 def test_limits_of_separate_deliveries_are_near_the_exact_ones(spark):
     rng = random.Random(1)
     rows = [(i, dt.date(2020, 1 + i % 3, 5), rng.lognormvariate(4, 1), i % 9, None if i % 3 == 0 else float(i % 6), None) for i in range(60_000)]
