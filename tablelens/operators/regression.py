@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from tablelens.operators.partitioning import materialize
 
 
+#: Terms are rounded to this part of one before they are added up.
+GRAIN = 2.0**-24
+
+
+def _steady_sum(term: Column) -> Column:
+    """The sum of ``term``, the same in any order of the rows: multiples of ``GRAIN`` add up exactly below 2**29."""
+    return F.sum(F.rint(term / GRAIN) * GRAIN)
+
+
 @dataclass(frozen=True)
 class GroupedRegression:
     """``level of the row's group + sum(weights[f] * feature f)``; rows of unknown groups take ``common_level``."""
@@ -51,15 +60,15 @@ def grouped_regression(rows: DataFrame, group: str, features: Mapping[str, Colum
         .groupBy(group)
         .agg(
             F.count("*").alias("_n"),
-            *(F.sum(c).alias(f"_sum{c}") for c in ["_y", *x]),
-            *(F.sum(F.col(a) * F.col(b)).alias(f"_sum{a}{b}") for a, b in pairs),
+            *(_steady_sum(F.col(c)).alias(f"_sum{c}") for c in ["_y", *x]),
+            *(_steady_sum(F.col(a) * F.col(b)).alias(f"_sum{a}{b}") for a, b in pairs),
         ),
         "regression-sums",
     )
     totals = sums.agg(
         F.sum("_n").alias("_n"),
-        *(F.sum(f"_sum{c}").alias(f"_sum{c}") for c in ["_y", *x]),
-        *(F.sum(F.col(f"_sum{a}{b}") - F.col(f"_sum{a}") * F.col(f"_sum{b}") / F.col("_n")).alias(f"{a}{b}") for a, b in pairs),
+        *(_steady_sum(F.col(f"_sum{c}")).alias(f"_sum{c}") for c in ["_y", *x]),
+        *(_steady_sum(F.col(f"_sum{a}{b}") - F.col(f"_sum{a}") * F.col(f"_sum{b}") / F.col("_n")).alias(f"{a}{b}") for a, b in pairs),
     ).first()
     if not totals._n:
         return None

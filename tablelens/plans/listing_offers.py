@@ -15,6 +15,8 @@ from tablelens.sources.readers import ListingTables
 
 #: Accuracy of the stored summaries: ranks are mostly off by less than 0.07% of the rows.
 SKETCH_SIZE = 8_192
+#: Merged summaries keep so many values, the most a sketch can, and so are exact for fewer listings.
+MERGED_SKETCH_SIZE = 65_535
 #: Values are first counted in steps of about one part in so many.
 STEPS = 64
 
@@ -158,7 +160,7 @@ def limits_by_month(summaries: DataFrame) -> DataFrame:
         later = F.filter(F.lit(sorted(months)), lambda m: m >= F.col("first_month"))
     merged = (
         summaries.withColumnRenamed("month", "first_month").withColumn("month", F.explode(later)).groupBy("month")
-        .agg(F.sum("listings").alias("listings"), *(F.when(F.count(r.column) > 0, F.kll_merge_agg_double(r.column)).alias(r.column) for r in LISTING_TRIM_RULES))
+        .agg(F.sum("listings").alias("listings"), *(F.when(F.count(r.column) > 0, F.kll_merge_agg_double(r.column, MERGED_SKETCH_SIZE)).alias(r.column) for r in LISTING_TRIM_RULES))
     )
 
     def limit(column: str, p: float, kind: str) -> Column:
