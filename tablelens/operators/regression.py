@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tablelens.operators.partitioning import materialize
 
 
-#: Terms are rounded to this part of one before they are added up.
-GRAIN = 2.0**-24
+#: Terms are cut into a multiple of the first of these and a rest, rounded to a multiple of the second.
+GRAINS = 2.0**-24, 2.0**-50
 
 
 def _steady_sum(term: Column) -> Column:
-    """The sum of ``term``, the same in any order of the rows: multiples of ``GRAIN`` add up exactly below 2**29."""
-    return F.sum(F.rint(term / GRAIN) * GRAIN)
+    """The sum of ``term``, the same in any order of the rows: sums of such multiples are exact below 2**29 and 2**28 rows."""
+    coarse, fine = GRAINS
+    large = F.rint(term / coarse) * coarse
+    return F.sum(large) + F.sum(F.rint((term - large) / fine) * fine)
 
 
 @dataclass(frozen=True)
