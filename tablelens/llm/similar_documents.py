@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm.storage import stored, stored_alone
@@ -35,12 +35,16 @@ CHANCE = 100_000
 COMMON = 8
 #: Columns of keys that are compared round by round.
 SIZED = ("key", "set_id", "n_shingles", "largest")
-#: Cells of the counts that rule out pairs before their sets are fetched.
+#: Cells of the counts that rule out pairs before their sets are fetched, at least.
 CELLS = 64
+#: Larger sets have four times the cells, or 16 times and so on, so that each counts so many shingles at most, about.
+CELL_SHINGLES = 8
 #: Text bytes for each part of the index, about.
 PART_BYTES = 8 << 20
 #: Index entries that a task gathers before it passes them on.
 GATHERED = 250_000
+#: Bits of the filter that keeps documents nobody asked for from being shuffled; it takes 16 MB at most.
+FILTER_BITS = 1 << 27
 
 
 @lru_cache(maxsize=1)
@@ -173,19 +177,21 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, set_id and cells.
 
     ``set_id`` is equal for equal sets and 0 for none; ``cells`` says how many
-    shingles fall into each of ``CELLS`` shares of the universe.
+    shingles fall into each of ``CELLS`` equal shares of the universe, or of
+    more for larger sets.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, cells = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), np.zeros((len(batch), CELLS), np.int32)
             for low, high, found, ends in _shingled(batch.column("text")):
-                sizes[low:high], ids[low:high] = np.diff(ends), signatures(found, ends)
-                cell = np.repeat(np.arange(high - low), np.diff(ends)) * CELLS + (found % np.uint64(CELLS)).astype(np.int64)
-                cells[low:high] = np.bincount(cell, minlength=(high - low) * CELLS).reshape(-1, CELLS)
-            counts = pa.ListArray.from_arrays(pa.array(np.arange(0, cells.size + 1, CELLS, dtype=np.int32)), pa.array(cells.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(ids.view(np.int64)), counts], ["doc_id", "n_shingles", "set_id", "cells"])
+                sizes = np.diff(ends)
+                shares = CELLS << 2 * np.searchsorted(CELLS * CELL_SHINGLES << 2 * np.arange(20), sizes)
+                first = np.concatenate([[0], np.cumsum(shares)])
+                cell = np.repeat(first[:-1], sizes) + ((found & np.uint64(0xFFFFFFFF)) * np.repeat(shares, sizes).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+                cells = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(np.bincount(cell, minlength=first[-1]).astype(np.int32)))
+                columns = [batch.column("doc_id")[low:high], pa.array(sizes), pa.array(signatures(found, ends).view(np.int64)), cells]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "cells"])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sign, f"doc_id {kind}, n_shingles long, set_id long, cells array<int>")
 
@@ -263,8 +269,22 @@ def shared_keys(docs: DataFrame, plans: dict[int, Segments], parts: int) -> Data
     return blocks.applyInArrow(match, "key long, set_id long, n long, band int, room int")
 
 
-def _shingle_arrays(docs: DataFrame) -> DataFrame:
-    """(set_id, shingles) of each text of ``docs``."""
+def _wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of ``docs`` whose doc_id is in ``wanted`` (doc_id).
+
+    Few are, so a bitmap of their hashes drops nearly all others before texts
+    are shuffled, however many ids there are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bitmap"))
+    byte = F.conv(F.hex(F.expr("substring(bitmap, int(position div 8) + 1, 1)")), 16, 10).cast("int")
+    placed = docs.select("*", bucket.alias("bucket"), position.alias("position")).join(F.broadcast(bitmaps), "bucket")
+    return placed.where(F.getbit(byte, (F.col("position") % 8).cast("int")) == 1).select(*docs.columns).join(wanted, "doc_id", "left_semi")
+
+
+def _shingle_arrays(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, shingles) of each text of ``docs`` whose doc_id is in ``wanted``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,7 +292,8 @@ def _shingle_arrays(docs: DataFrame) -> DataFrame:
                 sets = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(signatures(found, ends).view(np.int64)), sets], ["set_id", "shingles"])
 
-    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(collect, "set_id long, shingles array<long>")
+    texts = _wanted(docs.select("doc_id", F.col("text").cast("string").alias("text")), wanted).select("text")
+    return texts.mapInArrow(collect, "set_id long, shingles array<long>")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -303,13 +324,17 @@ def _linked(pairs: DataFrame, samples: DataFrame, docs: DataFrame) -> DataFrame:
     Only pairs that these don't rule out have their texts read again.
     """
     a, b = (samples.select(*(F.col(c).alias(f"{c}_{x}") for c in samples.columns)).withColumnRenamed(f"set_id_{x}", x) for x in "ab")
-    differ = "aggregate(zip_with(cells_a, cells_b, (x, y) -> abs(x - y)), 0L, (x, y) -> x + y)"
-    likely = pairs.join(a, "a").join(b, "b").where(f"{100 + SIMILAR} * {differ} <= {100 - SIMILAR} * (n_shingles_a + n_shingles_b)")
+    # The larger of two sets can have four times the cells of the other; four of them then make one.
+    alike = "if(size({0}) > size({1}), transform(sequence(0, size({0}) - 4, 4), i -> {0}[i] + {0}[i + 1] + {0}[i + 2] + {0}[i + 3]), {0})"
+    differ = f"aggregate(zip_with({alike.format('cells_a', 'cells_b')}, {alike.format('cells_b', 'cells_a')}, (x, y) -> abs(x - y)), 0L, (x, y) -> x + y)"
+    near = f"100 * least(n_shingles_a, n_shingles_b) >= {SIMILAR} * greatest(n_shingles_a, n_shingles_b)"
+    few = f"{100 + SIMILAR} * {differ} <= {100 - SIMILAR} * (n_shingles_a + n_shingles_b)"
+    likely = pairs.join(a, "a").join(b, "b").where(f"CASE WHEN {near} THEN {few} ELSE false END")
     likely = stored(likely.select("a", "b", "doc_id_a", "doc_id_b"), "likely-pairs")
 
     def sets(side: str, shingles: str) -> DataFrame:
         wanted = likely.select(F.col(f"doc_id_{side}").alias("doc_id")).distinct()
-        return _shingle_arrays(docs.join(wanted, "doc_id", "left_semi")).toDF(side, shingles)
+        return _shingle_arrays(docs, wanted).toDF(side, shingles)
 
     # Neither side is written: hubs are few, and the sets compared with them travel once.
     return (
@@ -328,44 +353,48 @@ def _open(keys: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _needed(keys: DataFrame, roots: DataFrame) -> DataFrame:
-    """Open keys (key, set_id) without the common ones of sets that have few of these.
+    """Open keys (key, set_id) of ``keys`` without the common ones of sets that have few of these.
 
     A set shares more than ``room`` keys with each similar set. If no more of
     its keys are common, a rarer one leads to each of them, too.
     """
-    still = _open(keys.select("key", "set_id"), roots)
-    keys = stored(keys.join(still, ["key", "set_id"]).select("key", "set_id", (F.col("n") > COMMON).alias("common"), "band", "room"), "open-keys")
+    keys = _open(keys.select("key", "set_id", (F.col("n") > COMMON).alias("common"), "band", "room"), roots)
     few = keys.where("common").groupBy("set_id", "band").agg(F.count("*").alias("n"), F.max("room").alias("room")).where("n <= room").select("set_id", "band", F.lit(True).alias("common"))
     return _open(keys.join(few, ["set_id", "band", "common"], "left_anti").select("key", "set_id"), roots)
 
 
 def _split_common(keys: DataFrame, samples: DataFrame, docs: DataFrame) -> DataFrame:
-    """``keys`` (key, set_id) with most entries of common ones replaced by those of single shingles.
+    """``keys`` (key, set_id) with the entries of common ones replaced by those of single shingles.
 
     Many sets can share small subsets, such as those of a passage, and yet
-    differ. The sets with common keys are therefore cut once more, into segments
-    of one shingle each. Similar sets then share a rare shingle, or the common
-    shingles of each are enough for four fifths of their joint set. Common keys
-    stay only where sizes allow the latter, and carry n_shingles and ``largest``:
-    two sets need comparing for a common key only if neither is larger than the
-    other's ``largest``. Both are null for other keys.
+    differ. The sets with common keys are therefore indexed once more, by single
+    shingles, from the rarest to the most common. Similar sets lack at most a
+    fifth of each other's shingles, so the first one that they share stands
+    among the first fifth of both, or right after it; no other is indexed.
+
+    These entries carry n_shingles and ``largest``: two sets whose first common
+    shingle this is need comparing only if neither is larger than the other's
+    ``largest``. Both are null for other keys.
     """
     common = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > COMMON)
-    crowded = stored(keys.join(common, "key").select("key", "set_id"), "common-keys")
-    members = stored(samples.join(crowded.select("set_id").distinct(), "set_id").select("set_id", "doc_id", "n_shingles"), "crowded-sets")
-    sets = _shingle_arrays(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    single = sets.select("set_id", F.explode("shingles").alias("key")).repartition("key")  # serves the sums and the join
-    few = single.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= COMMON)
-    rare = stored_alone(single.join(few, "key").select("key", "set_id", "n"), "rare-shingles")
-
-    # The largest set that can be similar to this one through common shingles alone.
-    largest = F.floor(((100 + SIMILAR) * (F.col("n_shingles") - F.coalesce("rare", F.lit(0))) - SIMILAR * F.col("n_shingles")) / SIMILAR)
-    rares = rare.groupBy("set_id").agg(F.count("*").alias("rare"))
-    sized = stored(members.join(rares, "set_id", "left").select("set_id", "n_shingles", largest.alias("largest")).join(crowded, "set_id"), "common-keys")
+    crowded = keys.join(common, "key").select("set_id").distinct()
+    members = stored(samples.join(crowded, "set_id").select("set_id", "doc_id", "n_shingles"), "crowded-sets")
+    single = _shingle_arrays(docs, members.select("doc_id").distinct()).select("set_id", F.explode("shingles").alias("key"))
+    single = single.repartition("key").distinct()  # one shuffle serves this, the sums and the join
+    several = single.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    of_set = Window.partitionBy("set_id")
+    placed = (
+        single.join(several, "key").join(members.drop("doc_id"), "set_id")
+        # Shingles of one set alone come first.
+        .withColumn("place", F.col("n_shingles") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("n", "key")))
+        .where(100 * (F.col("place") - 1) <= (100 - SIMILAR) * F.col("n_shingles"))
+    )
+    # A set that shares no earlier shingle with this one has at most those from here on in common with it.
+    largest = F.floor(((100 + SIMILAR) * (F.col("n_shingles") - F.col("place") + 1) - SIMILAR * F.col("n_shingles")) / SIMILAR)
+    sized = stored_alone(placed.select("key", "set_id", "n_shingles", largest.alias("largest")), "first-shingles")
     limits = sized.groupBy("key").agg(F.min("n_shingles").alias("low"), F.max("largest").alias("high"))
     still = sized.join(limits, "key").where("largest >= low AND n_shingles <= high")
-    others = keys.join(common, "key", "left_anti").union(rare.where("n > 1").select("key", "set_id"))
-    return others.unionByName(still.select(*SIZED), allowMissingColumns=True)
+    return keys.join(common, "key", "left_anti").unionByName(still.select(*SIZED), allowMissingColumns=True)
 
 
 def _hubs(keys: DataFrame, roots: DataFrame, samples: DataFrame, shares: int) -> DataFrame:

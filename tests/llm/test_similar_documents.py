@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tablelens.llm.similar_documents import connected, segments_for, similar_documents
+from tablelens.llm.similar_documents import _split_common, connected, segments_for, shingle_sets, similar_documents
 from tests.llm.corpus import documents, odd_texts, sentence
 
 
@@ -53,6 +53,29 @@ def test_variants_of_one_text_that_mostly_differ_too_much(spark):
     assert found == expected_groups(texts)
 
 
+def test_sets_with_common_keys_are_indexed_by_a_fifth_of_their_shingles(spark):
+    rng = random.Random(4)
+    base, texts = sentence(rng, 120).split(), []
+    for _ in range(40):
+        words = list(base)
+        for _ in range(3):
+            words[rng.randrange(len(words))] = sentence(rng, 1)
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    sets = shingle_sets(docs)
+    found = _split_common(sets.selectExpr("1L AS key", "set_id"), sets, docs).groupBy("set_id", "n_shingles").count().collect()
+    assert found and all(r["count"] <= r.n_shingles // 5 + 1 for r in found)
+
+
+def test_large_sets_of_different_sizes(spark):
+    rng, texts = random.Random(5), []
+    for size in (560, 2_200):  # some of each lie on either side of a size where counts get finer
+        base = sentence(rng, size).split()
+        texts += [" ".join(base[:n]) for n in (size, size * 9 // 10, size * 3 // 4, size * 6 // 10, size * 47 // 100)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(spark, texts)).collect()}
+    assert found == expected_groups(texts)
+
+
 def test_segment_weights_exceed_the_largest_difference():
     for band in range(4, 40):
         for documents_ in (1, 10**4, 10**9):
