Find relistings in one ordered pass in listing_relistings

Symptom: listing_relistings shuffled 945 MB and took 1,021 CPU seconds a GB over 0.08 GB of listings.
Evidence: the plan joined publications with flats twice and then shuffled equal flats by day, again by flat, and all listings once more to look up the few that were relisted.
Fix: publications and closings of equal flats are ordered together in periods of 120 days, and these rows already hold what the result needs; a closing near the end of a period is repeated in the next.
Effect: at 1 GB of input CPU 1670 -> 850 s, shuffle 10.12 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.69 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 8454 -> 4426 s, shuffle 62.15 -> 35.95 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 4.14 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1533 -> 876 s, shuffle 10.01 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.69 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 805 -> 705 MB.

@@ -20,6 +20,8 @@ from tablelens.sources.readers import ListingTables
 
 #: What has to be equal for two listings to show the same flat.
 SAME_FLAT = ("city_id", "total_area", "rooms", "floor")
+#: Days in which equal flats are put in order together. More days repeat fewer closings, fewer days spread common flats over more tasks.
+PERIOD_DAYS = 120
 
 
 def region(metro_id: str) -> Column:
@@ -163,30 +165,40 @@ def listing_relistings(t: ListingTables, max_gap: int = 30) -> DataFrame:
     is compared with the new one.
 
     Equal flats are not joined with each other, as the commonest kind of flat
-    would meet itself in every pair. Their events are reduced to one row for
-    each kind of flat and day; a running maximum over the days then gives the
-    last closing before each publication.
+    would meet itself in every pair. Their publications and closings are put in
+    order of time instead, and a running maximum gives the last closing before
+    each publication. This is done for periods of ``PERIOD_DAYS``, so a common
+    kind of flat is spread over many tasks; a closing near the end of a period
+    is repeated in the next.
     """
     usable = listings(t).where(" AND ".join(f"{c} IS NOT NULL" for c in SAME_FLAT)).select(
         "id", "first_day_exposition", "last_price", *SAME_FLAT, closing_date().alias("closed_on")
     )
     published = F.col("first_day_exposition")
-    closing = F.struct("closed_on", (-F.col("id")).alias("minus_id"), "last_price")
+
+    def event(day: Column, last_day: Column, closed_on: Column) -> Column:
+        # Listings compare by closing, then by smallest id; one that stands for its publication has none and is less than all closed ones.
+        listing = F.struct(closed_on.alias("closed_on"), (-F.col("id")).alias("minus_id"), "last_price")
+        return F.struct(day.alias("day"), last_day.alias("last_day"), listing.alias("listing"))
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / PERIOD_DAYS)
+
     events = usable.select(*SAME_FLAT, F.inline(F.array(
+        event(published, published, F.lit(None).cast("date")),
         # A closing counts from the day after the publication at the earliest, also with a duration of 0 or less.
-        F.struct(F.greatest("closed_on", F.date_add(published, 1)).alias("day"), closing.alias("closing"), F.lit(False).alias("published")),
-        F.struct(published.alias("day"), F.lit(None).alias("closing"), F.lit(True).alias("published")),
-    ))).where(F.col("published") | F.col("closing.closed_on").isNotNull())
-    days = events.groupBy(*SAME_FLAT, "day").agg(F.max("closing").alias("closing"), F.max("published").alias("published"))
-    so_far = Window.partitionBy(*SAME_FLAT).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    relisted = (
-        days.withColumn("before", F.max("closing").over(so_far))
-        .where(F.col("published") & (F.date_diff("day", "before.closed_on") <= max_gap))
-        .select(*SAME_FLAT, F.col("day").alias("first_day_exposition"), "before")
-    )
-    return usable.join(relisted, [*SAME_FLAT, "first_day_exposition"]).select(
-        "id",
-        (-F.col("before.minus_id")).alias("previous_id"),
-        F.date_diff(published, "before.closed_on").alias("gap_days"),
-        F.try_divide(100.0 * (F.col("last_price") - F.col("before.last_price")), "before.last_price").alias("price_change_pct"),
+        event(F.greatest("closed_on", F.date_add(published, 1)), F.date_add("closed_on", max_gap), F.col("closed_on")),
+    ))).where("day <= last_day")
+    by_period = events.select(*SAME_FLAT, F.explode(F.sequence(period("day"), period("last_day"))).alias("period"), "day", "listing")
+    until_day = Window.partitionBy(*SAME_FLAT, "period").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    gap_days = F.date_diff("day", "before.closed_on")
+    return (
+        by_period.withColumn("before", F.max("listing").over(until_day))
+        .where(F.col("listing.closed_on").isNull() & (gap_days <= max_gap))
+        .select(
+            (-F.col("listing.minus_id")).alias("id"),
+            (-F.col("before.minus_id")).alias("previous_id"),
+            gap_days.alias("gap_days"),
+            F.try_divide(100.0 * (F.col("listing.last_price") - F.col("before.last_price")), "before.last_price").alias("price_change_pct"),
+        )
     )

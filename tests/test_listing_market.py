@@ -133,6 +133,19 @@ def test_many_equal_flats_have_one_predecessor_each(spark):
     assert relisted(spark, rows) == {i: (i % 40 - 1, 0, 0.0) for i in range(400) if i % 40}
 
 
+def test_gaps_are_found_on_every_day_of_the_year(spark):
+    # Flats on floor d close on day d; the next listing comes 30 days later and counts, or 31 days later and does not.
+    rows = [r for d in range(1, 366) for r in (flat(2 * d, d - 1, 1, floor=d), flat(2 * d + 1, d + 30 + d % 2, None, floor=d))]
+    assert relisted(spark, rows) == {2 * d + 1: (2 * d, 30, 0.0) for d in range(2, 366, 2)}
+
+
+def test_flats_with_missing_features_are_never_the_same(spark):
+    missing = [{"city": None}, {"area": None}, {"rooms": None}, {"floor": None}]
+    rows = [r for i, m in enumerate(missing) for r in (flat(2 * i, 0, 1, **m), flat(2 * i + 1, 2, None, **m))]
+    assert relisted(spark, rows) == {}
+    assert relisted(spark, [flat(1, 0, 1, None), flat(2, 2, 1, 5.0), flat(3, 4, None, None)]) == {2: (1, 1, None), 3: (2, 1, None)}
+
+
 def sold_flats():
     """Localities at 100 and 200 thousand a metre, where each further room takes off a tenth."""
     rows = []

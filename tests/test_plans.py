@@ -61,3 +61,16 @@ def test_rows_are_not_shuffled_by_locality(spark, job):
 @pytest.mark.parametrize("job", [venue_jobs.run_venue_duplicate_check, venue_jobs.run_venue_pairwise_chi2, venue_jobs.run_venue_rating_drivers])
 def test_venue_tables_are_joined_before_several_steps_need_them(spark, job):
     assert "FullOuter" not in plan_text(job(spark, data_folder("sf0.001")))
+
+
+def shuffles(spark, job) -> int:
+    """How often ``job`` distributes rows anew when no table is small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_text(job(spark, data_folder("sf0.001"))).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_relistings_are_shuffled_once_after_the_join(spark):
+    assert shuffles(spark, listing_jobs.run_listing_relistings) == 3  # both tables by id, then the equal flats
