Join listings once and pick similar flats in place in listing_comparables

Symptom: listing_comparables shuffled 883 MB and took 1,095 CPU seconds a GB over 0.08 GB of listings.
Evidence: publications were joined with flats three times, and up to 50 candidates for each area on offer were shuffled as rows of their own before five of them were kept.
Fix: the joined listings are written once and read for sales and offers; each area on offer takes the sold areas next to it from a window and keeps the five most similar flats there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1386 -> 968 s, shuffle 6.09 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.04 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5401 -> 2861 s, shuffle 32.02 -> 16.16 GB, spill 0.02 -> 0.00 GB, read 7.92 -> 12.54 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 948 -> 772 MB; with hot keys, at 1 GB of input CPU 1293 -> 812 s, shuffle 5.93 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 2.04 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,36 +104,49 @@ def listing_comparables(t: ListingTables, wanted: int = 5) -> DataFrame:
     are taken to have no more. Flats without locality, rooms or area are left out.
 
     Flats on offer never meet all sold ones of their kind. Of the flats sold
-    with one area only the last ``wanted`` matter, and areas are few; each area
-    on offer then looks up its ``wanted`` neighbours on both sides by number.
+    with one area only the last ``wanted`` matter, and areas are few: each area
+    on offer only looks at the ``wanted`` areas next to it on both sides. It
+    picks from their flats in place, as all these together would be many rows.
     """
     kind = ["city_id", "rooms"]
-    usable = listings(t).where(F.col("city_id").isNotNull() & F.col("rooms").isNotNull() & (F.col("total_area") > 0)).select(
-        "id", *kind, "total_area", "days_exposition", "last_price", closing_date().alias("closing_date")
+    usable = materialize(
+        listings(t).where(F.col("city_id").isNotNull() & F.col("rooms").isNotNull() & (F.col("total_area") > 0)).select(
+            "id", *kind, "total_area", "days_exposition", "last_price", closing_date().alias("closing_date")
+        ),
+        "comparable-listings",
     )
     latest = Window.partitionBy(*kind, "total_area").orderBy(F.desc("closing_date"), "id")
+    flat = F.struct("closing_date", (-F.col("id")).alias("minus_id"), "last_price")
     sold = (
-        usable.where("days_exposition >= 0").withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= wanted)
-        .groupBy(*kind, "total_area").agg(F.collect_list(F.struct("closing_date", F.col("id").alias("comparable_id"), "last_price")).alias("flats"))
+        usable.where("days_exposition >= 0").withColumn("place", F.row_number().over(latest)).where(F.col("place") <= wanted)
+        .withColumn("flats", F.collect_list(flat).over(latest.rowsBetween(Window.currentRow, wanted - 1))).where("place = 1")
+        .select(*kind, "total_area", F.struct("total_area", "flats").alias("sold"))
     )
     offers = usable.where("days_exposition IS NULL").select("id", *kind, "total_area")
-    areas = sold.withColumn("offered", F.lit(False)).unionByName(
-        offers.select(*kind, "total_area").distinct().withColumn("offered", F.lit(True)), allowMissingColumns=True
-    )
+    areas = sold.unionByName(offers.select(*kind, "total_area").distinct(), allowMissingColumns=True)
     # Numbers the areas sold; an area on offer gets the number of the last one that isn't larger.
-    upward = Window.partitionBy(*kind).orderBy("total_area", "offered").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = materialize(areas.withColumn("number", F.count(F.when(~F.col("offered"), 1)).over(upward)), "areas")
-    near = numbered.where("offered").select(
-        *kind, F.col("total_area").alias("area"), F.explode(F.sequence(F.col("number") - (wanted - 1), F.col("number") + wanted)).alias("number")
-    )
-    nearest = Window.partitionBy(*kind, "area").orderBy("area_gap", F.desc("closing_date"), "comparable_id")
-    chosen = (
-        near.join(numbered.where("NOT offered"), [*kind, "number"])
-        .select(*kind, "area", round_half_up(F.abs(F.col("area") - F.col("total_area"))).alias("area_gap"), F.inline("flats"))
-        .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= wanted)
-    )
-    return offers.withColumnRenamed("total_area", "area").join(chosen, [*kind, "area"]).select(
-        "id", "rank", "comparable_id", "area_gap", "last_price", "closing_date"
+    upward = Window.partitionBy(*kind).orderBy("total_area", F.col("sold").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    around = Window.partitionBy(*kind).orderBy("number").rangeBetween(1 - wanted, wanted)
+    offered = areas.withColumn("number", F.count("sold").over(upward)).withColumn("near", F.collect_list("sold").over(around)).where("sold IS NULL")
+
+    # The most similar flat is the greatest: its gap is smallest, then its closing latest, then its id smallest.
+    def with_gap(sold: Column) -> Column:
+        gap = round_half_up(F.abs(F.col("total_area") - sold["total_area"]))
+        return F.struct(F.coalesce(-gap, F.lit(math.inf)).alias("minus_gap"), sold["flats"].alias("flats"))  # two infinite areas have no gap
+
+    def each_flat(sold: Column) -> Column:
+        return F.transform(sold["flats"], lambda flat: F.struct(sold["minus_gap"].alias("minus_gap"), flat.alias("flat")))
+
+    similar = F.flatten(F.transform(F.transform("near", with_gap), each_flat))
+    chosen = offered.select(*kind, "total_area", F.slice(F.sort_array(similar, asc=False), 1, wanted).alias("chosen"))
+    minus_gap = F.col("similar.minus_gap")
+    return offers.join(chosen, [*kind, "total_area"]).select("id", F.posexplode("chosen").alias("place", "similar")).select(
+        "id",
+        (F.col("place") + 1).alias("rank"),
+        (-F.col("similar.flat.minus_id")).alias("comparable_id"),
+        F.when(minus_gap <= 0, -minus_gap).alias("area_gap"),
+        "similar.flat.last_price",
+        "similar.flat.closing_date",
     )
 
 

@@ -47,6 +47,26 @@ def test_nearest_areas_come_first_then_the_latest_sales(spark):
     assert found[0].closing_date == day(9)
 
 
+def test_flats_with_missing_or_endless_values_are_compared_as_far_as_they_go(spark):
+    sold = [flat(1, 0, 5, None, area=50.0), flat(2, 0, 5, area=math.inf), flat(3, 0, 5, city=None), flat(4, 0, 5, rooms=None), flat(5, 0, 5, area=0.0)]
+    offers = [flat(20, 0, None), flat(21, 0, None, area=math.inf), flat(22, 0, None, city=None), flat(23, 0, None, rooms=None)]
+    found = sorted(listing_comparables(market(spark, sold + offers)).select("id", "rank", "comparable_id", "area_gap", "last_price").collect())
+    assert found == [(20, 1, 1, 0.0, None), (20, 2, 2, math.inf, 1e6), (21, 1, 2, None, 1e6), (21, 2, 1, math.inf, None)]
+    assert listing_comparables(market(spark, [flat(1, 0, 5), flat(2, 0, 5)])).count() == 0
+
+
+def test_comparables_are_those_of_comparing_all_pairs(spark):
+    rng = random.Random(4)
+    rows = [flat(i, rng.randint(0, 9), rng.choice([None, 0, 3, 7]), area=rng.randint(300, 330) / 10, rooms=rng.randint(1, 2)) for i in range(300)]
+    expected = set()
+    for i, _, days, _, _, area, rooms, _ in rows:
+        if days is None:
+            pairs = sorted((round(abs(area - s[5]), 2), -s[1] - s[2], s[0]) for s in rows if s[2] is not None and s[6] == rooms)
+            expected |= {(i, rank, s, gap) for rank, (gap, _, s) in enumerate(pairs[:5], 1)}
+    found = listing_comparables(market(spark, rows)).select("id", "rank", "comparable_id", "area_gap").collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
 def test_totals_and_missing_values_have_rows_of_their_own(spark):
     rows = [flat(1, 0, 10, 100.0, area=1.0), flat(2, 0, 20, 200.0, area=1.0), flat(3, 400, None, 600.0, rooms=None, area=1.0), flat(4, 0, 30, city=None, area=0.0)]
     found = {tuple(r)[:6]: tuple(r)[6:] for r in listing_dashboard_extract(market(spark, rows)).collect()}

@@ -74,3 +74,7 @@ def shuffles(spark, job) -> int:
 
 def test_relistings_are_shuffled_once_after_the_join(spark):
     assert shuffles(spark, listing_jobs.run_listing_relistings) == 3  # both tables by id, then the equal flats
+
+
+def test_listings_are_joined_once_for_sales_and_offers(spark):
+    assert "Join [id#" not in plan_text(listing_jobs.run_listing_comparables(spark, data_folder("sf0.001")))
