Take each opening-hours text apart once in venue_open_by_hour

Symptom: venue_open_by_hour took 4,968 CPU seconds a GB over 0.01 GB of venues.
Evidence: nearly all of it was spent on reading texts, where every use of a part's days, times or break ran its regular expression again and the open hours of a day were worked out for each weekday.
Fix: the expression runs once for each of the three, and the hours of a day are worked out once for all its weekdays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 905 -> 104 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.01 GB, longest task 77 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4936 -> 129 s, shuffle 0.88 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.03 GB, longest task 252 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 995 -> 113 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.01 GB, longest task 90 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -32,13 +32,18 @@ def _day(name: Column) -> Column:
     return F.array_position(F.array(*map(F.lit, DAYS)), name).cast("int") - 1
 
 
-def _part(text: Column) -> Column:
+def _words(part: Column) -> Column:
+    """The days, times and pause of one part as written, the last empty if there is none."""
+    return F.struct(*(F.regexp_extract(part, _PART, i).alias(name) for i, name in enumerate(("days", "times", "pause"), 1)))
+
+
+def _part(words: Column) -> Column:
     """One part as days, start, end, pause_start and pause_end, in minutes from the day's start.
 
     Ends and pauses that pass midnight lie beyond the day's last minute. A
     range of days that runs backward gives a null day.
     """
-    days, times, pause = (F.regexp_extract(text, _PART, i) for i in (1, 2, 3))
+    days, times, pause = words["days"], words["times"], words["pause"]
 
     def listed(item: Column) -> Column:
         first, last = _day(F.left(item, F.lit(2))), _day(F.right(item, F.lit(2)))
@@ -68,16 +73,17 @@ def open_hours(text: Column) -> Column:
     opening hours.
     """
     bare = F.lower(F.regexp_replace(text, r"(?U)\s+", ""))
-    parts = F.transform(F.split(F.when(bare.rlike(f"^{_PART}(?:;{_PART})*$"), bare), ";"), _part)
-    sound = F.forall(parts, lambda p: F.forall(p["days"], lambda d: d.isNotNull()) & F.coalesce(p["pause_end"] <= p["end"], F.lit(True)))
+    parts = F.transform(F.transform(F.split(F.when(bare.rlike(f"^{_PART}(?:;{_PART})*$"), bare), ";"), _words), _part)
 
     def hours(part: Column) -> Column:
+        """The hours of one part, null if it makes no sense."""
         def is_open(hour: Column) -> Column:
             minute = hour * 60
             paused = F.coalesce((minute >= part["pause_start"]) & (minute < part["pause_end"]), F.lit(False))
             return (minute >= part["start"]) & (minute < part["end"]) & ~paused
 
+        sound = F.forall(part["days"], lambda day: day.isNotNull()) & F.coalesce(part["pause_end"] <= part["end"], F.lit(True))
         of_day = F.filter(F.sequence(F.lit(0), F.lit(47)), is_open)
-        return F.flatten(F.transform(part["days"], lambda day: F.transform(of_day, lambda hour: (day * 24 + hour) % HOURS_OF_WEEK)))
+        return F.when(sound, F.flatten(F.transform(of_day, lambda hour: F.transform(part["days"], lambda day: (day * 24 + hour) % HOURS_OF_WEEK))))
 
-    return F.when(sound, F.array_sort(F.array_distinct(F.flatten(F.transform(parts, hours)))))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(parts, hours))))  # null if one part is

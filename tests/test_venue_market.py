@@ -49,6 +49,11 @@ def test_hours_of_the_week(spark):
     assert found == dict(READ) | dict.fromkeys([*UNREADABLE, None])
 
 
+def test_each_part_is_taken_apart_once(spark):
+    plan = spark.range(1).select(open_hours(F.col("id").cast("string")).alias("open"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 3  # days, times and break
+
+
 def venue(i, district="A", category="x", hours=None, rating=4.0, seats=None):
     return i, "name", "address", district, category, hours, rating, 0, seats
 
