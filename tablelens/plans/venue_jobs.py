Read the hours of each text instead of each venue in venue_open_by_hour

Symptom: after the expression got cheaper, venue_open_by_hour still took 2,306 CPU seconds a GB over 0.01 GB of venues.
Evidence: one stage read the hours of all 450,000 venues, as Spark moved the search for unreadable texts in front of the step that keeps each text once.
Fix: the table of distinct texts and what they mean is written first, and both the timetable and the list of unreadable venues use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 905 -> 104 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.01 GB, longest task 77 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4936 -> 129 s, shuffle 0.88 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.03 GB, longest task 252 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 995 -> 113 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.01 GB, longest task 90 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -220,8 +220,9 @@ def run_venue_open_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     from tablelens.sources.writers import output_folder, write_parquet
 
     info = _info(spark, folder)
-    write_parquet(venue_market.venues_with_unreadable_hours(info), output_folder(spark, "unreadable_hours"))
-    return venue_market.venue_open_by_hour(info)
+    read = venue_market.venue_hours_read(info)
+    write_parquet(venue_market.venues_with_unreadable_hours(info, read), output_folder(spark, "unreadable_hours"))
+    return venue_market.venue_open_by_hour(info, read)
 
 
 def run_venue_compact_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,26 +17,34 @@ from tablelens.sources.readers import VenueTables
 def venue_hours_read(info: DataFrame) -> DataFrame:
     """venues per category and hours text, with the hours of the week that the text means.
 
-    A text stands for many venues, so each is read once for a category.
+    A text stands for many venues, so each is read once for a category. The
+    table is written, as Spark would otherwise look for unreadable texts before
+    it groups the venues, and so read the text of each venue.
     """
-    return info.groupBy("category", "hours").agg(F.count("*").alias("venues")).withColumn("open", open_hours(F.col("hours")))
+    texts = info.groupBy("category", "hours").agg(F.count("*").alias("venues"))
+    return materialize(texts.withColumn("open", open_hours(F.col("hours"))), "venue-hours")
 
 
-def venues_with_unreadable_hours(info: DataFrame) -> DataFrame:
-    """id and hours of the venues whose hours are given but can't be read."""
-    texts = info.where(F.col("hours").isNotNull()).select("hours").distinct()
-    return info.select("id", "hours").join(texts.where(open_hours(F.col("hours")).isNull()), "hours", "left_semi").select("id", "hours")
+def venues_with_unreadable_hours(info: DataFrame, read: DataFrame | None = None) -> DataFrame:
+    """id and hours of the venues whose hours are given but can't be read.
+
+    ``read`` is :func:`venue_hours_read` of ``info``, if there already.
+    """
+    read = venue_hours_read(info) if read is None else read
+    texts = read.where("hours IS NOT NULL AND open IS NULL").select("hours").distinct()
+    return info.select("id", "hours").join(texts, "hours", "left_semi").select("id", "hours")
 
 
-def venue_open_by_hour(info: DataFrame) -> DataFrame:
+def venue_open_by_hour(info: DataFrame, read: DataFrame | None = None) -> DataFrame:
     """How many venues of each category are open at each full hour of the week, and their share.
 
     Every category has a row for each of the 168 hours (weekday 1 is Monday).
     The share is in percent of the category's venues with readable hours, null
     if there are none. Venues without readable hours count nowhere;
-    :func:`venues_with_unreadable_hours` lists those with a text.
+    :func:`venues_with_unreadable_hours` lists those with a text. ``read`` is
+    :func:`venue_hours_read` of ``info``, if there already.
     """
-    read = materialize(venue_hours_read(info), "venue-hours")
+    read = venue_hours_read(info) if read is None else read
     categories = read.groupBy("category").agg(F.sum(F.when(F.col("open").isNotNull(), F.col("venues"))).alias("readable"))
     week = categories.select("category", "readable", F.explode(F.sequence(F.lit(0), F.lit(HOURS_OF_WEEK - 1))).alias("slot"))
     counts = read.select("category", "venues", F.explode("open").alias("slot")).groupBy("category", "slot").agg(F.sum("venues").alias("open_venues"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.opening_hours import open_hours
 from tablelens.plans import venue_jobs as J
 from tablelens.plans.venue_market import (
+    venue_hours_read,
     venue_open_by_hour,
     venue_opening_gaps,
     venue_repeated_entries,
@@ -69,6 +70,16 @@ def test_timetable_has_every_hour_and_sets_unreadable_venues_aside(spark):
     assert sorted(map(tuple, venues_with_unreadable_hours(info).collect())) == [("3", "?"), ("5", "?")]
 
 
+def test_hours_are_read_once_for_each_text(spark):
+    info = spark.createDataFrame([venue(str(i), hours=h) for i, h in enumerate(["?", "?", "", None, "пн 10:00–12:00"])], REST_INFO)
+    aside = venues_with_unreadable_hours(info)
+    assert "regexp" not in aside._jdf.queryExecution().optimizedPlan().toString()  # nothing is left to read for single venues
+    assert sorted(map(tuple, aside.collect())) == [("0", "?"), ("1", "?"), ("2", "")]
+    read = venue_hours_read(info)
+    assert read.count() == 4
+    assert venues_with_unreadable_hours(info, read).count() == 3 and venue_open_by_hour(info, read).count() == 168
+
+
 def test_gaps_include_pairs_without_a_venue(spark):
     info = [venue("1", seats=0.0), venue("2", seats=5.0, rating=5.0), venue("3", "A", "y"), venue("4", "B", "x", seats=7.0)]
     prices = [("1", None, None, 0.0, None), ("2", None, None, 300.0, None), ("9", None, None, 900.0, None)]
